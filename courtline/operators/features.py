@@ -23,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.operators.games import team_games
-from courtline.operators.standings import with_prior_ranks
+from courtline.operators.games import PREPARED_GAMES_SQL, team_games
+from courtline.operators.standings import PRIOR_RANKS_CTE, with_prior_ranks
 from courtline.schemas import FEATURE_COLUMNS, GAMES_COLUMNS
 
 
@@ -125,3 +125,52 @@ def game_features_compat(
     ).otherwise(F.col("home_higher_rank"))
     out = out.withColumn("home_higher_rank", checked)
     return out.select(*GAMES_COLUMNS, *[F.col(c).cast("int").alias(c) for c in FEATURE_COLUMNS])
+
+
+FEATURES_WITH_RANKS_SQL = f"""
+WITH games AS ({PREPARED_GAMES_SQL}),
+tg AS (
+  SELECT game_id, league_id, home_team AS team, true AS is_home,
+         CASE WHEN home_win = 1 THEN 1 ELSE 0 END AS won FROM games
+  UNION ALL
+  SELECT game_id, league_id, away_team, false, CASE WHEN home_win = 1 THEN 0 ELSE 1 END FROM games
+),
+o AS (SELECT *, row_number() OVER (PARTITION BY league_id, team ORDER BY game_id, is_home) AS n FROM tg),
+f AS (
+  SELECT game_id, is_home,
+         coalesce(lag(won) OVER w, 0) AS won_previous,
+         n - 1 - coalesce(max(CASE WHEN won = 0 THEN n END)
+                          OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS streak
+  FROM o WINDOW w AS (PARTITION BY league_id, team ORDER BY game_id, is_home)
+),
+side AS (
+  SELECT game_id,
+         max(won_previous) FILTER (WHERE is_home) AS home_won_previous,
+         max(won_previous) FILTER (WHERE NOT is_home) AS away_won_previous,
+         max(streak) FILTER (WHERE is_home) AS home_streak,
+         max(streak) FILTER (WHERE NOT is_home) AS away_streak
+  FROM f GROUP BY game_id
+),
+m AS (
+  SELECT g.*, lag(CASE WHEN home_win = 1 THEN home_team ELSE away_team END) OVER (
+           PARTITION BY league_id, least(home_team, away_team), greatest(home_team, away_team) ORDER BY game_id
+         ) AS prev_winner
+  FROM games g
+),
+{PRIOR_RANKS_CTE}
+SELECT m.game_id, m.league_id, m.season_id, m.season, m.game_date, m.home_team, m.away_team,
+       m.home_team_id, m.away_team_id, m.home_points, m.away_points, m.home_win,
+       CAST(s.home_won_previous AS INTEGER) AS home_won_previous,
+       CAST(s.away_won_previous AS INTEGER) AS away_won_previous,
+       CAST(s.home_streak AS INTEGER) AS home_streak, CAST(s.away_streak AS INTEGER) AS away_streak,
+       CASE WHEN h.rank IS NOT NULL AND a.rank IS NOT NULL AND h.rank < a.rank THEN 1 ELSE 0 END AS home_higher_rank,
+       CASE WHEN m.prev_winner = m.home_team THEN 1 ELSE 0 END AS home_won_last,
+       h.rank AS home_rank, a.rank AS away_rank
+FROM m JOIN side s ON s.game_id = m.game_id
+LEFT JOIN ranks h ON h.league_id = m.league_id AND h.season = m.season - 1 AND h.team = m.home_team
+LEFT JOIN ranks a ON a.league_id = m.league_id AND a.season = m.season - 1 AND a.team = m.away_team
+"""
+
+GAME_FEATURES_SQL = f"""
+SELECT * EXCLUDE (home_rank, away_rank) FROM ({FEATURES_WITH_RANKS_SQL})
+"""

@@ -206,3 +206,60 @@ SELECT game_id, league_id, season_id, row_count, home_rows, away_rows,
             WHEN away_rows = 2 THEN 'no_home_row' WHEN home_rows = 2 THEN 'no_away_row' END AS reason
 FROM s WHERE NOT (row_count = 2 AND home_rows = 1 AND away_rows = 1)
 """
+
+SCORE_CORRECTIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM game_log),
+s AS (
+  SELECT game_id, team_id, count(*) AS versions, arg_max(league_id, fetched_at) AS league_id,
+         min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+         arg_min_null(pts, fetched_at) AS first_pts, arg_max_null(pts, fetched_at) AS last_pts
+  FROM d GROUP BY game_id, team_id
+)
+SELECT game_id, team_id, league_id, versions, first_fetched_at, last_fetched_at,
+       CAST(first_pts AS INTEGER) AS first_pts, CAST(last_pts AS INTEGER) AS last_pts,
+       first_pts IS DISTINCT FROM last_pts AS changed
+FROM s WHERE versions > 1
+"""
+
+SEASON_GAME_COUNTS_SQL = """
+SELECT league_id, season_id, team_id, count(DISTINCT game_id) AS games, count(*) AS rows,
+       count(DISTINCT team_name) AS names, max(fetched_at) AS last_fetched_at
+FROM game_log GROUP BY league_id, season_id, team_id
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH x AS (
+  SELECT league_id, season_id,
+         (epoch_us(fetched_at) - epoch_us(CAST(
+            CASE WHEN regexp_full_match(game_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(game_date AS DATE) END
+          AS TIMESTAMP))) / 86400000000.0 AS lag
+  FROM game_log
+)
+SELECT league_id, season_id, count(*) AS rows, count(lag) AS dated_rows,
+       count(*) FILTER (WHERE lag > 2) AS late_rows, max(lag) AS max_lag_days
+FROM x GROUP BY league_id, season_id
+"""
+
+TEAM_NAME_HISTORY_SQL = """
+WITH a AS (SELECT league_id, alias, max(team) AS team FROM team_aliases
+           WHERE applies_to IN ('log', 'both') GROUP BY league_id, alias)
+SELECT l.league_id, l.team_id, l.team_name,
+       min(TRY_CAST(right(l.season_id, 4) AS INTEGER)) AS first_season,
+       max(TRY_CAST(right(l.season_id, 4) AS INTEGER)) AS last_season,
+       count(*) AS rows, any_value(a.team) AS aliased_to
+FROM game_log l LEFT JOIN a ON a.league_id = l.league_id AND a.alias = l.team_name
+GROUP BY l.league_id, l.team_id, l.team_name
+"""
+
+UNLISTED_TEAM_NAMES_SQL = """
+WITH a AS (SELECT league_id, alias, max(team) AS team FROM team_aliases
+           WHERE applies_to IN ('log', 'both') GROUP BY league_id, alias),
+m AS (
+  SELECT l.league_id, coalesce(a.team, l.team_name) AS team_name, TRY_CAST(right(l.season_id, 4) AS INTEGER) AS yr
+  FROM game_log l LEFT JOIN a ON a.league_id = l.league_id AND a.alias = l.team_name
+)
+SELECT league_id, team_name, count(*) AS rows, min(yr) AS first_season, max(yr) AS last_season
+FROM m
+WHERE NOT EXISTS (SELECT 1 FROM team_list t WHERE t.league_id = m.league_id AND t.team_name = m.team_name)
+GROUP BY league_id, team_name
+"""

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.operators.games import PREPARED_GAMES_SQL
+from courtline.operators.records import DERIVED_STANDINGS_SQL
+from courtline.sources.standings import LOADED_STANDINGS_SQL
+
 
 def season_ranks(standings: DataFrame) -> DataFrame:
     """One rank per (league_id, season, team): the largest when a team has several."""
@@ -89,3 +93,32 @@ def standings_check(standings: DataFrame, derived: DataFrame) -> DataFrame:
         "derived_losses",
         status.alias("status"),
     )
+
+
+PRIOR_RANKS_CTE = (
+    "ranks AS (SELECT league_id, season, team, max(rank) AS rank "
+    f"FROM ({LOADED_STANDINGS_SQL}) GROUP BY league_id, season, team)"
+)
+
+PRIOR_SEASON_RANKS_SQL = f"""
+WITH games AS ({PREPARED_GAMES_SQL}), {PRIOR_RANKS_CTE}
+SELECT g.game_id, g.league_id, g.season, g.season - 1 AS prior_season, g.home_team, g.away_team,
+       h.rank AS home_rank, a.rank AS away_rank,
+       CASE WHEN h.rank IS NOT NULL AND a.rank IS NOT NULL AND h.rank < a.rank THEN 1 ELSE 0 END AS home_higher_rank
+FROM games g
+LEFT JOIN ranks h ON h.league_id = g.league_id AND h.season = g.season - 1 AND h.team = g.home_team
+LEFT JOIN ranks a ON a.league_id = g.league_id AND a.season = g.season - 1 AND a.team = g.away_team
+"""
+
+STANDINGS_CHECK_SQL = f"""
+WITH s AS (
+  SELECT league_id, season, team, arg_max_null(wins, rank) AS wins, arg_max_null(losses, rank) AS losses
+  FROM ({LOADED_STANDINGS_SQL}) GROUP BY league_id, season, team
+), d AS ({DERIVED_STANDINGS_SQL})
+SELECT coalesce(s.league_id, d.league_id) AS league_id, coalesce(s.season, d.season) AS season,
+       coalesce(s.team, d.team) AS team,
+       s.wins AS supplied_wins, s.losses AS supplied_losses, d.wins AS derived_wins, d.losses AS derived_losses,
+       CASE WHEN s.team IS NULL THEN 'missing_supplied' WHEN d.team IS NULL THEN 'missing_derived'
+            WHEN s.wins = d.wins AND s.losses = d.losses THEN 'match' ELSE 'mismatch' END AS status
+FROM s FULL OUTER JOIN d ON s.league_id = d.league_id AND s.season = d.season AND s.team = d.team
+"""

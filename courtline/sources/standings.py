@@ -128,3 +128,50 @@ def standings_splits(files: DataFrame, aliases: DataFrame) -> DataFrame:
         record_part(F.col("cell"), 1).alias("wins"),
         record_part(F.col("cell"), 2).alias("losses"),
     )
+
+
+# The same parse in SQL: strip the byte-order mark and carriage return, split
+# on commas outside quotes and unquote each field.
+_CELLS_SQL = r"""
+l AS (
+  SELECT path, line_no,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS line,
+         string_split(path, '/') AS parts
+  FROM standings_files
+), x AS (
+  SELECT path, line_no, parts[-3] AS league_id, parts[-2] AS region,
+         TRY_CAST(left(parts[-1], 4) AS INTEGER) AS season,
+         list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+                        lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) AS cells
+  FROM l WHERE line <> ''
+), a AS (
+  SELECT league_id, alias, max(team) AS team FROM team_aliases
+  WHERE applies_to IN ('standings', 'both') GROUP BY league_id, alias
+)"""
+
+LOADED_STANDINGS_SQL = f"""
+WITH {_CELLS_SQL}
+SELECT x.league_id, x.region, x.season, TRY_CAST(cells[1] AS INTEGER) AS rank,
+       coalesce(a.team, cells[2]) AS team,
+       TRY_CAST(regexp_extract(cells[3], '^([0-9]+)-([0-9]+)$', 1) AS INTEGER) AS wins,
+       TRY_CAST(regexp_extract(cells[3], '^([0-9]+)-([0-9]+)$', 2) AS INTEGER) AS losses
+FROM x LEFT JOIN a ON a.league_id = x.league_id AND a.alias = cells[2]
+WHERE x.line_no > 2
+"""
+
+STANDINGS_SPLITS_SQL = f"""
+WITH {_CELLS_SQL},
+h AS (SELECT path, cells AS header FROM x WHERE line_no = 2),
+b AS (SELECT path, cells AS banner FROM x WHERE line_no = 1),
+t AS (
+  SELECT x.league_id, x.region, x.season, x.cells, h.header, b.banner
+  FROM x JOIN h ON h.path = x.path LEFT JOIN b ON b.path = x.path
+  WHERE x.line_no > 2
+),
+u AS (SELECT t.*, unnest(range(4, len(cells) + 1)) AS pos FROM t)
+SELECT u.league_id, u.region, u.season, coalesce(a.team, cells[2]) AS team,
+       banner[pos] AS group_name, header[pos] AS split,
+       TRY_CAST(regexp_extract(cells[pos], '^([0-9]+)-([0-9]+)$', 1) AS INTEGER) AS wins,
+       TRY_CAST(regexp_extract(cells[pos], '^([0-9]+)-([0-9]+)$', 2) AS INTEGER) AS losses
+FROM u LEFT JOIN a ON a.league_id = u.league_id AND a.alias = cells[2]
+"""
