@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline import config, schemas
-from courtline.operators import evaluation, features, records
+from courtline.operators import evaluation, features, players, records
 from courtline.operators import games as games_ops
 from courtline.operators import log as log_ops
 from courtline.operators import standings as standings_ops
@@ -264,3 +264,74 @@ def pivot_timeline(spark: SparkSession, data_dir: str, league_id: str = "00") ->
     """The actual timeline of one league in wide form, one column per listed team in list order."""
     team_list = tables.read_team_list(spark, data_dir)
     return timeline_ops.pivot_timeline(actual_timeline(spark, data_dir), team_list, league_id)
+
+
+# ---------------------------------------------------------------- players
+
+
+def _player_tables(spark: SparkSession, data_dir: str):
+    return (
+        tables.read_table(spark, data_dir, "player_seasons"),
+        tables.read_table(spark, data_dir, "team_seasons"),
+        tables.read_table(spark, data_dir, "league_seasons"),
+    )
+
+
+def total_win_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, t, lg = _player_tables(spark, data_dir)
+    return players.win_shares(p, t, lg).select("player_id", "league_id", "season", "team_id", "ows", "dws", "ws")
+
+
+def offensive_win_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return total_win_shares(spark, data_dir).select("player_id", "league_id", "season", "team_id", "ows")
+
+
+def defensive_win_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return total_win_shares(spark, data_dir).select("player_id", "league_id", "season", "team_id", "dws")
+
+
+def eligible_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.eligible_players(tables.read_table(spark, data_dir, "player_seasons"))
+
+
+def _season_ws(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, t, lg = _player_tables(spark, data_dir)
+    return players.season_win_shares(players.win_shares(p, t, lg))
+
+
+def stat_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.stat_correlations(eligible_players(spark, data_dir), _season_ws(spark, data_dir))
+
+
+def collinear_stats(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    return players.collinear_stats(eligible_players(spark, data_dir), threshold)
+
+
+def win_shares_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.win_shares_leaders(_season_ws(spark, data_dir))
+
+
+def approx_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.approx_player_counts(tables.read_table(spark, data_dir, "player_seasons"))
+
+
+def player_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.player_totals_check(tables.read_table(spark, data_dir, "player_seasons"))
+
+
+def win_shares_vs_team_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, t, lg = _player_tables(spark, data_dir)
+    return players.team_win_shares_vs_wins(t, players.win_shares(p, t, lg), _team_games(spark, data_dir))
+
+
+def win_shares_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and test the per-league linear model of win shares; save its coefficients."""
+    data = players.regression_inputs(eligible_players(spark, data_dir), _season_ws(spark, data_dir))
+    metrics, coef = players.fit_win_shares_regression(data)
+    out = out_dir or config.table_dir(spark, "win_shares_model")
+    named = coef.select(
+        "league_id",
+        *[F.get(F.col("coefficients"), i).alias(n) for i, n in enumerate(players.COEFFICIENT_NAMES)],
+    )
+    named.write.mode("overwrite").parquet(out)
+    return metrics
