@@ -263,3 +263,17 @@ FROM m
 WHERE NOT EXISTS (SELECT 1 FROM team_list t WHERE t.league_id = m.league_id AND t.team_name = m.team_name)
 GROUP BY league_id, team_name
 """
+
+CLEAN_LOG_SQL = """
+SELECT DISTINCT league_id, season_id, team_id, team_abbreviation, team_name, game_id,
+       TRY_CAST(game_date AS DATE) AS game_date, matchup, wl, minutes, pts, fgm, fga, fg_pct, fg3m, fg3a,
+       ftm, fta, reb, ast, tov, plus_minus, fetched_at
+FROM game_log
+WHERE pts IS NOT NULL AND regexp_full_match(game_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND TRY_CAST(game_date AS DATE) IS NOT NULL
+"""
+
+LATEST_LOG_ROWS_SQL = """
+SELECT * FROM game_log
+QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY fetched_at DESC) = 1
+"""

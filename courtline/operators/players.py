@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.shipping import ship_by_value
+from courtline.operators.games import TEAM_GAMES_SQL
 
 # Candidate predictors of win shares. Games, assists, free-throw and
 # three-point percentages are deliberately not among them.
@@ -306,3 +307,128 @@ def regression_inputs(eligible: DataFrame, season_ws: DataFrame) -> DataFrame:
 
 
 COEFFICIENT_NAMES = ["intercept"] + PREDICTORS
+
+
+_WIN_SHARES_CTE = """
+t AS (SELECT * FROM team_seasons QUALIFY row_number() OVER (PARTITION BY team_id, season) = 1),
+lg AS (SELECT * FROM league_seasons QUALIFY row_number() OVER (PARTITION BY league_id, season) = 1),
+j AS (
+  SELECT p.player_id, p.player_name, p.league_id, p.season, p.team_id, p.minutes, p.points_produced,
+         p.off_possessions, p.def_rating, t.team_minutes, t.team_def_possessions, lg.league_ppp,
+         0.32 * lg.league_ppg * t.team_pace / lg.league_pace AS mpw
+  FROM player_seasons p
+  LEFT JOIN t ON t.team_id = p.team_id AND t.season = p.season
+  LEFT JOIN lg ON lg.league_id = p.league_id AND lg.season = p.season
+  WHERE p.team_id IS NOT NULL
+),
+ws AS (
+  SELECT player_id, player_name, league_id, season, team_id,
+         (points_produced - 0.92 * league_ppp * off_possessions) / mpw AS ows,
+         CAST(minutes AS DOUBLE) / team_minutes * team_def_possessions
+           * (1.08 * league_ppp - def_rating / 100.0) / mpw AS dws
+  FROM j
+)"""
+
+TOTAL_WIN_SHARES_SQL = f"""
+WITH {_WIN_SHARES_CTE}
+SELECT player_id, league_id, season, team_id, ows, dws, ows + dws AS ws FROM ws
+"""
+
+OFFENSIVE_WIN_SHARES_SQL = f"WITH {_WIN_SHARES_CTE} SELECT player_id, league_id, season, team_id, ows FROM ws"
+
+DEFENSIVE_WIN_SHARES_SQL = f"WITH {_WIN_SHARES_CTE} SELECT player_id, league_id, season, team_id, dws FROM ws"
+
+_SEASON_WS_CTE = f"""{_WIN_SHARES_CTE},
+sws AS (
+  SELECT player_id, league_id, season, any_value(player_name) AS player_name,
+         CASE WHEN count(*) = count(ows + dws) THEN sum(ows + dws) END AS win_shares
+  FROM ws GROUP BY player_id, league_id, season
+)"""
+
+_PREDICTOR_LIST = ", ".join(PREDICTORS)
+
+ELIGIBLE_PLAYERS_SQL = f"""
+WITH g AS (
+  SELECT player_id, league_id, season,
+         count(*) FILTER (WHERE team_id IS NOT NULL) AS stints,
+         count(*) FILTER (WHERE team_id IS NULL) AS totals
+  FROM player_seasons GROUP BY player_id, league_id, season
+),
+r AS (
+  SELECT p.player_id, p.league_id, p.season, p.games, p.minutes, {", ".join("p." + c for c in PREDICTORS)}
+  FROM player_seasons p JOIN g ON g.player_id = p.player_id AND g.league_id = p.league_id AND g.season = p.season
+  WHERE (g.totals > 0 AND p.team_id IS NULL) OR (g.totals = 0 AND g.stints = 1)
+)
+SELECT player_id, league_id, season, games, minutes, {_PREDICTOR_LIST}
+FROM r WHERE games >= {MIN_GAMES} AND CAST(minutes AS DOUBLE) / games >= {MIN_MINUTES_PER_GAME}
+"""
+
+STAT_CORRELATIONS_SQL = f"""
+WITH {_SEASON_WS_CTE},
+e AS ({ELIGIBLE_PLAYERS_SQL}),
+x AS (SELECT e.*, sws.win_shares FROM e LEFT JOIN sws
+      ON sws.player_id = e.player_id AND sws.league_id = e.league_id AND sws.season = e.season),
+u AS ({" UNION ALL ".join(f"SELECT league_id, win_shares, '{c}' AS stat, {c} AS v FROM x" for c in PREDICTORS)}),
+c AS (
+  SELECT league_id, stat, count(*) FILTER (WHERE v IS NOT NULL AND win_shares IS NOT NULL) AS n,
+         corr(v, win_shares) AS r
+  FROM u GROUP BY league_id, stat
+)
+SELECT league_id, stat, n, CASE WHEN n >= 2 AND NOT isnan(r) THEN r END AS correlation FROM c
+"""
+
+_PAIRS = [(a, b) if a < b else (b, a) for i, a in enumerate(PREDICTORS) for b in PREDICTORS[i + 1 :]]
+
+COLLINEAR_STATS_SQL = (
+    f"WITH e AS ({ELIGIBLE_PLAYERS_SQL}),\np AS (\n"
+    + "\n  UNION ALL ".join(
+        f"SELECT league_id, '{a}' AS stat_a, '{b}' AS stat_b, {a} AS x, {b} AS y FROM e "
+        f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+        for a, b in _PAIRS
+    )
+    + """
+),
+c AS (SELECT league_id, stat_a, stat_b, count(*) AS n, corr(x, y) AS r FROM p GROUP BY league_id, stat_a, stat_b)
+SELECT league_id, stat_a, stat_b, n, r AS correlation FROM c
+WHERE n >= 2 AND NOT isnan(r) AND abs(r) >= 0.8
+"""
+)
+
+WIN_SHARES_LEADERS_SQL = f"""
+WITH {_SEASON_WS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY league_id, season ORDER BY win_shares DESC, player_id ASC) AS place
+  FROM sws WHERE win_shares IS NOT NULL
+)
+SELECT league_id, season, CAST(place AS INTEGER) AS place, player_id, player_name, win_shares
+FROM ranked WHERE place <= 10
+"""
+
+PLAYER_TOTALS_CHECK_SQL = """
+WITH g AS (
+  SELECT player_id, league_id, season,
+         count(*) FILTER (WHERE team_id IS NOT NULL) AS stints,
+         count(*) FILTER (WHERE team_id IS NULL) AS total_rows,
+         CAST(sum(games) FILTER (WHERE team_id IS NOT NULL) AS BIGINT) AS stint_games,
+         CAST(sum(minutes) FILTER (WHERE team_id IS NOT NULL) AS BIGINT) AS stint_minutes,
+         CAST(sum(games) FILTER (WHERE team_id IS NULL) AS BIGINT) AS total_games,
+         CAST(sum(minutes) FILTER (WHERE team_id IS NULL) AS BIGINT) AS total_minutes
+  FROM player_seasons GROUP BY player_id, league_id, season
+)
+SELECT *, CASE WHEN total_rows = 0 THEN 'no_total' WHEN total_rows > 1 THEN 'extra_total'
+               WHEN stint_games IS NOT DISTINCT FROM total_games
+                    AND stint_minutes IS NOT DISTINCT FROM total_minutes THEN 'match'
+               ELSE 'mismatch' END AS status
+FROM g WHERE total_rows > 0 OR stints > 1
+"""
+
+WIN_SHARES_VS_TEAM_WINS_SQL = f"""
+WITH {_WIN_SHARES_CTE},
+tg AS ({TEAM_GAMES_SQL}),
+rec AS (SELECT team_id, season, count(*) AS games, CAST(sum(won) AS BIGINT) AS wins FROM tg GROUP BY team_id, season),
+sh AS (SELECT team_id, season, count(*) AS players, sum(ows + dws) AS win_shares FROM ws GROUP BY team_id, season)
+SELECT t.team_id, t.league_id, t.season, coalesce(sh.players, 0) AS players, sh.win_shares,
+       coalesce(rec.games, 0) AS games, coalesce(rec.wins, 0) AS wins
+FROM t LEFT JOIN sh ON sh.team_id = t.team_id AND sh.season = t.season
+LEFT JOIN rec ON rec.team_id = t.team_id AND rec.season = t.season
+"""

@@ -361,3 +361,10 @@ s AS (
 SELECT league_id, season, team, split, CAST(sum(won) AS BIGINT) AS wins, CAST(sum(1 - won) AS BIGINT) AS losses
 FROM s GROUP BY league_id, season, team, split
 """
+
+RUNNING_RECORD_SQL = f"""
+WITH {_TG}
+SELECT league_id, season, team, count(*) AS games, CAST(sum(won) AS BIGINT) AS wins,
+       CAST(sum(1 - won) AS BIGINT) AS losses
+FROM tg GROUP BY league_id, season, team
+"""

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline import config, schemas
-from courtline.operators import evaluation, features, players, records
+from courtline.operators import evaluation, features, model, players, records
 from courtline.operators import games as games_ops
 from courtline.operators import log as log_ops
 from courtline.operators import standings as standings_ops
 from courtline.operators import timeline as timeline_ops
+from courtline.sources import csv_io, landing
 from courtline.sources import standings as standings_src
 from courtline.sources import tables
 
@@ -335,3 +336,181 @@ def win_shares_regression(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     named.write.mode("overwrite").parquet(out)
     return metrics
+
+
+# ---------------------------------------------------------------- outcome model
+
+DEFAULT_LEAGUE = "00"
+DEFAULT_SEASON = 2024
+
+
+def league_games(spark: SparkSession, data_dir: str, league_id: str, first_season=None, last_season=None):
+    """Prepared games of one league. Games never cross leagues, so the league
+    filter is applied to the log scan, where Parquet can skip row groups."""
+    log = tables.read_game_log(spark, data_dir).where(F.col("league_id") == league_id)
+    return games_ops.prepare_games(
+        log, tables.read_aliases(spark, data_dir), first_season, last_season
+    ).select(*schemas.GAMES_COLUMNS)
+
+
+def league_standings(spark: SparkSession, data_dir: str, league_id: str) -> DataFrame:
+    return standings_frame(spark, data_dir).where(F.col("league_id") == league_id)
+
+
+def league_features(spark: SparkSession, data_dir: str, league_id: str) -> DataFrame:
+    return features.game_features(
+        league_games(spark, data_dir, league_id), league_standings(spark, data_dir, league_id)
+    )
+
+
+def _model_sets(spark, data_dir, league_id, season):
+    """Training and scoring inputs, checkpointed so that the many passes of a
+    forest fit read stored rows instead of recomputing the features."""
+    config.shared_dir(spark)
+    train, score = model.prepared_sets(league_features(spark, data_dir, league_id), league_id, season)
+    return train.checkpoint(eager=True), score.checkpoint(eager=True)
+
+
+_FEATURE_OUTPUT = schemas.GAMES_COLUMNS + schemas.FEATURE_COLUMNS
+
+
+def encode_teams(
+    spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
+) -> DataFrame:
+    train, score = model.split_seasons(league_features(spark, data_dir, league_id), league_id, season)
+    return model.encode_teams(train, score)
+
+
+def assign_folds(
+    spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
+) -> DataFrame:
+    train, _ = model.split_seasons(league_features(spark, data_dir, league_id), league_id, season)
+    return model.assign_folds(train).select("game_id", "league_id", "season", "home_win", "fold")
+
+
+def train_forest(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: str = DEFAULT_LEAGUE,
+    season: int = DEFAULT_SEASON,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Fit the outcome forest on the training seasons, save it and report its fit."""
+    train, _ = _model_sets(spark, data_dir, league_id, season)
+    fitted = model.fit_forest(train)
+    out = out_dir or config.table_dir(spark, "forest_model")
+    fitted.write().overwrite().save(os.path.join(out, f"{league_id}_{season}"))
+    return model.training_summary(fitted, train, league_id, season)
+
+
+def _predict(spark, train, score, out_dir):
+    fitted = model.fit_forest(train)
+    predicted = model.predicted_games(fitted, score, _FEATURE_OUTPUT)
+    train.select(*_FEATURE_OUTPUT).write.mode("overwrite").parquet(os.path.join(out_dir, "training"))
+    score.select(*_FEATURE_OUTPUT).write.mode("overwrite").parquet(os.path.join(out_dir, "actual"))
+    predicted.write.mode("overwrite").parquet(os.path.join(out_dir, "predicted"))
+    fitted.write().overwrite().save(os.path.join(out_dir, "model"))
+    return _read_back(spark, os.path.join(out_dir, "predicted"), schemas.FEATURES, _FEATURE_OUTPUT)
+
+
+def predict_season(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: str = DEFAULT_LEAGUE,
+    season: int = DEFAULT_SEASON,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Train on the five earlier seasons, predict season S; write training, actual and predicted tables."""
+    train, score = _model_sets(spark, data_dir, league_id, season)
+    out = out_dir or config.table_dir(spark, f"predict_season/{league_id}_{season}")
+    return _predict(spark, train, score, out)
+
+
+def prediction_accuracy(
+    spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
+) -> DataFrame:
+    """Accuracy of the season forecast next to the always-pick-home baseline."""
+    predicted = predict_season(spark, data_dir, league_id, season)
+    out = config.table_dir(spark, f"predict_season/{league_id}_{season}")
+    actual = _read_back(spark, os.path.join(out, "actual"), schemas.FEATURES, _FEATURE_OUTPUT)
+    scored = predicted.select("game_id", F.col("home_win").alias("prediction")).join(
+        actual.select("game_id", "league_id", "season", "home_win"), "game_id"
+    )
+    return evaluation.prediction_accuracy(scored)
+
+
+def predict_season_compat(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: str = DEFAULT_LEAGUE,
+    season: int = DEFAULT_SEASON,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Season prediction set up as the original script did.
+
+    Training takes seasons S-5 onward with no upper bound (so it includes
+    season S), features are computed from empty state separately for the
+    training set and for season S alone, and a missing prior-season rank
+    fails the job.
+    """
+    config.shared_dir(spark)
+    games = league_games(spark, data_dir, league_id)
+    st = league_standings(spark, data_dir, league_id)
+    train_f = features.game_features_compat(games, st, first_season=season - model.TRAINING_SEASONS)
+    score_f = features.game_features_compat(games, st, first_season=season, last_season=season)
+    index = model.team_index(train_f)
+    train = model.model_inputs(model.with_team_index(train_f, index)).checkpoint(eager=True)
+    score = model.model_inputs(model.with_team_index(score_f, index)).checkpoint(eager=True)
+    out = out_dir or config.table_dir(spark, f"predict_season_compat/{league_id}_{season}")
+    return _predict(spark, train, score, out)
+
+
+def tune_forest(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: str = DEFAULT_LEAGUE,
+    season: int = DEFAULT_SEASON,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Cross-validate the full grid and keep the refitted best forest."""
+    train, _ = _model_sets(spark, data_dir, league_id, season)
+    table, cv_model = model.tune_forest(spark, train, league_id, season)
+    out = out_dir or config.table_dir(spark, f"tuned_forest/{league_id}_{season}")
+    cv_model.bestModel.write().overwrite().save(os.path.join(out, "best_model"))
+    table.write.mode("overwrite").parquet(os.path.join(out, "grid"))
+    return spark.read.parquet(os.path.join(out, "grid")).orderBy("grid_order").drop("grid_order")
+
+
+def best_params(
+    spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
+) -> DataFrame:
+    tune_forest(spark, data_dir, league_id, season)
+    out = config.table_dir(spark, f"tuned_forest/{league_id}_{season}")
+    return model.best_params(spark.read.parquet(os.path.join(out, "grid")))
+
+
+# ---------------------------------------------------------------- landing and export
+
+
+def ingest_game_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the log files into the clean log table, quarantining invalid rows."""
+    out = out_dir or config.table_dir(spark, "game_log")
+    return landing.ingest_game_log(
+        spark,
+        tables.table_path(data_dir, "game_log"),
+        os.path.join(out, "clean"),
+        os.path.join(out, "quarantine"),
+    )
+
+
+def upsert_game_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the fetched log into a current-state table of the latest row per game and team."""
+    root = out_dir or config.run_dir(spark, "game_log_store")
+    return landing.upsert_game_log(spark, [tables.read_game_log(spark, data_dir)], root)
+
+
+def export_games_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the prepared games as CSV, one folder per league and season, and read them back."""
+    out = out_dir or config.table_dir(spark, "games_csv")
+    csv_io.write_games_csv(games_frame(spark, data_dir), out, ["league_id", "season"])
+    return csv_io.read_games_csv(spark, out, schemas.GAMES, schemas.GAMES_COLUMNS)

@@ -34,6 +34,11 @@ GAME_LOG = T.StructType(
     ]
 )
 
+# The log after validation: the same columns with game_date typed as a date.
+CLEAN_GAME_LOG = T.StructType(
+    [T.StructField(f.name, T.DateType() if f.name == "game_date" else f.dataType) for f in GAME_LOG.fields]
+)
+
 STANDINGS_FILES = T.StructType(
     [
         T.StructField("path", T.StringType()),
