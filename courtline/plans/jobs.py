@@ -8,6 +8,7 @@ folder (see :func:`courtline.config.table_dir`) and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -465,6 +466,11 @@ def predict_season_compat(
     return _predict(spark, train, score, out)
 
 
+def _tuned_dir(spark: SparkSession, data_dir: str, league_id: str, season: int) -> str:
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    return config.table_dir(spark, f"tuned_forest/{digest}/{league_id}_{season}")
+
+
 def tune_forest(
     spark: SparkSession,
     data_dir: str,
@@ -475,7 +481,7 @@ def tune_forest(
     """Cross-validate the full grid and keep the refitted best forest."""
     train, _ = _model_sets(spark, data_dir, league_id, season)
     table, cv_model = model.tune_forest(spark, train, league_id, season)
-    out = out_dir or config.table_dir(spark, f"tuned_forest/{league_id}_{season}")
+    out = out_dir or _tuned_dir(spark, data_dir, league_id, season)
     cv_model.bestModel.write().overwrite().save(os.path.join(out, "best_model"))
     table.write.mode("overwrite").parquet(os.path.join(out, "grid"))
     return spark.read.parquet(os.path.join(out, "grid")).orderBy("grid_order").drop("grid_order")
@@ -484,9 +490,12 @@ def tune_forest(
 def best_params(
     spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
 ) -> DataFrame:
-    tune_forest(spark, data_dir, league_id, season)
-    out = config.table_dir(spark, f"tuned_forest/{league_id}_{season}")
-    return model.best_params(spark.read.parquet(os.path.join(out, "grid")))
+    """The best grid point of the stored search, running the search first if there is none."""
+    out = _tuned_dir(spark, data_dir, league_id, season)
+    grid = os.path.join(out, "grid")
+    if not landing.path_exists(spark, os.path.join(grid, "_SUCCESS")):
+        tune_forest(spark, data_dir, league_id, season, out_dir=out)
+    return model.best_params(spark.read.parquet(grid))
 
 
 # ---------------------------------------------------------------- landing and export
