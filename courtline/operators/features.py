@@ -28,35 +28,35 @@ from courtline.operators.standings import PRIOR_RANKS_CTE, with_prior_ranks
 from courtline.schemas import FEATURE_COLUMNS, GAMES_COLUMNS
 
 
-def team_form(games: DataFrame) -> DataFrame:
-    """Per game and side: whether the team won its previous game and its streak going in."""
-    tg = team_games(games).select("league_id", "team", "game_id", "is_home", "won")
+def with_team_form(games: DataFrame) -> DataFrame:
+    """Add both sides' previous result and streak going into each game.
+
+    The games are spread to one row per side (carrying the game's columns),
+    each team's rows are ordered by game id in a window partitioned by
+    (league, team), and the two sides are folded back into one row per game
+    by an aggregation on the game's columns, so no join back to the games is
+    needed and the games are computed once.
+    """
+    game_cols = list(games.columns)
+    tg = team_games(games, carry=game_cols)
     # is_home only breaks the tie of a team listed on both sides of one game.
     w = Window.partitionBy("league_id", "team").orderBy("game_id", "is_home")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     n = F.row_number().over(w)
     last_loss = F.max(F.when(F.col("won") == 0, n)).over(before)
-    return tg.select(
-        "game_id",
+    form = tg.select(
+        *game_cols,
         "is_home",
         F.lag("won", 1, 0).over(w).alias("won_previous"),
         (n - 1 - F.coalesce(last_loss, F.lit(0))).alias("streak"),
     )
-
-
-def with_team_form(games: DataFrame) -> DataFrame:
-    """Add both sides' previous result and streak to each game."""
-    form = (
-        team_form(games)
-        .groupBy("game_id")
-        .agg(
-            F.max(F.when(F.col("is_home"), F.col("won_previous"))).alias("home_won_previous"),
-            F.max(F.when(~F.col("is_home"), F.col("won_previous"))).alias("away_won_previous"),
-            F.max(F.when(F.col("is_home"), F.col("streak"))).alias("home_streak"),
-            F.max(F.when(~F.col("is_home"), F.col("streak"))).alias("away_streak"),
-        )
+    home = F.col("is_home")
+    return form.groupBy(*game_cols).agg(
+        F.max(F.when(home, F.col("won_previous"))).alias("home_won_previous"),
+        F.max(F.when(~home, F.col("won_previous"))).alias("away_won_previous"),
+        F.max(F.when(home, F.col("streak"))).alias("home_streak"),
+        F.max(F.when(~home, F.col("streak"))).alias("away_streak"),
     )
-    return games.join(form, "game_id")
 
 
 def with_last_meeting(games: DataFrame, winner_from_previous: bool = False) -> DataFrame:

@@ -104,11 +104,13 @@ def prepare_games(
     return games
 
 
-def team_games(games: DataFrame) -> DataFrame:
+def team_games(games: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Each game credited to both sides: one row per team per game with its result.
 
     ``won`` is 1 for the home row when ``home_win`` is 1 and for the away row
-    otherwise, so every game has exactly one winner.
+    otherwise, so every game has exactly one winner. Columns named in
+    ``carry`` are copied to both rows, so later steps need no join back to
+    the games.
     """
     home = F.struct(
         F.col("home_team").alias("team"),
@@ -128,14 +130,9 @@ def team_games(games: DataFrame) -> DataFrame:
         F.col("home_points").alias("opponent_points"),
         F.when(F.col("home_win") == 1, 0).otherwise(1).alias("won"),
     )
-    return games.select(
-        "game_id",
-        "league_id",
-        "season_id",
-        "season",
-        "game_date",
-        F.inline(F.array(home, away)),
-    )
+    base = ["game_id", "league_id", "season_id", "season", "game_date"]
+    extra = [c for c in carry if c not in base]
+    return games.select(*base, *extra, F.inline(F.array(home, away)))
 
 
 PREPARED_GAMES_SQL = """

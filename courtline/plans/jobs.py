@@ -23,16 +23,12 @@ from courtline.operators import timeline as timeline_ops
 from courtline.sources import csv_io, landing
 from courtline.sources import standings as standings_src
 from courtline.sources import tables
+from courtline.sources.writing import write_partitioned
 
 
 def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace the whole table at ``path``; a rerun gives the same table."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    write_partitioned(df, path, partition_cols)
 
 
 def _read_back(spark: SparkSession, path: str, schema, columns: list[str]) -> DataFrame:
@@ -52,6 +48,16 @@ def games_frame(spark: SparkSession, data_dir: str, first_season=None, last_seas
     ).select(*schemas.GAMES_COLUMNS)
 
 
+def games_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared games, computed once and checkpointed to the shared folder.
+
+    For jobs that read the games several times (a day grid and running
+    totals, two timelines), so the log is scanned and deduplicated once.
+    """
+    config.shared_dir(spark)
+    return games_frame(spark, data_dir).checkpoint(eager=True)
+
+
 def prepare_games(
     spark: SparkSession,
     data_dir: str,
@@ -71,7 +77,7 @@ def prepare_games(
     games_path = os.path.join(out, "games")
     _write_partitioned(games.select(*schemas.GAMES_COLUMNS), games_path, ["league_id", "season"])
     quarantine = log.join(rejected_ids, "game_id", "left_semi")
-    quarantine.write.mode("overwrite").partitionBy("league_id").parquet(os.path.join(out, "rejected_rows"))
+    write_partitioned(quarantine, os.path.join(out, "rejected_rows"), ["league_id"])
     return _read_back(spark, games_path, schemas.GAMES, schemas.GAMES_COLUMNS)
 
 
@@ -119,7 +125,7 @@ def _team_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.current_streaks(_team_games(spark, data_dir))
+    return records.current_streaks(games_ops.team_games(games_once(spark, data_dir)))
 
 
 def longest_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +157,7 @@ def derive_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.daily_standings(_team_games(spark, data_dir))
+    return records.daily_standings(games_ops.team_games(games_once(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- standings
@@ -219,21 +225,30 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- timelines
 
 
-def actual_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline_ops.timeline(games_frame(spark, data_dir), tables.read_team_list(spark, data_dir))
+def actual_timeline(spark: SparkSession, data_dir: str, games: DataFrame | None = None) -> DataFrame:
+    g = games if games is not None else games_once(spark, data_dir)
+    return timeline_ops.timeline(g, tables.read_team_list(spark, data_dir))
 
 
 def actual_timeline_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline_ops.timeline_compat(games_frame(spark, data_dir), tables.read_team_list(spark, data_dir))
 
 
-def _rank_rule_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games whose ``home_win`` is the stand-in forecast "the higher-ranked team wins"."""
-    return features_frame(spark, data_dir).withColumn("home_win", F.col("home_higher_rank"))
+def _rank_rule_games(spark: SparkSession, data_dir: str, games: DataFrame | None = None) -> DataFrame:
+    """Games whose ``home_win`` is the stand-in forecast "the higher-ranked team wins".
 
+    Checkpointed, since the timeline reads them twice.
+    """
+    g = games if games is not None else games_frame(spark, data_dir)
+    f = features.game_features(g, standings_frame(spark, data_dir))
+    config.shared_dir(spark)
+    return f.withColumn("home_win", F.col("home_higher_rank")).checkpoint(eager=True)
 
-def predicted_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline_ops.timeline(_rank_rule_games(spark, data_dir), tables.read_team_list(spark, data_dir))
+
+def predicted_timeline(spark: SparkSession, data_dir: str, games: DataFrame | None = None) -> DataFrame:
+    return timeline_ops.timeline(
+        _rank_rule_games(spark, data_dir, games), tables.read_team_list(spark, data_dir)
+    )
 
 
 def predicted_timeline_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,13 +258,18 @@ def predicted_timeline_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timeline_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline_ops.timeline_gap(actual_timeline(spark, data_dir), predicted_timeline(spark, data_dir))
+    games = games_once(spark, data_dir)
+    return timeline_ops.timeline_gap(
+        actual_timeline(spark, data_dir, games), predicted_timeline(spark, data_dir, games)
+    )
 
 
 def timeline_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the actual timeline as JSON lines, one text file per league and season."""
     out = out_dir or config.table_dir(spark, "timeline_json")
     js = timeline_ops.timeline_json(actual_timeline(spark, data_dir))
+    # One text file per league and season: a series is one partition of the
+    # repartition, sorted by day within it.
     (
         js.repartition("league_id", "season")
         .sortWithinPartitions("game_date")
@@ -259,7 +279,13 @@ def timeline_json(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .partitionBy("league_id", "season")
         .text(out)
     )
-    return js
+    written = spark.read.schema("value string, league_id string, season int").text(out)
+    return written.select(
+        "league_id",
+        "season",
+        F.to_date(F.substring("value", 3, 10), "yyyy-MM-dd").alias("game_date"),
+        F.col("value").alias("json"),
+    )
 
 
 def pivot_timeline(spark: SparkSession, data_dir: str, league_id: str = "00") -> DataFrame:
