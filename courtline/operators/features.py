@@ -13,9 +13,12 @@ Six integer features per game:
 on games with smaller ids, so they can be computed once over all history and
 then split into training and scoring sets without leakage.
 
-The team-state features are window functions over each team's games,
-partitioned by (league, team); the head-to-head feature is a window over each
-pair of teams. No state is kept between rows in Python.
+The team-state features are window functions over each team's games within
+a season, plus the state carried in from earlier seasons, computed by a
+window over per-season summaries; the head-to-head feature works the same
+way per pair of teams. Window partitions are therefore bounded by one
+season of one team, however long the history. No state is kept between rows
+in Python.
 """
 
 from __future__ import annotations
@@ -28,28 +31,87 @@ from courtline.operators.standings import PRIOR_RANKS_CTE, with_prior_ranks
 from courtline.schemas import FEATURE_COLUMNS, GAMES_COLUMNS
 
 
-def with_team_form(games: DataFrame) -> DataFrame:
-    """Add both sides' previous result and streak going into each game.
+_SIDE_ORDER = ("game_id", "is_home")  # is_home only breaks the tie of a team on both sides of a game
 
-    The games are spread to one row per side (carrying the game's columns),
-    each team's rows are ordered by game id in a window partitioned by
-    (league, team), and the two sides are folded back into one row per game
-    by an aggregation on the game's columns, so no join back to the games is
-    needed and the games are computed once.
-    """
+
+def team_rows(games: DataFrame) -> DataFrame:
+    """Long rows with each team's state within its season, before each game."""
     game_cols = list(games.columns)
     tg = team_games(games, carry=game_cols)
-    # is_home only breaks the tie of a team listed on both sides of one game.
-    w = Window.partitionBy("league_id", "team").orderBy("game_id", "is_home")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("league_id", "team", "season").orderBy(*_SIDE_ORDER)
     n = F.row_number().over(w)
-    last_loss = F.max(F.when(F.col("won") == 0, n)).over(before)
-    form = tg.select(
+    last_loss = F.max(F.when(F.col("won") == 0, n)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return tg.select(
         *game_cols,
+        "team",
         "is_home",
-        F.lag("won", 1, 0).over(w).alias("won_previous"),
-        (n - 1 - F.coalesce(last_loss, F.lit(0))).alias("streak"),
+        "won",
+        F.lag("won").over(w).alias("prev_in_season"),
+        (n - 1 - F.coalesce(last_loss, F.lit(0))).alias("season_streak"),
+        last_loss.isNotNull().alias("lost_in_season"),
+    )
+
+
+def team_blocks(rows: DataFrame) -> DataFrame:
+    """Per (league, team, season): games, wins, last result and trailing wins of the season."""
+    last = F.struct(*_SIDE_ORDER)
+    trailing = F.when(F.col("won") == 1, F.col("season_streak") + 1).otherwise(F.lit(0))
+    return rows.groupBy("league_id", "team", "season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("won").alias("wins"),
+        F.max_by("won", last).alias("last_won"),
+        F.max_by(trailing, last).alias("trailing"),
+    )
+
+
+def team_carry(blocks: DataFrame) -> DataFrame:
+    """State a team brings into each season: its last result and its running win streak.
+
+    The streak entering a season is the trailing run of the latest season
+    with a loss plus the games of every fully won season after it. This is a
+    window over per-season summaries, a few rows per team.
+    """
+    by_team = Window.partitionBy("league_id", "team").orderBy("season")
+    upto = by_team.rowsBetween(Window.unboundedPreceding, 0)
+    before = by_team.rowsBetween(Window.unboundedPreceding, -1)
+    b = blocks.withColumn("games_through", F.sum("games").over(upto))
+    last_break = F.last(
+        F.when(F.col("wins") < F.col("games"), F.struct("trailing", "games_through")), ignorenulls=True
+    ).over(before)
+    games_before = F.col("games_through") - F.col("games")
+    streak = F.when(last_break.isNull(), games_before).otherwise(
+        last_break["trailing"] + games_before - last_break["games_through"]
+    )
+    return b.select(
+        "league_id",
+        "team",
+        "season",
+        F.lag("last_won").over(by_team).alias("carry_won"),
+        streak.alias("carry_streak"),
     )
+
+
+def with_team_form(games: DataFrame, earlier_blocks: DataFrame | None = None) -> DataFrame:
+    """Add both sides' previous result and streak going into each game.
+
+    Two levels: windows per (league, team, season) give the state within a
+    season, and :func:`team_carry` over the per-season summaries gives the
+    state carried in from earlier seasons (game ids order seasons). The
+    summaries of seasons already processed can be passed as
+    ``earlier_blocks``, so only the seasons in ``games`` are recomputed. The
+    two sides are then folded back into one row per game.
+    """
+    game_cols = list(games.columns)
+    rows = team_rows(games)
+    blocks = team_blocks(rows)
+    if earlier_blocks is not None:
+        blocks = earlier_blocks.select(*blocks.columns).unionByName(blocks)
+    j = rows.join(team_carry(blocks), ["league_id", "team", "season"], "left")
+    won_previous = F.coalesce(F.col("prev_in_season"), F.col("carry_won"), F.lit(0))
+    streak = F.col("season_streak") + F.when(F.col("lost_in_season"), F.lit(0)).otherwise(
+        F.coalesce(F.col("carry_streak"), F.lit(0))
+    )
+    form = j.select(*game_cols, "is_home", won_previous.alias("won_previous"), streak.alias("streak"))
     home = F.col("is_home")
     return form.groupBy(*game_cols).agg(
         F.max(F.when(home, F.col("won_previous"))).alias("home_won_previous"),
@@ -59,27 +121,67 @@ def with_team_form(games: DataFrame) -> DataFrame:
     )
 
 
-def with_last_meeting(games: DataFrame, winner_from_previous: bool = False) -> DataFrame:
+def with_last_meeting(
+    games: DataFrame, winner_from_previous: bool = False, earlier_pairs: DataFrame | None = None
+) -> DataFrame:
     """Add ``home_won_last`` from the latest earlier meeting of the same pair.
 
     By default a meeting's winner is its real winner. With
     ``winner_from_previous`` the stored winner is the meeting's home team when
     that team had won its own previous game, else its away team, as the
     original row-by-row code recorded it.
+
+    Like the team state, this is a window per (league, pair, season) plus the
+    last winner carried in from the pair's latest earlier season;
+    ``earlier_pairs`` holds the per-season last winners of seasons already
+    processed.
     """
+    cols = list(games.columns)
+    keys = ["league_id", "pair_low", "pair_high"]
+    g = pair_rows(games, winner_from_previous)
+    pairs = pair_blocks(g)
+    if earlier_pairs is not None:
+        pairs = earlier_pairs.select(*pairs.columns).unionByName(pairs)
+    carry = pairs.select(
+        *keys, "season", F.lag("last_winner").over(Window.partitionBy(*keys).orderBy("season")).alias("carry")
+    )
+    prev = F.coalesce(F.col("prev_in_season"), F.col("carry"))
+    return (
+        g.join(carry, [*keys, "season"], "left")
+        .withColumn("home_won_last", F.when(prev == F.col("home_team"), 1).otherwise(0))
+        .select(*cols, "home_won_last")
+    )
+
+
+def pair_rows(games: DataFrame, winner_from_previous: bool = False) -> DataFrame:
+    """Games with their pair key, winner and the pair's previous winner within the season."""
     if winner_from_previous:
         winner = F.when(F.col("home_won_previous") == 1, F.col("home_team")).otherwise(F.col("away_team"))
     else:
         winner = F.when(F.col("home_win") == 1, F.col("home_team")).otherwise(F.col("away_team"))
-    pair = Window.partitionBy(
-        "league_id", F.least("home_team", "away_team"), F.greatest("home_team", "away_team")
-    ).orderBy("game_id")
-    prev_winner = F.lag(winner).over(pair)
-    return games.withColumn(
-        "home_won_last", F.when(prev_winner == F.col("home_team"), 1).otherwise(0)
+    g = games.select(
+        *games.columns,
+        F.least("home_team", "away_team").alias("pair_low"),
+        F.greatest("home_team", "away_team").alias("pair_high"),
+        winner.alias("winner"),
+    )
+    in_season = Window.partitionBy("league_id", "pair_low", "pair_high", "season").orderBy("game_id")
+    return g.withColumn("prev_in_season", F.lag("winner").over(in_season))
+
+
+def pair_blocks(g: DataFrame) -> DataFrame:
+    """Per (league, pair, season): the winner of the pair's last meeting that season."""
+    return g.groupBy("league_id", "pair_low", "pair_high", "season").agg(
+        F.max_by("winner", "game_id").alias("last_winner")
     )
 
 
+def finish_features(with_form_and_meetings: DataFrame, standings: DataFrame) -> DataFrame:
+    """Add the rank feature and put the columns in output order."""
+    out = with_prior_ranks(with_form_and_meetings, standings)
+    return out.select(*GAMES_COLUMNS, *[F.col(c).cast("int").alias(c) for c in FEATURE_COLUMNS])
+
+
 def features_with_ranks(games: DataFrame, standings: DataFrame) -> DataFrame:
     """All feature columns plus the looked-up ``home_rank`` and ``away_rank``."""
     out = with_last_meeting(with_team_form(games))
