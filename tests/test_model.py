@@ -42,6 +42,43 @@ def test_assign_folds_matches_brute_force(spark, mid_dir, training):
     assert got == want
 
 
+def _brute_folds(rows, folds=5):
+    want = {}
+    for key in {(r[1], r[3]) for r in rows}:
+        ids = sorted(r[0] for r in rows if (r[1], r[3]) == key)
+        base, extra = divmod(len(ids), folds)
+        start = 0
+        for fold in range(folds):
+            size = base + (1 if fold < extra else 0)
+            for gid in ids[start : start + size]:
+                want[gid] = fold
+            start += size
+    return want
+
+
+def test_assign_folds_small_labels_and_seasons(spark):
+    # Made-up games: two leagues, labels with 1, 3, 7 and 12 games spread over
+    # seasons of uneven size, so some folds are empty and blocks cross seasons.
+    rows = []
+    sizes = {("00", 0): [1], ("00", 1): [2, 1], ("10", 0): [3, 0, 4], ("10", 1): [5, 5, 2]}
+    for (league, label), per_season in sizes.items():
+        for i, n in enumerate(per_season):
+            season = 2015 + i
+            for k in range(n):
+                rows.append((f"{league}{season}{label}{k:03d}", league, season, label))
+    df = spark.createDataFrame(rows, "game_id string, league_id string, season int, home_win int")
+    got = {r["game_id"]: r["fold"] for r in model.assign_folds(df).collect()}
+    assert got == _brute_folds(rows)
+
+
+def test_assign_folds_rejects_ids_out_of_season_order(spark):
+    # Made-up games whose 2016 ids sort before the 2015 ids.
+    rows = [("b1", "00", 2015, 1), ("b2", "00", 2015, 1), ("a1", "00", 2016, 1)]
+    df = spark.createDataFrame(rows, "game_id string, league_id string, season int, home_win int")
+    with pytest.raises(Exception, match="overlap"):
+        model.assign_folds(df).collect()
+
+
 def test_forest_beats_home_baseline(spark, mid_dir, scratch_dir):
     summary = jobs.train_forest(spark, mid_dir, out_dir=scratch_dir).collect()[0]
     assert summary["trees"] == 50
