@@ -91,6 +91,30 @@ def team_carry(blocks: DataFrame) -> DataFrame:
     )
 
 
+def season_id_order(games: DataFrame) -> DataFrame:
+    """``(league_id, season, in_order)``: the season's game ids all exceed the previous season's.
+
+    Carrying state from season to season gives game-id order only when the
+    ids of a league's seasons do not interleave; this per-season summary
+    (one row per league and season) says whether they do.
+    """
+    s = games.groupBy("league_id", "season").agg(
+        F.min("game_id").alias("first_id"), F.max("game_id").alias("last_id")
+    )
+    w = Window.partitionBy("league_id").orderBy("season")
+    in_order = F.coalesce(F.col("first_id") > F.lag("last_id").over(w), F.lit(True))
+    return s.select("league_id", "season", in_order.alias("in_order"))
+
+
+def checked_carry(carry: DataFrame, games: DataFrame, value_cols: list[str]) -> DataFrame:
+    """The carried state, failing the job where seasons' game ids interleave."""
+    keys = [c for c in carry.columns if c not in value_cols]
+    j = carry.join(season_id_order(games), ["league_id", "season"], "left")
+    ok = F.coalesce(F.col("in_order"), F.lit(True))
+    fail = F.raise_error(F.lit("game ids of a season overlap those of an earlier season"))
+    return j.select(*keys, *[F.when(ok, F.col(c)).otherwise(fail).alias(c) for c in value_cols])
+
+
 def with_team_form(games: DataFrame, earlier_blocks: DataFrame | None = None) -> DataFrame:
     """Add both sides' previous result and streak going into each game.
 
@@ -106,7 +130,8 @@ def with_team_form(games: DataFrame, earlier_blocks: DataFrame | None = None) ->
     blocks = team_blocks(rows)
     if earlier_blocks is not None:
         blocks = earlier_blocks.select(*blocks.columns).unionByName(blocks)
-    j = rows.join(team_carry(blocks), ["league_id", "team", "season"], "left")
+    carry = checked_carry(team_carry(blocks), games, ["carry_won", "carry_streak"])
+    j = rows.join(carry, ["league_id", "team", "season"], "left")
     won_previous = F.coalesce(F.col("prev_in_season"), F.col("carry_won"), F.lit(0))
     streak = F.col("season_streak") + F.when(F.col("lost_in_season"), F.lit(0)).otherwise(
         F.coalesce(F.col("carry_streak"), F.lit(0))
@@ -145,6 +170,7 @@ def with_last_meeting(
     carry = pairs.select(
         *keys, "season", F.lag("last_winner").over(Window.partitionBy(*keys).orderBy("season")).alias("carry")
     )
+    carry = checked_carry(carry, games, ["carry"])
     prev = F.coalesce(F.col("prev_in_season"), F.col("carry"))
     return (
         g.join(carry, [*keys, "season"], "left")

@@ -75,3 +75,15 @@ def test_timeline_json(spark, example_dir, scratch_dir):
     got = {r["game_date"].isoformat(): r["json"] for r in jobs.timeline_json(spark, example_dir, out_dir=scratch_dir).collect()}
     assert got["2017-10-18"] == '["2017-10-18", 100.0, 0.0, 50.0, 50.0]'
     assert got["2018-10-17"] == '["2018-10-17", 50.0, 0.0, 100.0, 0.0]'
+
+
+def test_features_reject_interleaved_season_ids(spark, example_dir):
+    """A 2018 game whose id sorts before the 2017 games stops the job."""
+    from pyspark.sql import functions as F
+
+    from courtline.operators import features
+    games = jobs.games_frame(spark, example_dir)
+    st = jobs.standings_frame(spark, example_dir)
+    moved = games.withColumn("game_id", F.when(F.col("game_id") == "007", "000").otherwise(F.col("game_id")))
+    with pytest.raises(Exception, match="overlap"):
+        features.game_features(moved, st).collect()
