@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import pair_high, pair_low
+from courtline.functions.columns import pair_high, pair_low, win_pct
 from courtline.operators.games import PREPARED_GAMES_SQL, TEAM_GAMES_SQL
 
 
@@ -151,6 +151,42 @@ def derive_standings(team_games: DataFrame) -> DataFrame:
     )
 
 
+# Games a team's rolling form looks back over.
+FORM_GAMES = 10
+
+
+def rolling_form(team_games: DataFrame, games_back: int = FORM_GAMES) -> DataFrame:
+    """Each team's form going into every game: its record over its previous games of the season.
+
+    ``form_games`` counts the team's games of the same season before this one
+    (by game id), at most ``games_back``; ``form_wins`` are the wins among
+    them and ``form_pct`` their percentage, 0.0 before the team's first game
+    of the season. The form restarts each season, like the standings.
+
+    One window per (league, season, team) with a fixed frame of
+    ``games_back`` rows, so a task holds at most one team's season.
+    """
+    w = (
+        Window.partitionBy("league_id", "season", "team")
+        .orderBy("game_id", "is_home")
+        .rowsBetween(-games_back, -1)
+    )
+    games = F.count(F.lit(1)).over(w)
+    wins = F.coalesce(F.sum("won").over(w), F.lit(0)).cast("long")
+    return team_games.select(
+        "league_id",
+        "season",
+        "game_id",
+        "game_date",
+        "team",
+        "is_home",
+        "won",
+        games.alias("form_games"),
+        wins.alias("form_wins"),
+        win_pct(wins, games).alias("form_pct"),
+    )
+
+
 def daily_records(team_games: DataFrame) -> DataFrame:
     """Per series (league, season), team and game day: wins and games that day."""
     return (
@@ -368,3 +404,16 @@ SELECT league_id, season, team, count(*) AS games, CAST(sum(won) AS BIGINT) AS w
        CAST(sum(1 - won) AS BIGINT) AS losses
 FROM tg GROUP BY league_id, season, team
 """
+
+ROLLING_FORM_SQL = f"""
+WITH {_TG},
+f AS (
+  SELECT *, count(*) OVER w AS form_games, CAST(coalesce(sum(won) OVER w, 0) AS BIGINT) AS form_wins
+  FROM tg
+  WINDOW w AS (PARTITION BY league_id, season, team ORDER BY game_id, is_home
+               ROWS BETWEEN {FORM_GAMES} PRECEDING AND 1 PRECEDING)
+)
+SELECT league_id, season, game_id, game_date, team, is_home, won, form_games, form_wins,
+       CASE WHEN form_games > 0 THEN round_even(100.0 * form_wins / form_games, 2) ELSE 0.0 END AS form_pct
+FROM f
+"""

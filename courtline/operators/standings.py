@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.operators.games import PREPARED_GAMES_SQL
+from courtline.operators.games import PREPARED_GAMES_SQL, TEAM_GAMES_SQL
 from courtline.operators.records import DERIVED_STANDINGS_SQL
 from courtline.sources.standings import LOADED_STANDINGS_SQL
 
@@ -60,6 +60,39 @@ def prior_season_ranks(games: DataFrame, standings: DataFrame) -> DataFrame:
     )
 
 
+def schedule_strength(team_games: DataFrame, standings: DataFrame) -> DataFrame:
+    """How strong each team's opponents were, per league and season.
+
+    * ``opp_win_pct``: mean over the team's games of the opponent's win
+      percentage over the whole season (100 x wins / games, unrounded);
+    * ``ranked_games``: games against an opponent with a supplied rank for
+      the previous season, and ``opp_prior_rank`` the mean of those ranks
+      (null when there is none). A team with several ranks takes the largest.
+
+    Two aggregations around one join: team-season records and prior ranks
+    grow with teams and seasons, not with games, and are joined to the long
+    form on (league, season, opponent), so no task holds more than one
+    opponent's season of games.
+    """
+    opp_records = team_games.groupBy("league_id", "season", F.col("team").alias("opponent")).agg(
+        (F.sum("won") * 100.0 / F.count(F.lit(1))).alias("opp_season_pct")
+    )
+    ranks = season_ranks(standings).select(
+        "league_id",
+        (F.col("season") + 1).alias("season"),
+        F.col("team").alias("opponent"),
+        F.col("rank").alias("opp_rank"),
+    )
+    keys = ["league_id", "season", "opponent"]
+    j = team_games.join(opp_records, keys, "left").join(ranks, keys, "left")
+    return j.groupBy("league_id", "season", "team").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg("opp_season_pct").alias("opp_win_pct"),
+        F.count("opp_rank").alias("ranked_games"),
+        F.avg("opp_rank").alias("opp_prior_rank"),
+    )
+
+
 def standings_check(standings: DataFrame, derived: DataFrame) -> DataFrame:
     """Full outer match of supplied and derived records per (league, season, team)."""
     supplied = standings.groupBy("league_id", "season", "team").agg(
@@ -122,3 +155,14 @@ SELECT coalesce(s.league_id, d.league_id) AS league_id, coalesce(s.season, d.sea
             WHEN s.wins = d.wins AND s.losses = d.losses THEN 'match' ELSE 'mismatch' END AS status
 FROM s FULL OUTER JOIN d ON s.league_id = d.league_id AND s.season = d.season AND s.team = d.team
 """
+
+SCHEDULE_STRENGTH_SQL = f"""
+WITH tg AS ({TEAM_GAMES_SQL}), {PRIOR_RANKS_CTE},
+rec AS (SELECT league_id, season, team, 100.0 * sum(won) / count(*) AS pct FROM tg GROUP BY league_id, season, team)
+SELECT tg.league_id, tg.season, tg.team, count(*) AS games, avg(rec.pct) AS opp_win_pct,
+       count(r.rank) AS ranked_games, avg(r.rank) AS opp_prior_rank
+FROM tg
+LEFT JOIN rec ON rec.league_id = tg.league_id AND rec.season = tg.season AND rec.team = tg.opponent
+LEFT JOIN ranks r ON r.league_id = tg.league_id AND r.season = tg.season - 1 AND r.team = tg.opponent
+GROUP BY tg.league_id, tg.season, tg.team
+"""

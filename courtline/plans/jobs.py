@@ -160,6 +160,11 @@ def daily_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.daily_standings(games_ops.team_games(games_once(spark, data_dir)))
 
 
+def rolling_form(spark: SparkSession, data_dir: str, games_back: int = records.FORM_GAMES) -> DataFrame:
+    """Each team's record over its last ``games_back`` games of the season, before every game."""
+    return records.rolling_form(_team_games(spark, data_dir), games_back)
+
+
 # ---------------------------------------------------------------- standings
 
 
@@ -188,6 +193,13 @@ def prior_season_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings_ops.prior_season_ranks(games_frame(spark, data_dir), standings_frame(spark, data_dir))
 
 
+def schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opponents' season win percentage and prior-season rank, averaged per team and season."""
+    return standings_ops.schedule_strength(
+        games_ops.team_games(games_once(spark, data_dir)), standings_frame(spark, data_dir)
+    )
+
+
 def standings_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings_ops.standings_check(standings_frame(spark, data_dir), derive_standings(spark, data_dir))
 

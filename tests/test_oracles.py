@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtline.operators import evaluation, features, log, standings, timeline
+from courtline.operators import evaluation, features, log, records, standings, timeline
 from courtline.plans import jobs
 from courtline.sources import standings as standings_src
 from tests.helpers import assert_same_rows, duck
@@ -24,6 +24,8 @@ CASES = [
     ("predicted_timeline", timeline.PREDICTED_TIMELINE_SQL),
     ("predicted_timeline_compat", timeline.PREDICTED_TIMELINE_COMPAT_SQL),
     ("timeline_gap", timeline.TIMELINE_GAP_SQL),
+    ("rolling_form", records.ROLLING_FORM_SQL),
+    ("schedule_strength", standings.SCHEDULE_STRENGTH_SQL),
 ]
 
 

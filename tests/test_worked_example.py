@@ -87,3 +87,33 @@ def test_features_reject_interleaved_season_ids(spark, example_dir):
     moved = games.withColumn("game_id", F.when(F.col("game_id") == "007", "000").otherwise(F.col("game_id")))
     with pytest.raises(Exception, match="overlap"):
         features.game_features(moved, st).collect()
+
+
+def test_rolling_form(spark, example_dir):
+    """The form restarts each season and counts only earlier games."""
+    got = {
+        (r["game_id"], r["team"]): (r["form_games"], r["form_wins"], r["form_pct"])
+        for r in jobs.rolling_form(spark, example_dir).collect()
+    }
+    assert got == {
+        ("001", "A"): (0, 0, 0.0), ("001", "B"): (0, 0, 0.0),
+        ("002", "C"): (0, 0, 0.0), ("002", "D"): (0, 0, 0.0),
+        ("003", "B"): (1, 0, 0.0), ("003", "A"): (1, 1, 100.0),
+        ("004", "D"): (1, 1, 100.0), ("004", "C"): (1, 0, 0.0),
+        ("005", "C"): (0, 0, 0.0), ("005", "D"): (0, 0, 0.0),
+        ("006", "A"): (0, 0, 0.0), ("006", "B"): (0, 0, 0.0),
+        ("007", "A"): (1, 1, 100.0), ("007", "C"): (1, 1, 100.0),
+    }
+
+
+def test_schedule_strength(spark, example_dir):
+    got = {
+        (r["season"], r["team"]): (r["games"], r["opp_win_pct"], r["ranked_games"], r["opp_prior_rank"])
+        for r in jobs.schedule_strength(spark, example_dir).collect()
+    }
+    assert got == {
+        (2017, "A"): (2, 0.0, 2, 2.0), (2017, "B"): (2, 100.0, 2, 1.0),
+        (2017, "C"): (2, 50.0, 2, 4.0), (2017, "D"): (2, 50.0, 2, 3.0),
+        (2018, "A"): (2, 50.0, 2, 3.0), (2018, "B"): (1, 50.0, 1, 1.0),
+        (2018, "C"): (2, 25.0, 2, 2.0), (2018, "D"): (1, 100.0, 1, 2.0),
+    }
