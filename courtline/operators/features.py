@@ -9,9 +9,12 @@ Six integer features per game:
   home rank is better (smaller).
 * ``home_won_last``: today's home team won the pair's latest earlier meeting.
 
-"Previous" and "earlier" follow game-id order. A game's features depend only
-on games with smaller ids, so they can be computed once over all history and
-then split into training and scoring sets without leakage.
+"Previous" and "earlier" follow game-id order, as the original code walked
+the games; ``order="date"`` follows chronology instead: seasons in order and,
+within a season, game day first with game id breaking ties (games without a
+day come first). A game's features depend only on games before it in that
+order, so they can be computed once over all history and then split into
+training and scoring sets without leakage.
 
 The team-state features are window functions over each team's games within
 a season, plus the state carried in from earlier seasons, computed by a
@@ -31,14 +34,28 @@ from courtline.operators.standings import PRIOR_RANKS_CTE, with_prior_ranks
 from courtline.schemas import FEATURE_COLUMNS, GAMES_COLUMNS
 
 
-_SIDE_ORDER = ("game_id", "is_home")  # is_home only breaks the tie of a team on both sides of a game
+# How games are ordered within a season: by game id, or by day and then game id.
+# Under "date" seasons themselves come in season order.
+ORDERS = {"id": ("game_id",), "date": ("game_date", "game_id")}
 
 
-def team_rows(games: DataFrame) -> DataFrame:
+def order_columns(order: str) -> tuple[str, ...]:
+    """The game columns that order games under ``order`` (``"id"`` or ``"date"``)."""
+    if order not in ORDERS:
+        raise ValueError(f"order must be one of {sorted(ORDERS)}, not {order!r}")
+    return ORDERS[order]
+
+
+def _side_order(order: str) -> tuple[str, ...]:
+    # is_home only breaks the tie of a team on both sides of a game
+    return (*order_columns(order), "is_home")
+
+
+def team_rows(games: DataFrame, order: str = "id") -> DataFrame:
     """Long rows with each team's state within its season, before each game."""
     game_cols = list(games.columns)
     tg = team_games(games, carry=game_cols)
-    w = Window.partitionBy("league_id", "team", "season").orderBy(*_SIDE_ORDER)
+    w = Window.partitionBy("league_id", "team", "season").orderBy(*_side_order(order))
     n = F.row_number().over(w)
     last_loss = F.max(F.when(F.col("won") == 0, n)).over(w.rowsBetween(Window.unboundedPreceding, -1))
     return tg.select(
@@ -52,9 +69,9 @@ def team_rows(games: DataFrame) -> DataFrame:
     )
 
 
-def team_blocks(rows: DataFrame) -> DataFrame:
+def team_blocks(rows: DataFrame, order: str = "id") -> DataFrame:
     """Per (league, team, season): games, wins, last result and trailing wins of the season."""
-    last = F.struct(*_SIDE_ORDER)
+    last = F.struct(*_side_order(order))
     trailing = F.when(F.col("won") == 1, F.col("season_streak") + 1).otherwise(F.lit(0))
     return rows.groupBy("league_id", "team", "season").agg(
         F.count(F.lit(1)).alias("games"),
@@ -106,8 +123,13 @@ def season_id_order(games: DataFrame) -> DataFrame:
     return s.select("league_id", "season", in_order.alias("in_order"))
 
 
-def checked_carry(carry: DataFrame, games: DataFrame, value_cols: list[str]) -> DataFrame:
-    """The carried state, failing the job where seasons' game ids interleave."""
+def checked_carry(carry: DataFrame, games: DataFrame, value_cols: list[str], order: str = "id") -> DataFrame:
+    """The carried state, failing the job where seasons interleave in the feature order.
+
+    Under ``order="date"`` seasons are ordered by season, so they cannot interleave.
+    """
+    if order == "date":
+        return carry
     keys = [c for c in carry.columns if c not in value_cols]
     j = carry.join(season_id_order(games), ["league_id", "season"], "left")
     ok = F.coalesce(F.col("in_order"), F.lit(True))
@@ -115,7 +137,7 @@ def checked_carry(carry: DataFrame, games: DataFrame, value_cols: list[str]) ->
     return j.select(*keys, *[F.when(ok, F.col(c)).otherwise(fail).alias(c) for c in value_cols])
 
 
-def with_team_form(games: DataFrame, earlier_blocks: DataFrame | None = None) -> DataFrame:
+def with_team_form(games: DataFrame, earlier_blocks: DataFrame | None = None, order: str = "id") -> DataFrame:
     """Add both sides' previous result and streak going into each game.
 
     Two levels: windows per (league, team, season) give the state within a
@@ -126,11 +148,11 @@ def with_team_form(games: DataFrame, earlier_blocks: DataFrame | None = None) ->
     two sides are then folded back into one row per game.
     """
     game_cols = list(games.columns)
-    rows = team_rows(games)
-    blocks = team_blocks(rows)
+    rows = team_rows(games, order)
+    blocks = team_blocks(rows, order)
     if earlier_blocks is not None:
         blocks = earlier_blocks.select(*blocks.columns).unionByName(blocks)
-    carry = checked_carry(team_carry(blocks), games, ["carry_won", "carry_streak"])
+    carry = checked_carry(team_carry(blocks), games, ["carry_won", "carry_streak"], order)
     j = rows.join(carry, ["league_id", "team", "season"], "left")
     won_previous = F.coalesce(F.col("prev_in_season"), F.col("carry_won"), F.lit(0))
     streak = F.col("season_streak") + F.when(F.col("lost_in_season"), F.lit(0)).otherwise(
@@ -147,7 +169,10 @@ def with_team_form(games: DataFrame, earlier_blocks: DataFrame | None = None) ->
 
 
 def with_last_meeting(
-    games: DataFrame, winner_from_previous: bool = False, earlier_pairs: DataFrame | None = None
+    games: DataFrame,
+    winner_from_previous: bool = False,
+    earlier_pairs: DataFrame | None = None,
+    order: str = "id",
 ) -> DataFrame:
     """Add ``home_won_last`` from the latest earlier meeting of the same pair.
 
@@ -163,14 +188,14 @@ def with_last_meeting(
     """
     cols = list(games.columns)
     keys = ["league_id", "pair_low", "pair_high"]
-    g = pair_rows(games, winner_from_previous)
-    pairs = pair_blocks(g)
+    g = pair_rows(games, winner_from_previous, order)
+    pairs = pair_blocks(g, order)
     if earlier_pairs is not None:
         pairs = earlier_pairs.select(*pairs.columns).unionByName(pairs)
     carry = pairs.select(
         *keys, "season", F.lag("last_winner").over(Window.partitionBy(*keys).orderBy("season")).alias("carry")
     )
-    carry = checked_carry(carry, games, ["carry"])
+    carry = checked_carry(carry, games, ["carry"], order)
     prev = F.coalesce(F.col("prev_in_season"), F.col("carry"))
     return (
         g.join(carry, [*keys, "season"], "left")
@@ -179,7 +204,7 @@ def with_last_meeting(
     )
 
 
-def pair_rows(games: DataFrame, winner_from_previous: bool = False) -> DataFrame:
+def pair_rows(games: DataFrame, winner_from_previous: bool = False, order: str = "id") -> DataFrame:
     """Games with their pair key, winner and the pair's previous winner within the season."""
     if winner_from_previous:
         winner = F.when(F.col("home_won_previous") == 1, F.col("home_team")).otherwise(F.col("away_team"))
@@ -191,14 +216,16 @@ def pair_rows(games: DataFrame, winner_from_previous: bool = False) -> DataFrame
         F.greatest("home_team", "away_team").alias("pair_high"),
         winner.alias("winner"),
     )
-    in_season = Window.partitionBy("league_id", "pair_low", "pair_high", "season").orderBy("game_id")
+    in_season = Window.partitionBy("league_id", "pair_low", "pair_high", "season").orderBy(
+        *order_columns(order)
+    )
     return g.withColumn("prev_in_season", F.lag("winner").over(in_season))
 
 
-def pair_blocks(g: DataFrame) -> DataFrame:
+def pair_blocks(g: DataFrame, order: str = "id") -> DataFrame:
     """Per (league, pair, season): the winner of the pair's last meeting that season."""
     return g.groupBy("league_id", "pair_low", "pair_high", "season").agg(
-        F.max_by("winner", "game_id").alias("last_winner")
+        F.max_by("winner", F.struct(*order_columns(order))).alias("last_winner")
     )
 
 
@@ -208,9 +235,9 @@ def finish_features(with_form_and_meetings: DataFrame, standings: DataFrame) ->
     return out.select(*GAMES_COLUMNS, *[F.col(c).cast("int").alias(c) for c in FEATURE_COLUMNS])
 
 
-def features_with_ranks(games: DataFrame, standings: DataFrame) -> DataFrame:
+def features_with_ranks(games: DataFrame, standings: DataFrame, order: str = "id") -> DataFrame:
     """All feature columns plus the looked-up ``home_rank`` and ``away_rank``."""
-    out = with_last_meeting(with_team_form(games))
+    out = with_last_meeting(with_team_form(games, order=order), order=order)
     out = with_prior_ranks(out, standings)
     return out.select(
         *GAMES_COLUMNS,
@@ -220,9 +247,12 @@ def features_with_ranks(games: DataFrame, standings: DataFrame) -> DataFrame:
     )
 
 
-def game_features(games: DataFrame, standings: DataFrame) -> DataFrame:
-    """Every game with its six pre-game features, computed once over all history."""
-    return features_with_ranks(games, standings).select(*GAMES_COLUMNS, *FEATURE_COLUMNS)
+def game_features(games: DataFrame, standings: DataFrame, order: str = "id") -> DataFrame:
+    """Every game with its six pre-game features, computed once over all history.
+
+    ``order`` is ``"id"`` (game-id order) or ``"date"`` (season, day, then game id).
+    """
+    return features_with_ranks(games, standings, order).select(*GAMES_COLUMNS, *FEATURE_COLUMNS)
 
 
 MISSING_RANK_MESSAGE = "a game has no prior-season rank for one of its teams"

@@ -207,14 +207,20 @@ def standings_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 
-def features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.game_features(games_frame(spark, data_dir), standings_frame(spark, data_dir))
+def features_frame(spark: SparkSession, data_dir: str, order: str = "id") -> DataFrame:
+    return features.game_features(games_frame(spark, data_dir), standings_frame(spark, data_dir), order)
 
 
-def game_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compute the features once over all history and write them by league and season."""
-    out = out_dir or config.table_dir(spark, "features")
-    _write_partitioned(features_frame(spark, data_dir), out, ["league_id", "season"])
+def game_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, order: str = "id"
+) -> DataFrame:
+    """Compute the features once over all history and write them by league and season.
+
+    ``order="date"`` walks each team's games by season, day and game id
+    instead of by game id alone.
+    """
+    out = out_dir or config.table_dir(spark, "features" if order == "id" else f"features_by_{order}")
+    _write_partitioned(features_frame(spark, data_dir, order), out, ["league_id", "season"])
     return _read_back(spark, out, schemas.FEATURES, schemas.GAMES_COLUMNS + schemas.FEATURE_COLUMNS)
 
 

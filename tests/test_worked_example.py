@@ -117,3 +117,66 @@ def test_schedule_strength(spark, example_dir):
         (2018, "A"): (2, 50.0, 2, 3.0), (2018, "B"): (1, 50.0, 1, 1.0),
         (2018, "C"): (2, 25.0, 2, 2.0), (2018, "D"): (1, 100.0, 1, 2.0),
     }
+
+
+def _brute_features(games, key):
+    """Walk the games one by one in ``key`` order, keeping each team's and pair's history."""
+    out, history, last_winner = {}, {}, {}
+    for g in sorted(games, key=key):
+        league = g["league_id"]
+
+        def before(team):
+            past = history.get((league, team), [])
+            streak = 0
+            for won in reversed(past):
+                if won != 1:
+                    break
+                streak += 1
+            return (past[-1] if past else 0), streak
+
+        hp, hs = before(g["home_team"])
+        ap, as_ = before(g["away_team"])
+        pair = (league, min(g["home_team"], g["away_team"]), max(g["home_team"], g["away_team"]))
+        won_last = 1 if last_winner.get(pair) == g["home_team"] else 0
+        out[g["game_id"]] = (hp, ap, hs, as_, won_last)
+        hw = 1 if g["home_win"] == 1 else 0
+        history.setdefault((league, g["away_team"]), []).append(1 - hw)
+        history.setdefault((league, g["home_team"]), []).append(hw)
+        last_winner[pair] = g["home_team"] if hw else g["away_team"]
+    return out
+
+
+_ORDER_COLS = ["home_won_previous", "away_won_previous", "home_streak", "away_streak", "home_won_last"]
+
+
+def _by_id(g):
+    return g["game_id"]
+
+
+def _by_date(g):
+    return (g["season"] is not None, g["season"] or 0, g["game_date"] is not None, g["game_date"] or "", g["game_id"])
+
+
+@pytest.mark.parametrize("order,key", [("id", _by_id), ("date", _by_date)])
+def test_feature_orders_match_brute_force(spark, example_dir, order, key):
+    """Game 001 renumbered 0035 plays first by date but third by id."""
+    from pyspark.sql import functions as F
+
+    from courtline.operators import features
+    games = jobs.games_frame(spark, example_dir).withColumn(
+        "game_id", F.when(F.col("game_id") == "001", "0035").otherwise(F.col("game_id"))
+    )
+    st = jobs.standings_frame(spark, example_dir)
+    got = {r["game_id"]: tuple(r[c] for c in _ORDER_COLS) for r in features.game_features(games, st, order).collect()}
+    want = _brute_features([r.asDict() for r in games.collect()], key)
+    assert got == want
+    if order == "date":
+        assert got["003"][1] == 1 and got["0035"][0] == 0
+
+
+@pytest.mark.parametrize("order,key", [("id", _by_id), ("date", _by_date)])
+def test_feature_orders_match_brute_force_on_odd_rows(spark, odd_dir, order, key):
+    games = jobs.games_frame(spark, odd_dir)
+    got = {r["game_id"]: tuple(r[c] for c in _ORDER_COLS) for r in jobs.features_frame(spark, odd_dir, order).collect()}
+    want = _brute_features([r.asDict() for r in games.collect()], key)
+    assert got == want
