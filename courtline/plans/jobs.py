@@ -52,7 +52,8 @@ def games_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared games, computed once and checkpointed to the shared folder.
 
     For jobs that read the games several times (a day grid and running
-    totals, two timelines), so the log is scanned and deduplicated once.
+    totals, two timelines, the team and pair windows of the features), so
+    the log is scanned and deduplicated once instead of once per read.
     """
     config.shared_dir(spark)
     return games_frame(spark, data_dir).checkpoint(eager=True)
@@ -208,7 +209,13 @@ def standings_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_frame(spark: SparkSession, data_dir: str, order: str = "id") -> DataFrame:
-    return features.game_features(games_frame(spark, data_dir), standings_frame(spark, data_dir), order)
+    """Every game with its six pre-game features.
+
+    The team windows, the pair windows and the season-order checks each read
+    the games, so the games are checkpointed once rather than prepared again
+    for every read.
+    """
+    return features.game_features(games_once(spark, data_dir), standings_frame(spark, data_dir), order)
 
 
 def game_features(
@@ -226,12 +233,12 @@ def game_features(
 
 def game_features_compat(spark: SparkSession, data_dir: str, first_season: int | None = None) -> DataFrame:
     return features.game_features_compat(
-        games_frame(spark, data_dir), standings_frame(spark, data_dir), first_season=first_season
+        games_once(spark, data_dir), standings_frame(spark, data_dir), first_season=first_season
     )
 
 
 def rank_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = features.features_with_ranks(games_frame(spark, data_dir), standings_frame(spark, data_dir))
+    f = features.features_with_ranks(games_once(spark, data_dir), standings_frame(spark, data_dir))
     return evaluation.rank_rule_accuracy(f)
 
 
@@ -403,9 +410,11 @@ def league_standings(spark: SparkSession, data_dir: str, league_id: str) -> Data
 
 
 def league_features(spark: SparkSession, data_dir: str, league_id: str) -> DataFrame:
-    return features.game_features(
-        league_games(spark, data_dir, league_id), league_standings(spark, data_dir, league_id)
-    )
+    """One league's games with their features; its games are checkpointed once, as in
+    :func:`features_frame`, since the feature windows read them several times."""
+    config.shared_dir(spark)
+    games = league_games(spark, data_dir, league_id).checkpoint(eager=True)
+    return features.game_features(games, league_standings(spark, data_dir, league_id))
 
 
 def _model_sets(spark, data_dir, league_id, season):
