@@ -256,15 +256,16 @@ def actual_timeline(spark: SparkSession, data_dir: str, games: DataFrame | None
 
 
 def actual_timeline_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline_ops.timeline_compat(games_frame(spark, data_dir), tables.read_team_list(spark, data_dir))
+    return timeline_ops.timeline_compat(games_once(spark, data_dir), tables.read_team_list(spark, data_dir))
 
 
 def _rank_rule_games(spark: SparkSession, data_dir: str, games: DataFrame | None = None) -> DataFrame:
     """Games whose ``home_win`` is the stand-in forecast "the higher-ranked team wins".
 
-    Checkpointed, since the timeline reads them twice.
+    Checkpointed, since the timeline reads them twice; the games under the
+    feature windows are the once-prepared games of :func:`games_once`.
     """
-    g = games if games is not None else games_frame(spark, data_dir)
+    g = games if games is not None else games_once(spark, data_dir)
     f = features.game_features(g, standings_frame(spark, data_dir))
     config.shared_dir(spark)
     return f.withColumn("home_win", F.col("home_higher_rank")).checkpoint(eager=True)
