@@ -1,0 +1,158 @@
+"""Tokenization of whole texts through a cache of their words.
+
+Tokenizers of the kinds used here never build a token across the start of a
+word, so a text's tokens are the tokens of its words in a row, and a word needs
+the tokenizer only once. Texts where white space meets white space, or that hold
+a special string, depend on more context; the tokenizer takes those as a whole.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+import numpy as np
+import tiktoken
+
+# Words kept per task, and the longest that is kept: about 60 MB at most.
+CACHED_WORDS = 300_000
+LONGEST_CACHED = 64
+
+
+# How byte-level BPE splits a text before it merges bytes; `regex` syntax.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+
+
+def byte_of_char() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary file stands for.
+
+    Visible Latin-1 characters stand for themselves, the other bytes in order
+    for the characters from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """Byte strings by merge order, or None if the ids of a BPE vocabulary don't follow its merges."""
+    vocab, byte = model["vocab"], byte_of_char()
+    pairs = ("".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"])
+    order = [vocab[p] for p in pairs]
+    if order != list(range(256, 256 + len(order))):
+        return None
+    return {bytes(byte[c] for c in t): i for t, i in vocab.items() if i < 256 + len(order)}
+
+
+class TokenBytes:
+    """Token ids of texts as little-endian 32-bit numbers, by a byte-level BPE of ``tokenizers``.
+
+    A word's key is the word after a space, or after a line feed with the line
+    feed in front.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocab = self.tokenizer.get_vocab()
+        self.starts = np.zeros(max(vocab.values()) + 1, bool)
+        self.starts[[i for token, i in vocab.items() if token[0] in "ĠĊ"]] = True
+        with open(path, encoding="utf-8") as file:
+            ranks = merge_ranks(json.load(file)["model"])
+        # The same merges, but several times as fast on words that no cache can hold.
+        self.merger = ranks and tiktoken.Encoding(
+            "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        self.seed = {"": self._ids([" "])[0], "\n": self._ids(["\n"])[0]}
+        self.cache = dict(self.seed)
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one call for all: each word starts with its space or line feed."""
+        if not words:
+            return []
+        text = "".join(w if w[:1] == "\n" else " " + w for w in words)
+        if self.merger:
+            ids = np.array(self.merger.encode_ordinary(text), "<u4")
+        else:
+            ids = np.frombuffer(self._ids([text])[0], "<u4")
+        at = np.append(np.flatnonzero(self.starts[ids]), len(ids)) * 4
+        data = ids.tobytes()
+        return [data[i:j] for i, j in zip(at[:-1].tolist(), at[1:].tolist())]
+
+    def _words(self, text: str) -> list[str] | None:
+        """The words of a line feed and the text, or None if they depend on each other."""
+        line = "\n" + text
+        if "  " in line or "\n " in line or " \n" in line or "\n\n" in line:
+            return None
+        if any(s in text for s in self.special):
+            return None
+        return line.replace("\n", " \n").split(" ")[1:]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.cache) > CACHED_WORDS:
+            self.cache = dict(self.seed)
+        cache, split = self.cache, [self._words(t) for t in texts]
+        unseen = list({w for words in split if words for w in words if w not in cache})
+        # White space other than the separators at the end of a word meets the next one.
+        tied = {w for w in unseen if (bare := w.removeprefix("\n")) and (bare[0].isspace() or bare[-1].isspace())}
+        fresh = [w for w in unseen if w not in tied]
+        cache.update(zip(fresh, self._ids_of_words(fresh)))
+        out: list[bytes] = []
+        for text, words in zip(texts, split):
+            if words is None or (tied and not tied.isdisjoint(words)):
+                out.append(self._ids([text])[0])
+            else:
+                out.append(b"".join(map(cache.__getitem__, words))[4:])
+        for w in fresh:
+            if len(w) > LONGEST_CACHED:
+                del cache[w]
+        return out
+
+
+class PieceCounts:
+    """Numbers of tokens of texts by a BPE model of ``sentencepiece``.
+
+    ``frequent`` holds known numbers of frequent words and is never dropped.
+    """
+
+    def __init__(self, path: str, frequent: dict[str, int] | None = None):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        self.frequent = frequent or {}
+        self.cache = dict(self.frequent)
+
+    def count_words(self, words: Iterable[str]) -> list[int]:
+        """Tokens of each word after a space, or after its line feed if it begins with one."""
+        words = list(words)
+        found = self.model.encode(words, num_threads=1)
+        # Without a space in front of the line feed, the model's own leading space does not count.
+        return [len(ids) - (w[:1] == "\n") for w, ids in zip(words, found)]
+
+    def _words(self, text: str) -> list[str] | None:
+        if "  " in text or " \n" in text or "▁" in text or text[:1] in (" ", "\n") or text[-1:] == " ":
+            return None
+        return text.replace("\n", " \n").split(" ") if text else []
+
+    def count(self, texts: list[str]) -> list[int]:
+        if len(self.cache) > CACHED_WORDS + len(self.frequent):
+            self.cache = dict(self.frequent)
+        cache, split = self.cache, [self._words(t) for t in texts]
+        unseen = list({w for words in split if words for w in words if w not in cache})
+        cache.update(zip(unseen, self.count_words(unseen)))
+        out = [
+            len(self.model.encode(text, num_threads=1)) if words is None else sum(map(cache.__getitem__, words))
+            for text, words in zip(texts, split)
+        ]
+        for w in unseen:
+            if len(w) > LONGEST_CACHED:
+                del cache[w]
+        return out
