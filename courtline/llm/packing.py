@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.common import ids_and_texts, stored
-from courtline.llm.word_cache import TokenBytes
+from courtline.llm.token_ids import TokenBytes
 
 CAPACITY = 2048
 END_OF_TEXT = 0
@@ -61,7 +61,7 @@ def tokenized_pieces(rows: DataFrame, tokenizer_path: str, capacity: int) -> Dat
             for first in range(0, batch.num_rows, 512):
                 part = batch.slice(first, 512)
                 ids, row = part.column("doc_id").to_pylist(), part.column("row").to_pylist()
-                found = tokens.encode(part.column("text").to_pylist())
+                found = map(tokens.encode, part.column("text").to_pylist())
                 made = [
                     (d, r, *p) for d, r, t in zip(ids, row, found) for p in pieces_of(t + end, capacity)
                 ]
