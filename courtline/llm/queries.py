@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, language_id, minhash, packing, personal_data
-from courtline.llm.common import read_documents, split_number
+from courtline.llm import byte_pairs, exact_dedup, language_id, language_model, minhash, packing, personal_data, quality, token_lengths, toxicity
+from courtline.llm.common import read_documents, read_labels, split_number
 
 BYTE_BPE_JSON = "byte_bpe_50k.json"
+BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,6 +34,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they are more than 4096."""
+    return token_lengths.count_tokens(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components over two-word shingles."""
     return minhash.near_duplicates(read_documents(spark, data_dir), width=2)
@@ -54,3 +61,30 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(docs, model).select(
         "doc_id", (split_number("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score"
     )
+
+
+def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to."""
+    return byte_pairs.round_trips(read_documents(spark, data_dir), tokenizer_file(BYTE_BPE_RANKS))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, distances to the languages' usual text, and verdict for every document."""
+    return quality.judge(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document; a seventh of the documents is held out from training."""
+    docs = read_documents(spark, data_dir)
+    return language_model.score_texts(docs, split_number("doc_id", 7) != 2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out from training."""
+    docs = read_documents(spark, data_dir)
+    labels = read_labels(spark, data_dir).select("doc_id", "toxic")
+    learns = split_number("doc_id", 5) != 0
+    weights = toxicity.fit(docs.where(learns).select("doc_id", "text").join(labels.where(learns), "doc_id"))
+    return toxicity.score_toxicity(docs, weights).select(
+        "doc_id", (split_number("doc_id", 5) == 0).alias("held_out"), "score", "predicted"
+    )
