@@ -11,20 +11,20 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from courtline.llm.common import ids_and_texts
 from courtline.llm.token_ids import SPLIT_PATTERN
 
-# Words whose tokens a task keeps, about 150 MB; tokens decoded at a time.
+# Words whose tokens a task keeps: about 150 MB.
 CACHED_WORDS = 500_000
-TOKENS_AT_ONCE = 500_000
 DOCUMENTS_AT_ONCE = 1024
 
 # Every pair of tokens whose joined bytes are a token, with that token as rank.
@@ -61,7 +61,7 @@ WITH RECURSIVE step(word, pos, token, done) AS (
         WHERE l.code IS NULL OR p.previous IS NULL OR p.previous <> l.at
     )
 )
-SELECT word, list(token ORDER BY pos) AS tokens FROM step WHERE done GROUP BY word ORDER BY word
+SELECT word, token FROM step WHERE done ORDER BY word, pos
 """
 
 DECODE_SQL = """
@@ -94,7 +94,7 @@ class BytePairs:
 
     def _forget(self) -> None:
         self.ids: dict[str, bytes] = {}
-        self.digits: dict[str, str] = {}
+        self.decoded: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         data = [w.encode() for w in words]
@@ -107,25 +107,28 @@ class BytePairs:
             }
         )
         self.db.register("symbols", symbols)
-        tokens = self.db.sql(ENCODE_SQL).to_arrow_table()["tokens"].combine_chunks()
-        ids, ends = tokens.values.to_numpy().tobytes(), tokens.offsets.to_numpy().tolist()
-        digits = tokens.values.cast(pa.string()).to_pylist()
-        for word, i, j in zip(words, ends, ends[1:]):
-            self.ids[word] = ids[4 * i : 4 * j]
-            self.digits[word] = " ".join(digits[i:j])
-
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, str]]:
-        """Token ids of every text, and the same as decimal numbers joined by one space."""
+        found = self.db.sql(ENCODE_SQL).to_arrow_table()
+        flat = found["token"].to_numpy()
+        ends = np.cumsum(np.bincount(found["word"].to_numpy(), minlength=len(words))).tolist()
+        ids, starts = flat.tobytes(), [0, *ends[:-1]]
+        self.ids.update((w, ids[4 * i : 4 * j]) for w, i, j in zip(words, starts, ends))
+        self.decoded.update(zip(words, self.decode([flat[i:j] for i, j in zip(starts, ends)])))
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bytes]]:
+        """Token ids of every text, and the bytes that they decode to.
+
+        Ids are encoded and decoded once for every distinct word.
+        """
         if len(self.ids) > CACHED_WORDS:
             self._forget()
         split = [self.split.findall(t) for t in texts]
-        unseen = list({w for words in split for w in words if w not in self.ids})
+        unseen = list(set().union(*split).difference(self.ids))
         if unseen:
             self._learn(unseen)
         return [
             (
                 np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32),
-                " ".join(map(self.digits.__getitem__, words)),
+                b"".join(map(self.decoded.__getitem__, words)),
             )
             for words in split
         ]
@@ -148,17 +151,11 @@ class BytePairs:
         return [data.get(i, b"") for i in range(len(ids))]
 
 
-def _groups(ids: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """Runs of documents with a bounded number of tokens, or one long document."""
-    group, size = [], 0
-    for i in ids:
-        if group and size + len(i) > TOKENS_AT_ONCE:
-            yield group
-            group, size = [], 0
-        group.append(i)
-        size += len(i)
-    if group:
-        yield group
+def as_decimals(ids: list[np.ndarray]) -> list[str]:
+    """The ids of every text as decimal numbers joined by one space."""
+    ends = np.cumsum([0, *map(len, ids)])
+    numbers = pa.array(np.concatenate(ids)).cast(pa.string())
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), numbers), " ").to_pylist()
 
 
 def round_trips(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,13 +171,12 @@ def round_trips(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_c
         for batch in batches:
             for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 part = batch.slice(start, DOCUMENTS_AT_ONCE)
-                ids, digits = zip(*pairs.encode(part.column("text").to_pylist()))
-                decoded = [data for group in _groups(ids) for data in pairs.decode(group)]
+                ids, decoded = zip(*pairs.encode(part.column("text").to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         pa.array(map(len, ids), pa.int64()),
-                        pa.array(hashlib.sha256(d.encode()).hexdigest() for d in digits),
+                        pa.array(hashlib.sha256(d.encode()).hexdigest() for d in as_decimals(ids)),
                         pa.array(hashlib.sha256(d).hexdigest() for d in decoded),
                     ],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
