@@ -81,13 +81,21 @@ def repeated_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", total).drop("_sorted", "_places")
 
 
+def _occurrences(line: str, word: str) -> Column:
+    """How often a word occurs in a line of words that have spaces of their own."""
+    without = F.replace(F.col(line), F.lit(f" {word} "), F.lit(""))
+    return F.floor((F.length(line) - F.length(without)) / (len(word) + 2)).cast("int")
+
+
 def measures(rows: DataFrame) -> DataFrame:
     """Counts and histograms of every document."""
     text = F.col("text")
     every = sorted({w for words in COMMON_WORDS.values() for w in words})
     rows = repeated_words(rows.withColumn("words", words_of(text)))
     rows = rows.withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-    rows = rows.withColumn("_common", F.filter("words", lambda w: w.isin(every)))
+    # Each common word with a space of its own on either side.
+    common = F.array_join(F.filter("words", lambda w: w.isin(every)), "  ")
+    rows = rows.withColumn("_common", F.concat(F.lit(" "), common, F.lit(" ")))
     return rows.select(
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
@@ -97,7 +105,7 @@ def measures(rows: DataFrame) -> DataFrame:
         "n_repeat_words",
         F.length(text).alias("n_chars"),
         F.array(*[removed(text, c) for c in CHARACTER_CLASSES]).alias("classes"),
-        F.array(*[F.size(F.filter("_common", lambda x: x == F.lit(w))) for w in every]).alias("common"),
+        F.array(*[_occurrences("_common", w) for w in every]).alias("common"),
     )
 
 
