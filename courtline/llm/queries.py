@@ -82,9 +82,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is held out from training."""
     docs = read_documents(spark, data_dir)
-    labels = read_labels(spark, data_dir).select("doc_id", "toxic")
-    learns = split_number("doc_id", 5) != 0
-    weights = toxicity.fit(docs.where(learns).select("doc_id", "text").join(labels.where(learns), "doc_id"))
+    weights = toxicity.fit(docs, read_labels(spark, data_dir).where(split_number("doc_id", 5) != 0))
     return toxicity.score_toxicity(docs, weights).select(
         "doc_id", (split_number("doc_id", 5) == 0).alias("held_out"), "score", "predicted"
     )

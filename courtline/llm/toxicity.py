@@ -269,20 +269,25 @@ class Scorer:
         return out
 
 
-def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, np.ndarray]:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows without text or label are skipped.
-
-    About ``sample_documents`` rows at most are used, up to half of each label,
-    chosen by a hash of the id.
+def fit(
+    docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
+) -> dict[str, np.ndarray]:
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``: 0 or 1).
+
+    About ``sample_documents`` labels at most are used, up to half of each value,
+    chosen by a hash of the id; they are few enough to broadcast. Rows without
+    text or label are skipped.
     """
-    known = labelled.where("toxic IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "toxic")
+    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     share = F.lit(0.0)
     for label, size in sizes.items():
         share = F.when(F.col("toxic") == label, min(1.0, sample_documents / 2 / size)).otherwise(share)
-    sample = known.where(place < share * 1_000_000).orderBy("doc_id").collect()
-    return train([r["text"] for r in sample], [r["toxic"] for r in sample])
+    chosen = F.broadcast(known.where(place < share * 1_000_000))
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    sample = sorted(tuple(r) for r in texts.join(chosen, "doc_id").collect())
+    return train([text for _, text, _ in sample], [toxic for *_, toxic in sample])
 
 
 def score_toxicity(
