@@ -31,10 +31,10 @@ def frequent_words(rows: DataFrame) -> list[str]:
     sketches = words.groupBy((F.col("task") % SKETCH_GROUPS).alias("part")).agg(
         F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch")
     )
-    whole = sketches.agg(F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
+    whole = sketches.groupBy(F.lit("all")).agg(F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
     top = whole.select(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(FREQUENT_WORDS)).alias("top"))
-    found = top.first()["top"] or []
-    return [item["item"] for item in found]
+    found = top.first()
+    return [item["item"] for item in found["top"]] if found else []
 
 
 def count_tokens(
