@@ -20,7 +20,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.shipping import ship_by_value
@@ -106,6 +106,11 @@ def _clean_corr(c, n):
     return F.when((n >= 2) & ~F.isnan(c), c)
 
 
+def _correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation of values that are null together; null if either is constant."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def stat_correlations(eligible: DataFrame, season_ws: DataFrame) -> DataFrame:
     """Pearson correlation of each predictor with total win shares, per league.
 
@@ -117,7 +122,8 @@ def stat_correlations(eligible: DataFrame, season_ws: DataFrame) -> DataFrame:
     long = j.unpivot(["league_id", "win_shares"], PREDICTORS, "stat", "value")
     both = F.col("value").isNotNull() & F.col("win_shares").isNotNull()
     agg = long.groupBy("league_id", "stat").agg(
-        F.count(F.when(both, 1)).alias("n"), F.corr("value", "win_shares").alias("c")
+        F.count(F.when(both, 1)).alias("n"),
+        _correlation(F.when(both, F.col("value")), F.when(both, F.col("win_shares"))).alias("c"),
     )
     return agg.select("league_id", "stat", "n", _clean_corr(F.col("c"), F.col("n")).alias("correlation"))
 
@@ -133,7 +139,7 @@ def collinear_stats(eligible: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     long = eligible.select("league_id", F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     agg = long.groupBy("league_id", "stat_a", "stat_b").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("c")
+        F.count(F.lit(1)).alias("n"), _correlation(F.col("x"), F.col("y")).alias("c")
     )
     corr = _clean_corr(F.col("c"), F.col("n"))
     return agg.select("league_id", "stat_a", "stat_b", "n", corr.alias("correlation")).where(

@@ -314,10 +314,10 @@ def timeline_json(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def pivot_timeline(spark: SparkSession, data_dir: str, league_id: str = "00") -> DataFrame:
-    """The actual timeline of one league in wide form, one column per listed team in list order."""
+def pivot_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actual timeline of every league in wide form, one column per place in its team list."""
     team_list = tables.read_team_list(spark, data_dir)
-    return timeline_ops.pivot_timeline(actual_timeline(spark, data_dir), team_list, league_id)
+    return timeline_ops.pivot_timeline(actual_timeline(spark, data_dir), team_list)
 
 
 # ---------------------------------------------------------------- players
@@ -514,14 +514,26 @@ def predict_season_compat(
     train_f = features.game_features_compat(games, st, first_season=season - model.TRAINING_SEASONS)
     score_f = features.game_features_compat(games, st, first_season=season, last_season=season)
     index = model.team_index(train_f)
-    train = model.model_inputs(model.with_team_index(train_f, index)).checkpoint(eager=True)
+    train = model.model_inputs(model.with_team_index(train_f, index), training=True).checkpoint(eager=True)
     score = model.model_inputs(model.with_team_index(score_f, index)).checkpoint(eager=True)
     out = out_dir or config.table_dir(spark, f"predict_season_compat/{league_id}_{season}")
     return _predict(spark, train, score, out)
 
 
+def _content_key(spark: SparkSession, data_dir: str) -> str:
+    """Changes with any row of the tables that the outcome model learns from."""
+    parts = []
+    for name in ("game_log", "standings_files", "team_aliases"):
+        rows = tables.read_table(spark, data_dir, name)
+        mark = F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000_007))
+        parts.append(tuple(rows.agg(F.count(F.lit(1)), F.sum(mark)).first()))
+    return repr(parts)
+
+
 def _tuned_dir(spark: SparkSession, data_dir: str, league_id: str, season: int) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    """Where the search over exactly these data is kept."""
+    key = os.path.abspath(data_dir) + _content_key(spark, data_dir)
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return config.table_dir(spark, f"tuned_forest/{digest}/{league_id}_{season}")
 
 

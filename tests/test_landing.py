@@ -77,3 +77,11 @@ def test_margin_quantiles_within_tolerance(spark, mid_dir):
 def test_rejected_games_cover_every_reason(spark, odd_dir, name):
     reasons = {r[0] for r in jobs.rejected_games(spark, odd_dir).select("reason").distinct().collect()}
     assert {"single_row", "extra_rows"} <= reasons
+
+
+def test_a_second_call_adds_its_batch_and_keeps_newer_rows(spark, small_dir, scratch_dir):
+    log = tables.read_game_log(spark, small_dir).dropDuplicates(["game_id", "team_id"])
+    split = F.pmod(F.xxhash64("game_id"), F.lit(2))
+    landing.upsert_game_log(spark, [log.where(split == 0)], scratch_dir)
+    both = landing.upsert_game_log(spark, [log.where(split == 1)], scratch_dir)
+    assert both.count() == log.count()

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators import players as P
 from courtline.plans import jobs
@@ -40,3 +41,15 @@ def test_regression_beats_mean_on_held_out_rows(spark, mid_dir, scratch_dir):
         assert r["train_rows"] + r["test_rows"] == r["rows"]
     biggest = max(out, key=lambda r: r["rows"])
     assert biggest["test_r2"] > 0
+
+
+def test_a_constant_stat_has_no_correlation(spark):
+    rows = [("x", i, float(i)) for i in range(5)]
+    eligible = spark.createDataFrame(rows, "league_id string, player_id long, v double").select(
+        "league_id", "player_id", F.lit(2020).alias("season"),
+        *[(F.lit(1.0) if k == 0 else F.col("v") * k).alias(c) for k, c in enumerate(P.PREDICTORS)],
+    )
+    shares = eligible.select("player_id", "league_id", "season", F.col(P.PREDICTORS[1]).alias("win_shares"))
+    got = {r["stat"]: r["correlation"] for r in P.stat_correlations(eligible, shares).collect()}
+    assert got[P.PREDICTORS[0]] is None and abs(got[P.PREDICTORS[1]] - 1) < 1e-9
+    assert P.collinear_stats(eligible).where(F.col("stat_a") == P.PREDICTORS[0]).count() == 0
