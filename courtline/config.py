@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -47,13 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """The stable location of a named output table below the shared folder.
+def table_dir(spark: SparkSession, name: str, *made_from: object) -> str:
+    """The stable location of a named output table below the configured folder.
 
-    Reruns of a job write to the same place, so a rerun after a stop replaces
-    the earlier output instead of adding to it.
+    ``made_from`` names the input folder and the parameters of the job: each
+    combination has its own table, and a rerun replaces that one. Spark gives
+    every session a folder of its own inside the configured one; tables lie
+    beside these, so that later sessions find them.
     """
-    return os.path.join(shared_dir(spark), "courtline", "tables", name)
+    configured = os.path.dirname(shared_dir(spark).rstrip("/"))
+    key = hashlib.sha1(repr(made_from).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(configured, "courtline", "tables", name, key)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -8,7 +8,6 @@ folder (see :func:`courtline.config.table_dir`) and return what they wrote.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +73,7 @@ def prepare_games(
     log = tables.read_game_log(spark, data_dir)
     aliases = tables.read_aliases(spark, data_dir)
     games, rejected_ids = games_ops.prepare_games_with_rejects(log, aliases, first_season, last_season)
-    out = out_dir or config.table_dir(spark, "games")
+    out = out_dir or config.table_dir(spark, "games", data_dir, first_season, last_season)
     games_path = os.path.join(out, "games")
     _write_partitioned(games.select(*schemas.GAMES_COLUMNS), games_path, ["league_id", "season"])
     quarantine = log.join(rejected_ids, "game_id", "left_semi")
@@ -177,7 +176,7 @@ def standings_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_standings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the standings files and write them partitioned by league."""
-    out = out_dir or config.table_dir(spark, "standings")
+    out = out_dir or config.table_dir(spark, "standings", data_dir)
     _write_partitioned(standings_frame(spark, data_dir), out, ["league_id"])
     cols = ["league_id", "region", "season", "rank", "team", "wins", "losses"]
     schema = "region string, season int, rank int, team string, wins int, losses int, league_id string"
@@ -226,15 +225,20 @@ def game_features(
     ``order="date"`` walks each team's games by season, day and game id
     instead of by game id alone.
     """
-    out = out_dir or config.table_dir(spark, "features" if order == "id" else f"features_by_{order}")
+    out = out_dir or config.table_dir(spark, "features", data_dir, order)
     _write_partitioned(features_frame(spark, data_dir, order), out, ["league_id", "season"])
     return _read_back(spark, out, schemas.FEATURES, schemas.GAMES_COLUMNS + schemas.FEATURE_COLUMNS)
 
 
 def game_features_compat(spark: SparkSession, data_dir: str, first_season: int | None = None) -> DataFrame:
+    """Features as the original scripts computed them; a missing prior-season rank fails the call.
+
+    All columns are computed before the call returns, so no rows come back from
+    a failed run, whichever columns are read.
+    """
     return features.game_features_compat(
         games_once(spark, data_dir), standings_frame(spark, data_dir), first_season=first_season
-    )
+    ).checkpoint(eager=True)
 
 
 def rank_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +296,7 @@ def timeline_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the actual timeline as JSON lines, one text file per league and season."""
-    out = out_dir or config.table_dir(spark, "timeline_json")
+    out = out_dir or config.table_dir(spark, "timeline_json", data_dir)
     js = timeline_ops.timeline_json(actual_timeline(spark, data_dir))
     # One text file per league and season: a series is one partition of the
     # repartition, sorted by day within it.
@@ -382,7 +386,7 @@ def win_shares_regression(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Fit and test the per-league linear model of win shares; save its coefficients."""
     data = players.regression_inputs(eligible_players(spark, data_dir), _season_ws(spark, data_dir))
     metrics, coef = players.fit_win_shares_regression(data)
-    out = out_dir or config.table_dir(spark, "win_shares_model")
+    out = out_dir or config.table_dir(spark, "win_shares_model", data_dir)
     named = coef.select(
         "league_id",
         *[F.get(F.col("coefficients"), i).alias(n) for i, n in enumerate(players.COEFFICIENT_NAMES)],
@@ -411,13 +415,17 @@ def league_standings(spark: SparkSession, data_dir: str, league_id: str) -> Data
 
 
 def league_features(spark: SparkSession, data_dir: str, league_id: str) -> DataFrame:
-    """One league's games with their features; its games are checkpointed once, as in
-    :func:`features_frame`, since the feature windows read them several times."""
-    config.shared_dir(spark)
-    games = league_games(spark, data_dir, league_id).checkpoint(eager=True)
+    """One league's games with their features."""
+    games = league_games_once(spark, data_dir, league_id)
     return features.game_features(games, league_standings(spark, data_dir, league_id))
 
 
+def league_games_once(spark: SparkSession, data_dir: str, league_id: str) -> DataFrame:
+    """One league's prepared games, checkpointed for jobs that read them several times."""
+    config.shared_dir(spark)
+    return league_games(spark, data_dir, league_id).checkpoint(eager=True)
+
+
 def _model_sets(spark, data_dir, league_id, season):
     """Training and scoring inputs, checkpointed so that the many passes of a
     forest fit read stored rows instead of recomputing the features."""
@@ -432,14 +440,14 @@ _FEATURE_OUTPUT = schemas.GAMES_COLUMNS + schemas.FEATURE_COLUMNS
 def encode_teams(
     spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
 ) -> DataFrame:
-    train, score = model.split_seasons(league_features(spark, data_dir, league_id), league_id, season)
+    train, score = model.split_seasons(league_games_once(spark, data_dir, league_id), league_id, season)
     return model.encode_teams(train, score)
 
 
 def assign_folds(
     spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
 ) -> DataFrame:
-    train, _ = model.split_seasons(league_features(spark, data_dir, league_id), league_id, season)
+    train, _ = model.split_seasons(league_games_once(spark, data_dir, league_id), league_id, season)
     return model.assign_folds(train).select("game_id", "league_id", "season", "home_win", "fold")
 
 
@@ -453,7 +461,7 @@ def train_forest(
     """Fit the outcome forest on the training seasons, save it and report its fit."""
     train, _ = _model_sets(spark, data_dir, league_id, season)
     fitted = model.fit_forest(train)
-    out = out_dir or config.table_dir(spark, "forest_model")
+    out = out_dir or config.table_dir(spark, "forest_model", data_dir)
     fitted.write().overwrite().save(os.path.join(out, f"{league_id}_{season}"))
     return model.training_summary(fitted, train, league_id, season)
 
@@ -477,16 +485,25 @@ def predict_season(
 ) -> DataFrame:
     """Train on the five earlier seasons, predict season S; write training, actual and predicted tables."""
     train, score = _model_sets(spark, data_dir, league_id, season)
-    out = out_dir or config.table_dir(spark, f"predict_season/{league_id}_{season}")
+    out = out_dir or config.table_dir(spark, "predict_season", data_dir, league_id, season)
     return _predict(spark, train, score, out)
 
 
+def forecast_timeline(
+    spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
+) -> DataFrame:
+    """The daily win percentages of a season if every game ended as the forest predicts."""
+    out = config.table_dir(spark, "forecast_timeline", data_dir, league_id, season)
+    predicted = predict_season(spark, data_dir, league_id, season, out_dir=out)
+    return timeline_ops.timeline(predicted, tables.read_team_list(spark, data_dir))
+
+
 def prediction_accuracy(
     spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
 ) -> DataFrame:
     """Accuracy of the season forecast next to the always-pick-home baseline."""
-    predicted = predict_season(spark, data_dir, league_id, season)
-    out = config.table_dir(spark, f"predict_season/{league_id}_{season}")
+    out = config.table_dir(spark, "prediction_accuracy", data_dir, league_id, season)
+    predicted = predict_season(spark, data_dir, league_id, season, out_dir=out)
     actual = _read_back(spark, os.path.join(out, "actual"), schemas.FEATURES, _FEATURE_OUTPUT)
     scored = predicted.select("game_id", F.col("home_win").alias("prediction")).join(
         actual.select("game_id", "league_id", "season", "home_win"), "game_id"
@@ -516,7 +533,7 @@ def predict_season_compat(
     index = model.team_index(train_f)
     train = model.model_inputs(model.with_team_index(train_f, index), training=True).checkpoint(eager=True)
     score = model.model_inputs(model.with_team_index(score_f, index)).checkpoint(eager=True)
-    out = out_dir or config.table_dir(spark, f"predict_season_compat/{league_id}_{season}")
+    out = out_dir or config.table_dir(spark, "predict_season_compat", data_dir, league_id, season)
     return _predict(spark, train, score, out)
 
 
@@ -532,9 +549,7 @@ def _content_key(spark: SparkSession, data_dir: str) -> str:
 
 def _tuned_dir(spark: SparkSession, data_dir: str, league_id: str, season: int) -> str:
     """Where the search over exactly these data is kept."""
-    key = os.path.abspath(data_dir) + _content_key(spark, data_dir)
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
-    return config.table_dir(spark, f"tuned_forest/{digest}/{league_id}_{season}")
+    return config.table_dir(spark, "tuned_forest", data_dir, _content_key(spark, data_dir), league_id, season)
 
 
 def tune_forest(
@@ -569,7 +584,7 @@ def best_params(
 
 def ingest_game_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the log files into the clean log table, quarantining invalid rows."""
-    out = out_dir or config.table_dir(spark, "game_log")
+    out = out_dir or config.table_dir(spark, "game_log", data_dir)
     return landing.ingest_game_log(
         spark,
         tables.table_path(data_dir, "game_log"),
@@ -579,13 +594,25 @@ def ingest_game_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def upsert_game_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the fetched log into a current-state table of the latest row per game and team."""
-    root = out_dir or config.run_dir(spark, "game_log_store")
+    """Merge the fetched log into a current-state table of the latest row per game and team.
+
+    Every run merges into the same stored table of this data folder.
+    """
+    root = out_dir or config.table_dir(spark, "game_log_store", data_dir)
     return landing.upsert_game_log(spark, [tables.read_game_log(spark, data_dir)], root)
 
 
-def export_games_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the prepared games as CSV, one folder per league and season, and read them back."""
-    out = out_dir or config.table_dir(spark, "games_csv")
-    csv_io.write_games_csv(games_frame(spark, data_dir), out, ["league_id", "season"])
+def export_games_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_season: int | None = None,
+    last_season: int | None = None,
+) -> DataFrame:
+    """Write the prepared games as CSV, one folder per league and season, and read them back.
+
+    A season range exports training and outcome seasons separately.
+    """
+    out = out_dir or config.table_dir(spark, "games_csv", data_dir, first_season, last_season)
+    csv_io.write_games_csv(games_frame(spark, data_dir, first_season, last_season), out, ["league_id", "season"])
     return csv_io.read_games_csv(spark, out, schemas.GAMES, schemas.GAMES_COLUMNS)

@@ -85,3 +85,23 @@ def test_a_second_call_adds_its_batch_and_keeps_newer_rows(spark, small_dir, scr
     landing.upsert_game_log(spark, [log.where(split == 0)], scratch_dir)
     both = landing.upsert_game_log(spark, [log.where(split == 1)], scratch_dir)
     assert both.count() == log.count()
+
+
+def test_merge_reads_touched_partitions_and_keeps_one_staged_batch(spark, small_dir, tmp_path):
+    log_df = tables.read_game_log(spark, small_dir)
+    parts = log_df.randomSplit([1.0, 1.0, 1.0], seed=5)
+    got = landing.upsert_game_log(spark, parts, str(tmp_path))
+    assert rows_of_spark(got) == rows_of_spark(log.latest_rows(log_df).select(*landing.LOG_COLUMNS))
+    assert os.listdir(tmp_path / "staging") == ["batch=2"]
+    store = landing.GameLogStore(spark, str(tmp_path))
+    touched = parts[0].select(*landing.PARTITION_COLUMNS).distinct()
+    plan = store._stored_beside(touched)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
+
+
+def test_rows_without_a_season_stay_when_their_partition_is_merged(spark, small_dir, tmp_path):
+    rows = tables.read_game_log(spark, small_dir).withColumn("season_id", F.lit(None).cast("string"))
+    ids = [r[0] for r in rows.select("game_id").distinct().orderBy("game_id").limit(2).collect()]
+    batches = [rows.where(F.col("game_id") == i) for i in ids]
+    merged = landing.upsert_game_log(spark, batches, str(tmp_path))
+    assert {r[0] for r in merged.select("game_id").collect()} == set(ids)
