@@ -113,3 +113,19 @@ def test_grid_order_and_best_point(spark):
     best = model.best_params(df).collect()[0]
     assert (best["max_features"], best["trees"], best["criterion"], best["min_leaf"]) == points[10]
     assert math.isclose(best["cv_accuracy"], 0.7)
+
+
+def test_forecast_timeline_ends_at_predicted_records(spark, mid_dir):
+    played, won = {}, {}
+    for r in jobs.predict_season(spark, mid_dir).collect():
+        for team, win in ((r["home_team"], r["home_win"]), (r["away_team"], 1 - r["home_win"])):
+            played[team] = played.get(team, 0) + 1
+            won[team] = won.get(team, 0) + win
+    rows = jobs.forecast_timeline(spark, mid_dir).collect()
+    last = max(r["game_date"] for r in rows)
+    final = {r["team"]: r["win_pct"] for r in rows if r["game_date"] == last and r["team"] in played}
+    assert final
+    for team, pct in final.items():
+        assert pct == pytest.approx(won[team] / played[team], abs=0.001) or pct == pytest.approx(
+            100 * won[team] / played[team], abs=0.1
+        )
