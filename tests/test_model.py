@@ -126,6 +126,4 @@ def test_forecast_timeline_ends_at_predicted_records(spark, mid_dir):
     final = {r["team"]: r["win_pct"] for r in rows if r["game_date"] == last and r["team"] in played}
     assert final
     for team, pct in final.items():
-        assert pct == pytest.approx(won[team] / played[team], abs=0.001) or pct == pytest.approx(
-            100 * won[team] / played[team], abs=0.1
-        )
+        assert pct == pytest.approx(100 * won[team] / played[team], abs=0.01)
