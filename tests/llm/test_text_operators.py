@@ -175,6 +175,37 @@ def test_language_model_base_score_and_gain_over_it(docs, rows, nothing):
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_language_model_places_rare_words_by_their_neighbours(spark):
+    # Made-up words with one ending: even ones follow "left", odd ones "right".
+    texts = [f"left {i:04d}xe right {i + 1:04d}xe" for i in range(0, 4000, 2)] * 2
+    texts += ["left 3996xe right 3997xe", "left 3997xe right 3996xe"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = language_model.score_texts(docs, F.col("doc_id") < 4000).where("held_out").orderBy("doc_id").collect()
+    assert scores[0]["score"] > scores[1]["score"] + 1
+
+
+def test_exchange_gains_are_those_of_the_likelihood_and_end_in_an_optimum():
+    rng = np.random.default_rng(2)
+    pairs = rng.poisson(rng.gamma(0.3, 4, (40, 40))).astype(float)
+
+    def likelihood(of):
+        member = np.eye(4)[of]
+        n = member.T @ pairs @ member
+        return sum((x * np.log(np.maximum(x, 1e-12))).sum() * f for x, f in ((n, 1), (n.sum(0), -1), (n.sum(1), -1)))
+
+    of = language_model.exchange_clusters(pairs, 4)
+    for classes in (np.arange(40) % 4, of):
+        member, own = np.eye(4)[classes], np.diag(pairs)
+        itself = own[:, None] * member
+        gains = language_model.exchange_gains(
+            member.T @ pairs @ member, classes, pairs @ member - itself, pairs.T @ member - itself, own
+        )
+        moved = [[likelihood(np.where(np.arange(40) == i, c, classes)) for c in range(4)] for i in range(40)]
+        kept = gains[np.arange(40), classes]
+        assert gains - kept[:, None] == pytest.approx(np.array(moved) - likelihood(classes), abs=1e-6)
+    assert (gains <= kept[:, None] + 1e-6).all()
+
+
 def test_quality_counts_match_plain_python(docs, rows, nothing):
     got = {r["doc_id"]: r for r in quality.judge(docs).collect()}
     for i, text, *_ in rows:
