@@ -1,7 +1,7 @@
 """Language identification by words first, then by shorter and shorter character n-grams.
 
 Training counts words and character n-grams per language with Spark on a
-bounded sample of labelled documents. A known word scores by its log frequency
+sample of labelled documents that is bounded for each language. A known word scores by its log frequency
 in each language. An unseen word scores by the longest of its n-grams that are
 known: all known 4-grams, else 3-grams, and so on.
 """
@@ -23,8 +23,9 @@ from courtline.llm.common import ids_and_texts
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
-# Bounds of the model, which is broadcast: about 10 MB for ten languages.
+# About how many documents of a language are learned from; all, if it has no more.
 SAMPLE_DOCUMENTS = 8_000
+# Bounds of the model, which is broadcast: about 10 MB for ten languages.
 WORDS_PER_LANGUAGE = 10_000
 GRAMS_PER_LANGUAGE = 10_000
 CACHED_WORDS = 400_000
@@ -44,11 +45,14 @@ class LanguageModel:
 def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from ``doc_id``, ``text`` and ``lang``; rows without a language or text are skipped.
 
-    At most about ``sample_documents`` rows are used, chosen by a hash of the id.
+    About ``sample_documents`` rows of each language are used, chosen by a hash of
+    the id, and all rows of a language that has no more than that.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    share = min(1.0, sample_documents / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One row per language, so the sizes can be broadcast.
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) / 1_000_000_000
+    sample = known.join(F.broadcast(sizes), "lang").where(place * F.col("size") < sample_documents)
     words = (
         sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("item"))
         .where("item <> ''")
@@ -84,9 +88,12 @@ def _model(words: list[tuple[str, str, int]], grams: list[tuple[str, str, int]])
     start = 0
     for counts in (words, grams):
         items = {item: start + i for i, item in enumerate(sorted({item for _, item, _ in counts}))}
-        n = np.full((len(items), len(languages)), 0.5, np.float64)
+        n = np.zeros((len(items), len(languages)), np.float64)
         for lang, item, count in counts:
             n[items[item] - start, column[lang]] += count
+        if len(items):
+            # What a language lacks is equally unlikely in all, however little text a language has.
+            n += 0.5 * n.sum(axis=0) / n.sum(axis=0).max()
         tables.append(np.log(n / n.sum(axis=0)) if len(items) else n)
         ids.append(items)
         start += len(items)

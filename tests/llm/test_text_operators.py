@@ -143,6 +143,16 @@ def test_languages_are_told_apart_and_unseen_words_back_off(spark, nothing):
     assert language_id.identify(docs.limit(1), language_id.fit(nothing)).first()["lang_pred"] == "und"
 
 
+def test_a_rare_language_is_learned_beside_a_large_one(spark):
+    # Made-up sentences.
+    texts = [(i, f"the house and the garden {'bcdfghklmn'[i % 10] * 3}", "en") for i in range(5000)]
+    texts.append((5000, "talo ja puutarha", "fi"))
+    model = language_id.fit(spark.createDataFrame(texts, "doc_id long, text string, lang string"), sample_documents=50)
+    assert model.languages == ["en", "fi"]
+    asked = spark.createDataFrame([(1, "puutarha ja talo"), (2, "bbb ccc ddd fff ggg")], "doc_id long, text string")
+    assert {r[0]: r[1] for r in language_id.identify(asked, model).collect()} == {1: "fi", 2: "en"}
+
+
 def test_token_counts_are_those_of_the_library(docs, rows, nothing):
     model = SentencePieceProcessor(model_file=PIECES)
     got = {r[0]: tuple(r[1:]) for r in token_lengths.count_tokens(docs, PIECES, limit=100).collect()}
