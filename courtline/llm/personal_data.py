@@ -4,7 +4,8 @@ Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
 These seeds teach the words that announce an identifier ("mail:", "call"):
 
 * a context is the word in front of an identifier; it is as reliable as the
-  share of its occurrences in the corpus that a reliable identifier follows;
+  share of its occurrences in the corpus that a reliable identifier follows,
+  leaving out those before identifier-like strings that nothing is known of yet;
 * an identifier-like string is as reliable as its most reliable context; seeds
   are fully reliable.
 
@@ -140,11 +141,17 @@ def context_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
     graph = others.groupBy("context", "value").agg(F.count(F.lit(1)).alias("n"))
     # A context matters only if seeds or other identifier-like strings follow it.
     contexts = seeded.select("context").unionByName(graph.select("context")).distinct()
-    uses = stored(used.join(contexts, "context", "left_semi"), "personal-data-contexts")
+    unknown = graph.groupBy("context").agg(F.sum("n").alias("unknown"))
+    uses = stored(
+        used.join(contexts, "context", "left_semi")
+        .join(unknown, "context", "left")
+        .select("context", (F.col("uses") - F.coalesce("unknown", F.lit(0))).alias("uses")),
+        "personal-data-contexts",
+    )
     seeded, graph = stored(seeded, "personal-data-seeds"), stored(graph, "personal-data-graph")
 
     reliable = seeded.join(uses, "context").select(
-        "context", "rank", "seeds", (F.col("hits") / F.col("uses")).alias("reliability")
+        "context", "rank", "seeds", (F.col("hits") / F.greatest("hits", "uses")).alias("reliability")
     )
     for _ in range(ROUNDS):
         strings = (
@@ -156,7 +163,11 @@ def context_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
         learned = (
             graph.join(strings, "value")
             .groupBy("context", "rank")
-            .agg(F.sum(F.col("n") * F.col("score")).alias("gained"), F.count(F.lit(1)).alias("strings"))
+            .agg(
+                F.sum(F.col("n") * F.col("score")).alias("gained"),
+                F.sum("n").alias("known"),
+                F.count(F.lit(1)).alias("strings"),
+            )
         )
         reliable = stored(
             seeded.join(learned, ["context", "rank"], "full")
@@ -165,9 +176,10 @@ def context_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
                 "context",
                 "rank",
                 (F.coalesce("seeds", F.lit(0)) + F.coalesce("strings", F.lit(0))).alias("seeds"),
-                ((F.coalesce("hits", F.lit(0)) + F.coalesce("gained", F.lit(0.0))) / F.col("uses")).alias(
-                    "reliability"
-                ),
+                (
+                    (F.coalesce("hits", F.lit(0)) + F.coalesce("gained", F.lit(0.0)))
+                    / (F.greatest(F.coalesce("hits", F.lit(0)), "uses") + F.coalesce("known", F.lit(0)))
+                ).alias("reliability"),
             ),
             "personal-data-reliability",
         )

@@ -118,6 +118,19 @@ def test_personal_data_by_pattern_context_and_redaction(spark, nothing):
     assert personal_data.personal_data(nothing).count() == 0
 
 
+def redacted(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+
+
+def test_many_unseen_identifiers_do_not_hide_each_other(spark):
+    # Invented numbers; a word that mostly stands before plain words announces none.
+    seen = [f"phone: +49 171 555 {1000 + i} and ask +49 172 555 {1000 + i}" for i in range(12)]
+    unseen = [f"phone: 0171555{2000 + i} today" for i in range(12)]
+    plain = ["ask them"] * 12 + ["ask 7up"]
+    assert redacted(spark, seen + unseen + plain)[12:] == ["phone: [phone] today"] * 12 + plain
+
+
 def test_packing_keeps_every_token_once_and_fills_sequences(docs, rows, nothing):
     tokenizer = Tokenizer.from_file(BYTE_JSON)
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t, *_ in rows}
