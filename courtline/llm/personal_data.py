@@ -35,8 +35,14 @@ PATTERNS = {
 }
 # Texts without this have no match at all.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-# A run of visible characters with a digit or an @: what an unseen identifier may look like.
-IDENTIFIER_LIKE = rf"(?:\G|(?<![^{SPACES}]))[^{SPACES}0-9@]*+[0-9@][^{SPACES}]*+"
+# What an unseen identifier may look like: a run of visible characters with a digit
+# or an @, or groups of digits with single spaces between them.
+DIGITS = r"[0-9][0-9()/-]*+"
+IDENTIFIER_LIKE = (
+    rf"(?:\G|(?<![^{SPACES}]))(?:[+(]*+{DIGITS}"
+    rf"(?:(?<=[0-9)])\x20[(]?{DIGITS}(?=[.,;:!?)]*+(?:[{SPACES}]|$)))*+"
+    rf"|[^{SPACES}0-9@]*+[0-9@])[^{SPACES}]*+"
+)
 
 ROUNDS = 3
 LEAST_RELIABILITY = 0.8
@@ -66,7 +72,7 @@ def located(text: Column, pattern: str) -> Column:
             at.alias("start"),
             (at + F.length(p["value"])).alias("end"),
             p["value"].alias("value"),
-            F.lower(F.element_at(F.split(F.rtrim(F.right(p["gap"], F.lit(64))), f"[{SPACES}]+"), -1)).alias("context"),
+            F.lower(F.element_at(F.split(F.rtrim(F.right(p["gap"], F.lit(64)), F.lit(" \t\n\v\f\r")), f"[{SPACES}]+"), -1)).alias("context"),
         ),
     )
 

@@ -131,6 +131,13 @@ def test_many_unseen_identifiers_do_not_hide_each_other(spark):
     assert redacted(spark, seen + unseen + plain)[12:] == ["phone: [phone] today"] * 12 + plain
 
 
+def test_identifiers_in_groups_and_after_other_white_space_are_whole(spark):
+    # Invented numbers.
+    seen = [f"phone: +49 171 555 {1000 + i}" for i in range(12)]
+    unseen = ["phone: 0171 555 1234 today", "phone:\t0171 555 1235", "phone:\n(0171) 555-1236"]
+    assert redacted(spark, seen + unseen)[12:] == ["phone: [phone] today", "phone:\t[phone]", "phone:\n[phone]"]
+
+
 def test_packing_keeps_every_token_once_and_fills_sequences(docs, rows, nothing):
     tokenizer = Tokenizer.from_file(BYTE_JSON)
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t, *_ in rows}
