@@ -11,12 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import byte_pairs, exact_dedup, language_id, language_model, minhash, packing, personal_data, quality, token_lengths, toxicity
+from courtline.llm import (
+    alignment, byte_pairs, exact_dedup, harmonic, language_id, language_model, minhash, packing, personal_data,
+    quality, token_lengths, toxicity, whitening,
+)
 from courtline.llm.common import read_documents, read_labels, split_number
 
 BYTE_BPE_JSON = "byte_bpe_50k.json"
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_BPE_JSON = "word_bpe_49k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -86,3 +90,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, weights).select(
         "doc_id", (split_number("doc_id", 5) == 0).alias("held_out"), "score", "predicted"
     )
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of the byte-level and the piece tokenizer on every document."""
+    return alignment.align_documents(
+        read_documents(spark, data_dir), tokenizer_file(BYTE_BPE_JSON), tokenizer_file(PIECE_MODEL)
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their four leading principal components, scaled to variance one."""
+    return whitening.whiten(spark.read.parquet(os.path.join(data_dir, "embeddings.parquet")))
+
+
+def pack_by_length_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens by length class."""
+    return harmonic.pack_harmonic(read_documents(spark, data_dir), tokenizer_file(WORD_BPE_JSON))

@@ -45,6 +45,7 @@ class TokenBytes:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.byte = byte_of_char()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         with open(path, encoding="utf-8") as file:
             ranks = merge_ranks(json.load(file)["model"])
@@ -52,6 +53,11 @@ class TokenBytes:
             "merges", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
+    def bytes_of(self, token: int) -> bytes:
+        """The bytes that a token stands for; a special one stands for its name."""
+        entry = self.tokenizer.id_to_token(token)
+        return entry.encode() if entry in self.special else bytes(map(self.byte.__getitem__, entry))
+
     def encode(self, text: str) -> bytes:
         if self.merger and not any(s in text for s in self.special):
             ids = self.merger.encode_ordinary(text)
