@@ -112,7 +112,7 @@ def test_bitmaps_keep_places_and_times(share):
 
 def test_words_give_the_ids_of_whole_texts(texts):
     words, whole = WordIds(WORD_JSON), Tokenizer.from_file(WORD_JSON)
-    assert words.by_word and not WordIds(BYTE_JSON).by_word
+    assert words.merger and not WordIds(BYTE_JSON).merger
     for text in texts:
         want = whole.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(words.encode(text or ""), "<u4").tolist() == want, text
