@@ -12,8 +12,9 @@ Read the other way, the same bitmaps return the pairs' counts to the documents.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,12 +26,12 @@ from sentencepiece import SentencePieceProcessor
 from courtline.llm.common import ids_and_texts, stored
 from courtline.llm.token_ids import TokenBytes
 
-# Documents of a block, at most; a block also ends after so many words.
+# Documents of a block, at most; a block also ends after about so many links.
 BLOCK_DOCS = 8192
-BLOCK_WORDS = 1 << 22
+BLOCK_LINKS = 1 << 22
 BITMAP_BYTES = BLOCK_DOCS // 8
-# Characters of words whose tokens a task remembers from block to block.
-REMEMBERED = 4_000_000
+# Documents that are aligned at once.
+BATCH_DOCS = 128
 
 INDEX_SCHEMA = pa.schema(
     [
@@ -76,118 +77,95 @@ def by_digit(places: np.ndarray, times: np.ndarray) -> list[bytes]:
     return [to_bitmap(places[(times >> d) & 1 == 1]) for d in range(int(times.max()).bit_length())]
 
 
+class Aligned(NamedTuple):
+    """Links of some texts, and what is known of each text by itself."""
+
+    tokens: np.ndarray  # per text: tokens A, tokens B, links
+    digests: list[str]
+    text: np.ndarray  # per link: the text's number, and the pair of linked ids
+    pair: np.ndarray
+
+
 class Aligner:
     """Links between the tokens of a byte-level BPE vocabulary and of a piece model.
 
-    Neither tokenizer builds a token over the end of a word, so words are aligned
-    once and remembered. Texts where other white space meets a space or line feed
-    are aligned as a whole, since the tokens of such a run depend on all of it.
+    The texts of a batch are laid end to end, so that two sorted lists of byte
+    offsets, one per tokenizer, give all links and groups at once.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
         self.tokens = TokenBytes(byte_path)
         self.tokens.tokenizer.encode_special_tokens = True
         self.pieces = SentencePieceProcessor(model_file=piece_path)
-        self.a_bytes: dict[int, bytes] = {}
-        self.b_bytes: dict[int, bytes] = {}
-        self.space = self.pieces.piece_to_id("▁")
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.characters = 0
-        self.groups: list[str | None] = []
-        self.counts: list[tuple[int, int, int]] = []
-        self.pairs: list[np.ndarray] = []
-
-    def _a(self, text: str) -> list[int]:
-        merger = self.tokens.merger
-        ids = merger.encode_ordinary(text) if merger else self.tokens.tokenizer.encode(text, add_special_tokens=False).ids
-        for i in set(ids).difference(self.a_bytes):
-            self.a_bytes[i] = self.tokens.bytes_of(i)
-        return ids
-
-    def _b(self, text: str) -> list[int]:
-        """Pieces of a text that begins with white space; the model puts a space of its own in front."""
-        if text == " ":
-            return [self.space]
-        ids = self.pieces.encode(text[1:]) if text[0] == " " else self.pieces.encode(text)[1:]
-        for i in set(ids).difference(self.b_bytes):
-            piece = self.pieces.id_to_piece(i)
-            self.b_bytes[i] = bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
-        return ids
-
-    def align(self, text: str) -> tuple[str | None, tuple[int, int, int], np.ndarray]:
-        """Groups as text, (tokens A, tokens B, links) and the linked ids, as ``a << 32 | b``.
-
-        The groups are None if the tokens of either side don't spell the text.
-        """
-        a, b, want = self._a(text), self._b(text), text.encode()
-        self.b_bytes.setdefault(self.space, b" ")
-        if b"".join(map(self.a_bytes.get, a)) != want or b"".join(map(self.b_bytes.get, b)) != want:
-            return None, (0, 0, 0), np.empty(0, np.int64)
-        a_ends = np.cumsum([len(self.a_bytes[i]) for i in a])
-        b_ends = np.cumsum([len(self.b_bytes[i]) for i in b])
-        _, i, j = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        groups, a_from, b_from = [], 0, 0
-        for a_to, b_to in zip((i + 1).tolist(), (j + 1).tolist()):
-            groups.append(",".join(map(str, a[a_from:a_to])) + "|" + ",".join(map(str, b[b_from:b_to])))
-            a_from, b_from = a_to, b_to
-        return ";".join(groups), (len(a), len(b), len(groups)), np.array(a, np.int64)[i] << 32 | np.array(b, np.int64)[j]
-
-    def words(self, text: str) -> np.ndarray:
-        """Numbers of the words of a text, which index ``groups``, ``counts`` and ``pairs``."""
-        if not text:
-            return np.empty(0, np.int64)
-        text = " " + text
-        words = [text] if re.search(r"[^\S \n][ \n]", text) else re.findall(r"[ \n]+[^ \n]*", text)
-        for word in set(words).difference(self.known):
-            groups, counts, pairs = self.align(word)
-            self.known[word] = len(self.groups)
-            self.characters += len(word)
-            self.groups.append(groups)
-            self.counts.append(counts)
-            self.pairs.append(pairs)
-        found = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        return np.empty(0, np.int64) if None in map(self.groups.__getitem__, found.tolist()) else found
-
-
-def document_rows(aligner: Aligner, block: int, ids: list[int], texts: list[np.ndarray]) -> pa.RecordBatch:
-    """What is known of every document of a block by itself."""
-    counts = np.array([np.array(aligner.counts)[w].sum(axis=0) if len(w) else (0, 0, 0) for w in texts], np.int64)
-    digests = [
-        hashlib.sha256(";".join(map(aligner.groups.__getitem__, w.tolist())).encode()).hexdigest() if len(w) else ""
-        for w in texts
-    ]
+        self.a_bytes = [self.tokens.bytes_of(i) for i in range(self.tokens.tokenizer.get_vocab_size())]
+        self.b_bytes = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
+        self.a_size, self.b_size = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
+        n_a, n_b = len(self.a_bytes), len(self.b_bytes)
+        # Every id as text, with what follows it inside a group and at the end of its side of the group.
+        self.written = np.array([f"{i}{mark}" for n, marks in ((n_a, ",|"), (n_b, ",;")) for mark in marks for i in range(n)], "S")
+
+    def _piece_bytes(self, i: int) -> bytes:
+        piece = self.pieces.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
+
+    def _encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids by both tokenizers; none where the tokens of either side don't spell a space and the text."""
+        merger, tokenizer = self.tokens.merger, self.tokens.tokenizer
+        first = [
+            merger.encode_ordinary(" " + t) if merger else tokenizer.encode(" " + t, add_special_tokens=False).ids
+            for t in texts
+        ]
+        second = self.pieces.encode(texts, num_threads=1)
+        for k, text in enumerate(texts):
+            want = (" " + text).encode()
+            sides = ((first[k], self.a_bytes), (second[k], self.b_bytes))
+            if not text or any(b"".join(map(spelled.__getitem__, ids)) != want for ids, spelled in sides):
+                first[k] = second[k] = []
+        return first, second
+
+    def align(self, texts: list[str]) -> Aligned:
+        first, second = self._encode(texts)
+        n_a, n_b = np.array([*map(len, first)], np.int64), np.array([*map(len, second)], np.int64)
+        a = np.fromiter(chain.from_iterable(first), np.int64, n_a.sum())
+        b = np.fromiter(chain.from_iterable(second), np.int64, n_b.sum())
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        i = np.flatnonzero(np.isin(a_ends, b_ends, assume_unique=True))
+        j = np.searchsorted(b_ends, a_ends[i])
+        text = np.searchsorted(np.cumsum(n_a), i, side="right")
+
+        # A group's tokens B come after its tokens A and before the next group.
+        a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_last[i] = b_last[j] = 1
+        entries = np.empty(len(a) + len(b), np.int64)
+        b_before = np.append(0, j + 1)[np.cumsum(a_last) - a_last]
+        a_before = (i + 1)[np.cumsum(b_last) - b_last]
+        entries[np.arange(len(a)) + b_before] = a + a_last * len(self.a_bytes)
+        entries[np.arange(len(b)) + a_before] = 2 * len(self.a_bytes) + b + b_last * len(self.b_bytes)
+        ends = np.cumsum(n_a + n_b).tolist()
+        digests = [
+            hashlib.sha256(self.written[entries[s:e]].tobytes().translate(None, b"\0")[:-1]).hexdigest() if s < e else ""
+            for s, e in zip([0, *ends], ends)
+        ]
+        links = np.bincount(text, minlength=len(texts))
+        return Aligned(np.column_stack([n_a, n_b, links]), digests, text, a[i] * len(self.b_bytes) + b[j])
+
+
+def document_rows(block: int, place: int, ids: list[int], found: Aligned) -> pa.RecordBatch:
+    """What is known of every document by itself; the first has the given place in its block."""
     return as_batch(
-        block, len(ids), place=np.arange(len(ids)), doc_id=ids, n_a=counts[:, 0], n_b=counts[:, 1],
-        n_links=counts[:, 2], groups_sha256=digests,
+        block, len(ids), place=np.arange(place, place + len(ids)), doc_id=ids, n_a=found.tokens[:, 0],
+        n_b=found.tokens[:, 1], n_links=found.tokens[:, 2], groups_sha256=found.digests,
     )
 
 
-def posting_rows(aligner: Aligner, block: int, texts: list[np.ndarray]) -> pa.RecordBatch:
-    """The bitmaps of every pair of ids that a block holds."""
-    words = np.concatenate(texts)
-    place = np.repeat(np.arange(len(texts)), [len(w) for w in texts])
-    # Every word of a document once, with the number of times it occurs there.
-    held, times = np.unique(words * len(texts) + place, return_counts=True)
-    word, place = held // len(texts), held % len(texts)
-    sizes = np.array([len(p) for p in aligner.pairs], np.int64)
-    starts = np.cumsum(sizes) - sizes
-    # The same for pairs of ids: a pair can occur in several words.
-    size = sizes[word]
-    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    pair = np.concatenate([*aligner.pairs, np.empty(0, np.int64)])[np.repeat(starts[word], size) + within]
-    place, times = np.repeat(place, size), np.repeat(times, size)
-    order = np.lexsort((place, pair))
-    pair, place, times = pair[order], place[order], times[order]
-    first = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (place[1:] != place[:-1]))[: len(pair)])
-    times = np.add.reduceat(times, first) if len(first) else times
-    pair, place = pair[first], place[first]
-    begins = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[: len(pair)])
+def posting_rows(block: int, keys: np.ndarray, pieces: int) -> pa.RecordBatch:
+    """The bitmaps of every pair of ids in a block, from one key per link: the pair, then the document's place."""
+    keys, times = np.unique(keys, return_counts=True)
+    pair, place = keys // BLOCK_DOCS, keys % BLOCK_DOCS
+    begins = np.flatnonzero(np.diff(pair, prepend=-1))
     digits = [by_digit(place[s:e], times[s:e]) for s, e in zip(begins.tolist(), [*begins[1:].tolist(), len(pair)])]
     return as_batch(
-        block, len(begins), a=pair[begins] >> 32, b=pair[begins] & 0xFFFFFFFF, digits=digits,
+        block, len(begins), a=pair[begins] // pieces, b=pair[begins] % pieces, digits=digits,
         documents=[bits_set(merged(d)) for d in digits],
         links=[sum(bits_set(m) << d for d, m in enumerate(ds)) for ds in digits],
     )
@@ -210,27 +188,21 @@ def link_index(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_path, piece_path)
-        ids, texts, size, block = [], [], 0, None
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            yield document_rows(aligner, block, ids, texts)
-            yield posting_rows(aligner, block, texts)
-            if aligner.characters > REMEMBERED:
-                aligner.forget()
-
+        pieces = len(aligner.b_bytes)
+        keys, place, links, block = [], 0, 0, None
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256).to_pydict()
-                for doc, text in zip(part["doc_id"], part["text"]):
-                    block = part["part"][0] << 32 if block is None else block
-                    ids.append(doc)
-                    texts.append(aligner.words(text))
-                    size += len(texts[-1])
-                    if len(ids) == BLOCK_DOCS or size >= BLOCK_WORDS:
-                        yield from rows()
-                        ids, texts, size, block = [], [], 0, block + 1
-        if ids:
-            yield from rows()
+            for first in range(0, batch.num_rows, BATCH_DOCS):
+                part = batch.slice(first, BATCH_DOCS).to_pydict()
+                block = part["part"][0] << 32 if block is None else block
+                found = aligner.align(part["text"])
+                yield document_rows(block, place, part["doc_id"], found)
+                keys.append(found.pair * BLOCK_DOCS + found.text + place)
+                place, links = place + len(part["text"]), links + len(found.pair)
+                if place > BLOCK_DOCS - BATCH_DOCS or links >= BLOCK_LINKS:
+                    yield posting_rows(block, np.concatenate(keys), pieces)
+                    keys, place, links, block = [], 0, 0, block + 1
+        if keys:
+            yield posting_rows(block, np.concatenate(keys), pieces)
 
     rows = ids_and_texts(docs, id_col, text_col).withColumn("part", F.spark_partition_id().cast("bigint"))
     return stored(rows.mapInArrow(run, INDEX_DDL), "token-links")
