@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.games import PREPARED_GAMES_SQL, team_games
+from courtline.operators.records import FORM_GAMES, rolling_form
 from courtline.operators.standings import PRIOR_RANKS_CTE, with_prior_ranks
 from courtline.schemas import FEATURE_COLUMNS, GAMES_COLUMNS
 
@@ -255,7 +256,12 @@ def game_features(games: DataFrame, standings: DataFrame, order: str = "id") ->
     return features_with_ranks(games, standings, order).select(*GAMES_COLUMNS, *FEATURE_COLUMNS)
 
 
-MISSING_RANK_MESSAGE = "a game has no prior-season rank for one of its teams"
+def rankless_seasons(ranked: DataFrame) -> DataFrame:
+    """Leagues' seasons with a game that lacks a prior-season rank, and how many such games there are."""
+    lacks = F.col("home_rank").isNull() | F.col("away_rank").isNull()
+    return ranked.groupBy("league_id", "season").agg(
+        F.count(F.lit(1)).alias("games"), F.count(F.when(lacks, 1)).alias("games_without_rank")
+    ).where("games_without_rank > 0")
 
 
 def game_features_compat(
@@ -263,26 +269,104 @@ def game_features_compat(
     standings: DataFrame,
     first_season: int | None = None,
     last_season: int | None = None,
-) -> DataFrame:
-    """The features as the original row-by-row script computed them.
-
-    State starts empty at ``first_season`` (earlier games are ignored), the
-    head-to-head winner is taken from the meeting's ``home_won_previous``, and a
-    game without a prior-season rank for either team fails the job.
+) -> tuple[DataFrame, DataFrame]:
+    """The features as the original row-by-row script computed them, and the seasons where it failed.
+
+    A season of a league fails if any of its games lacks a prior-season rank for
+    either team; its games are left out. State starts empty at ``first_season``
+    (earlier games are ignored) and again after every season that fails or is
+    missing. The head-to-head winner is taken from the meeting's
+    ``home_won_previous``.
     """
     g = games
     if first_season is not None:
         g = g.where(F.col("season") >= F.lit(int(first_season)))
     if last_season is not None:
         g = g.where(F.col("season") <= F.lit(int(last_season)))
-    out = with_last_meeting(with_team_form(g), winner_from_previous=True)
-    out = with_prior_ranks(out, standings)
-    checked = F.when(
-        F.col("home_rank").isNull() | F.col("away_rank").isNull(),
-        F.raise_error(F.lit(MISSING_RANK_MESSAGE)).cast("int"),
-    ).otherwise(F.col("home_higher_rank"))
-    out = out.withColumn("home_higher_rank", checked)
-    return out.select(*GAMES_COLUMNS, *[F.col(c).cast("int").alias(c) for c in FEATURE_COLUMNS])
+    ranked = with_prior_ranks(g, standings)
+    failed = rankless_seasons(ranked)
+    kept = ranked.join(failed, ["league_id", "season"], "left_anti")
+    # Consecutive seasons share the difference between the season and its place in the league's list.
+    in_league = Window.partitionBy("league_id").orderBy("season")
+    runs = kept.select("league_id", "season").distinct().withColumn("run", F.col("season") - F.row_number().over(in_league))
+    # Each unbroken row of seasons counts as a league of its own, so no state crosses a gap.
+    own = kept.join(runs, ["league_id", "season"]).select(
+        F.concat_ws("/", "run", "league_id").alias("league_id"),
+        F.col("league_id").alias("league"),
+        *[c for c in GAMES_COLUMNS if c != "league_id"],
+        "home_higher_rank",
+    )
+    out = with_last_meeting(with_team_form(own), winner_from_previous=True).drop("league_id")
+    out = out.withColumnRenamed("league", "league_id")
+    return out.select(*GAMES_COLUMNS, *[F.col(c).cast("int").alias(c) for c in FEATURE_COLUMNS]), failed
+
+
+def fixture_features(games: DataFrame, standings: DataFrame) -> DataFrame:
+    """Next season's fixtures of every league with the features that they have before a game is played.
+
+    The schedule is not known, so every two teams that met in the league's latest
+    season meet once at each side's home. All fixtures see the state after the
+    latest game; none affects another.
+    """
+    latest = games.groupBy("league_id").agg(F.max("season").alias("season"))
+    met = games.join(latest, ["league_id", "season"]).where(F.col("home_team") != F.col("away_team"))
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("home_team"), F.col("away_team")),
+            F.struct(F.col("away_team").alias("home_team"), F.col("home_team").alias("away_team")),
+        )
+    )
+    fixtures = met.select("league_id", (F.col("season") + 1).alias("season"), sides.alias("side")).select(
+        "league_id", "season", "side.home_team", "side.away_team"
+    ).distinct()
+
+    # A season without games yet takes in what the seasons before it leave.
+    blocks = team_blocks(team_rows(games))
+    teams = fixtures.select("league_id", "season", F.col("home_team").alias("team")).distinct()
+    ahead = blocks.unionByName(teams.select("*", F.lit(0).alias("games"), F.lit(0).alias("wins")), allowMissingColumns=True)
+    carry = checked_carry(team_carry(ahead), games, ["carry_won", "carry_streak"])
+    pairs = pair_blocks(pair_rows(games)).groupBy("league_id", "pair_low", "pair_high").agg(
+        F.max_by("last_winner", "season").alias("last_winner")
+    )
+    out = with_prior_ranks(fixtures, standings)
+    for side in ("home", "away"):
+        state = carry.select(
+            "league_id", "season", F.col("team").alias(f"{side}_team"),
+            F.coalesce("carry_won", F.lit(0)).alias(f"{side}_won_previous"),
+            F.coalesce("carry_streak", F.lit(0)).alias(f"{side}_streak"),
+        )
+        out = out.join(state, ["league_id", "season", f"{side}_team"], "left")
+    out = (
+        out.withColumn("pair_low", F.least("home_team", "away_team"))
+        .withColumn("pair_high", F.greatest("home_team", "away_team"))
+        .join(pairs, ["league_id", "pair_low", "pair_high"], "left")
+        .withColumn("home_won_last", F.when(F.col("last_winner") == F.col("home_team"), 1).otherwise(0))
+    )
+    return out.select(
+        "league_id", "season", "home_team", "away_team", *[F.col(c).cast("int").alias(c) for c in FEATURE_COLUMNS]
+    )
+
+
+FORM_COLUMNS = [f"{side}_form_{what}" for side in ("home", "away") for what in ("games", "wins", "pct")]
+
+
+def with_rolling_form(features: DataFrame, games_back: int = FORM_GAMES) -> DataFrame:
+    """Add both sides' record over their last ``games_back`` games of the season (:func:`records.rolling_form`).
+
+    Percentages are not rounded here, as they are inputs of a model.
+    """
+    form = rolling_form(team_games(features), games_back)
+    pct = F.when(F.col("form_games") > 0, 100.0 * F.col("form_wins") / F.col("form_games")).otherwise(0.0)
+    side = F.struct(
+        F.col("form_games").cast("int").alias("games"), F.col("form_wins").cast("int").alias("wins"), pct.alias("pct")
+    )
+    sides = form.groupBy("game_id").agg(
+        F.max(F.when(F.col("is_home"), side)).alias("home_form"), F.max(F.when(~F.col("is_home"), side)).alias("away_form")
+    )
+    return features.join(sides, "game_id").select(
+        *features.columns,
+        *[F.col(f"{s}_form")[w].alias(f"{s}_form_{w}") for s in ("home", "away") for w in ("games", "wins", "pct")],
+    )
 
 
 FEATURES_WITH_RANKS_SQL = f"""

@@ -225,6 +225,32 @@ def team_win_shares_vs_wins(teams: DataFrame, ws: DataFrame, team_games: DataFra
     )
 
 
+def roster_strength(players: DataFrame, teams: DataFrame, ws: DataFrame, team_games: DataFrame) -> DataFrame:
+    """Each team's roster by the win shares that its players earned the season before, next to its wins.
+
+    A player brings along all earlier win shares of the league, for whichever team,
+    and counts in full for every team of the season. ``earlier_win_shares`` is null
+    where none of the players has any.
+    """
+    roster = players.where(F.col("team_id").isNotNull()).select("team_id", "league_id", "season", "player_id").distinct()
+    earlier = ws.groupBy("player_id", "league_id", (F.col("season") + 1).alias("season")).agg(F.sum("ws").alias("earlier"))
+    strength = (
+        roster.join(earlier, ["player_id", "league_id", "season"], "left")
+        .groupBy("team_id", "season")
+        .agg(
+            F.countDistinct("player_id").alias("players"),
+            F.count("earlier").alias("known_players"),
+            F.sum("earlier").alias("earlier_win_shares"),
+        )
+    )
+    none = F.lit(0).cast("long")
+    record = team_win_shares_vs_wins(teams, ws, team_games).drop("players", "win_shares")
+    return record.join(strength, ["team_id", "season"], "left").select(
+        "team_id", "league_id", "season", F.coalesce("players", none).alias("players"),
+        F.coalesce("known_players", none).alias("known_players"), "earlier_win_shares", "games", "wins",
+    )
+
+
 # ------------------------------------------------------------------ regression
 
 _K = len(PREDICTORS) + 1  # predictors plus the intercept

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from courtline.operators import evaluation, features, model, players, records
 from courtline.operators import games as games_ops
 from courtline.operators import log as log_ops
 from courtline.operators import standings as standings_ops
+from courtline.operators import strength
 from courtline.operators import timeline as timeline_ops
 from courtline.sources import csv_io, landing
 from courtline.sources import standings as standings_src
@@ -230,15 +232,29 @@ def game_features(
     return _read_back(spark, out, schemas.FEATURES, schemas.GAMES_COLUMNS + schemas.FEATURE_COLUMNS)
 
 
-def game_features_compat(spark: SparkSession, data_dir: str, first_season: int | None = None) -> DataFrame:
-    """Features as the original scripts computed them; a missing prior-season rank fails the call.
+def rolling_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six features and both sides' form over their last ten games of the season."""
+    config.shared_dir(spark)
+    return features.with_rolling_form(features_frame(spark, data_dir).checkpoint(eager=True))
+
+
+def _report_failed(failed: DataFrame, out_dir: str) -> None:
+    """Keep the seasons that lack a prior-season rank, with their numbers of games, beside the output."""
+    failed.write.mode("overwrite").parquet(os.path.join(out_dir, "failed_seasons"))
+
+
+def game_features_compat(
+    spark: SparkSession, data_dir: str, first_season: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Features as the original scripts computed them, for the seasons where all prior-season ranks are known.
 
-    All columns are computed before the call returns, so no rows come back from
-    a failed run, whichever columns are read.
+    The seasons that are left out are written to ``failed_seasons``.
     """
-    return features.game_features_compat(
+    out, failed = features.game_features_compat(
         games_once(spark, data_dir), standings_frame(spark, data_dir), first_season=first_season
-    ).checkpoint(eager=True)
+    )
+    _report_failed(failed, out_dir or config.table_dir(spark, "features_compat", data_dir, first_season))
+    return out
 
 
 def rank_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +267,17 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_report(f.withColumn("prediction", F.col("home_higher_rank")))
 
 
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's strength per season in points, adjusted for its opponents."""
+    return strength.team_ratings(games_frame(spark, data_dir))
+
+
+def season_odds(spark: SparkSession, data_dir: str, runs: int = strength.RUNS) -> DataFrame:
+    """Each team's expected wins and odds of finishing first, per season."""
+    config.shared_dir(spark)
+    return strength.season_odds(features_frame(spark, data_dir).checkpoint(eager=True), runs)
+
+
 # ---------------------------------------------------------------- timelines
 
 
@@ -382,6 +409,12 @@ def win_shares_vs_team_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.team_win_shares_vs_wins(t, players.win_shares(p, t, lg), _team_games(spark, data_dir))
 
 
+def roster_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's roster by its players' win shares of the season before, next to the team's wins."""
+    p, t, lg = _player_tables(spark, data_dir)
+    return players.roster_strength(p, t, players.win_shares(p, t, lg), _team_games(spark, data_dir))
+
+
 def win_shares_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and test the per-league linear model of win shares; save its coefficients."""
     data = players.regression_inputs(eligible_players(spark, data_dir), _season_ws(spark, data_dir))
@@ -490,12 +523,44 @@ def predict_season(
 
 
 def forecast_timeline(
-    spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
+    spark: SparkSession,
+    data_dir: str,
+    league_id: str = DEFAULT_LEAGUE,
+    season: int = DEFAULT_SEASON,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """The daily win percentages of a season if every game ended as the forest predicts."""
-    out = config.table_dir(spark, "forecast_timeline", data_dir, league_id, season)
+    """The daily win percentages of a season as the forest predicts it, next to the real ones.
+
+    The predicted series is also written as JSON arrays, one per game day, for a chart.
+    """
+    out = out_dir or config.table_dir(spark, "forecast_timeline", data_dir, league_id, season)
     predicted = predict_season(spark, data_dir, league_id, season, out_dir=out)
-    return timeline_ops.timeline(predicted, tables.read_team_list(spark, data_dir))
+    series = timeline_ops.forecast_timeline(predicted, tables.read_team_list(spark, data_dir))
+    timeline_ops.timeline_json(series).select("json").orderBy("json").write.mode("overwrite").text(os.path.join(out, "json"))
+    return series
+
+
+def forecast_fixtures(spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE) -> DataFrame:
+    """Chances of next season's fixtures, from each team's state after its latest game."""
+    games, standings = league_games_once(spark, data_dir, league_id), league_standings(spark, data_dir, league_id)
+    fixtures = features.fixture_features(games, standings)
+    last = games.agg(F.max("season")).first()[0]
+    if last is None:
+        raise ValueError(f"league {league_id} has no games")
+    train, _ = model.prepared_sets(features.game_features(games, standings), league_id, last + 1)
+    train = train.checkpoint(eager=True)
+    known = model.with_team_index(fixtures.withColumn("home_win", F.lit(None).cast("int")), model.team_index(train))
+    scored = model.fit_forest(train).transform(model.model_inputs(known))
+    chance = F.get(vector_to_array("probability"), F.lit(1))
+    return scored.select(
+        *fixtures.columns, chance.alias("home_win_chance"), (chance > 0.5).cast("int").alias("home_win")
+    )
+
+
+def backtest_forecast(spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE) -> DataFrame:
+    """Accuracy of the season forecast on every season with five before it, with and without rolling form."""
+    f = features.with_rolling_form(league_features(spark, data_dir, league_id).checkpoint(eager=True))
+    return model.backtest(spark, f.checkpoint(eager=True), league_id)
 
 
 def prediction_accuracy(
@@ -521,19 +586,22 @@ def predict_season_compat(
     """Season prediction set up as the original script did.
 
     Training takes seasons S-5 onward with no upper bound (so it includes
-    season S), features are computed from empty state separately for the
-    training set and for season S alone, and a missing prior-season rank
-    fails the job.
+    season S), and features are computed from empty state separately for the
+    training set and for season S alone. Seasons with a missing prior-season rank
+    are left out of training and written to ``failed_seasons``; if season S is one
+    of them, the job fails.
     """
-    config.shared_dir(spark)
-    games = league_games(spark, data_dir, league_id)
+    out = out_dir or config.table_dir(spark, "predict_season_compat", data_dir, league_id, season)
+    games = league_games_once(spark, data_dir, league_id)
     st = league_standings(spark, data_dir, league_id)
-    train_f = features.game_features_compat(games, st, first_season=season - model.TRAINING_SEASONS)
-    score_f = features.game_features_compat(games, st, first_season=season, last_season=season)
+    train_f, failed = features.game_features_compat(games, st, first_season=season - model.TRAINING_SEASONS)
+    score_f, _ = features.game_features_compat(games, st, first_season=season, last_season=season)
+    _report_failed(failed, out)
+    if not failed.where(F.col("season") == season).isEmpty():
+        raise ValueError(f"a game of season {season} has no prior-season rank for one of its teams")
     index = model.team_index(train_f)
     train = model.model_inputs(model.with_team_index(train_f, index), training=True).checkpoint(eager=True)
     score = model.model_inputs(model.with_team_index(score_f, index)).checkpoint(eager=True)
-    out = out_dir or config.table_dir(spark, "predict_season_compat", data_dir, league_id, season)
     return _predict(spark, train, score, out)
 
 
@@ -561,9 +629,9 @@ def tune_forest(
 ) -> DataFrame:
     """Cross-validate the full grid and keep the refitted best forest."""
     train, _ = _model_sets(spark, data_dir, league_id, season)
-    table, cv_model = model.tune_forest(spark, train, league_id, season)
+    table, best = model.tune_forest(spark, train, league_id, season)
     out = out_dir or _tuned_dir(spark, data_dir, league_id, season)
-    cv_model.bestModel.write().overwrite().save(os.path.join(out, "best_model"))
+    best.write().overwrite().save(os.path.join(out, "best_model"))
     table.write.mode("overwrite").parquet(os.path.join(out, "grid"))
     return spark.read.parquet(os.path.join(out, "grid")).orderBy("grid_order").drop("grid_order")
 
@@ -616,3 +684,23 @@ def export_games_csv(
     out = out_dir or config.table_dir(spark, "games_csv", data_dir, first_season, last_season)
     csv_io.write_games_csv(games_frame(spark, data_dir, first_season, last_season), out, ["league_id", "season"])
     return csv_io.read_games_csv(spark, out, schemas.GAMES, schemas.GAMES_COLUMNS)
+
+
+def export_training_outcome(
+    spark: SparkSession,
+    data_dir: str,
+    first_season: int = 2008,
+    last_season: int = 2017,
+    outcome_season: int = 2018,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write the games to learn from and the games to predict as two CSV data sets, and read both back."""
+    out = out_dir or config.table_dir(spark, "training_outcome", data_dir)
+    games = games_once(spark, data_dir)
+    ranges = {"training": (first_season, last_season), "outcome": (outcome_season, outcome_season)}
+    read = []
+    for name, (first, last) in ranges.items():
+        path = os.path.join(out, name)
+        csv_io.write_whole_csv(games.where(F.col("season").between(first, last)), path)
+        read.append(csv_io.read_whole_csv(spark, path, games.schema).select(F.lit(name).alias("dataset"), "*"))
+    return read[0].unionByName(read[1])

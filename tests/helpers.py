@@ -8,6 +8,8 @@ import os
 
 import duckdb
 
+from courtline import schemas
+
 TABLES = (
     "game_log",
     "standings_files",
@@ -64,3 +66,13 @@ def assert_same_rows(df, con, sql, columns=None):
     assert len(got) == len(want), (len(got), len(want))
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, diffs[:5]
+
+
+def games_frame(spark, rows):
+    """Games from (league, season, home, away, home points, away points)."""
+    full = [
+        (f"{i:04d}", lg, f"2{s}", s, None, h, a, 1, 2, hp, ap, int((hp or 0) > (ap or 0)))
+        for i, (lg, s, h, a, hp, ap) in enumerate(rows)
+    ]
+    types = "string, string, string, int, date, string, string, bigint, bigint, int, int, int".split(", ")
+    return spark.createDataFrame(full, ", ".join(f"{c} {t}" for c, t in zip(schemas.GAMES_COLUMNS, types)))

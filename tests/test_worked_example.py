@@ -26,16 +26,16 @@ def test_features_compat(spark, example_dir):
         assert tuple(rows[gid][c] for c in COLS) == exp[:6] + (exp[7],), gid
 
 
-def test_features_compat_fails_without_prior_rank(spark, example_dir):
-    """With only the 2017 standings, the 2017 games have no prior-season rank."""
+def test_features_compat_leaves_out_seasons_without_prior_rank(spark, example_dir):
+    """With only the 2017 standings, the 2017 games have no prior-season rank; 2018 starts from empty state."""
     from pyspark.sql import functions as F
 
     from courtline.operators import features
-    assert jobs.game_features_compat(spark, example_dir, first_season=2017).count() == 7
     games = jobs.games_frame(spark, example_dir)
     st = jobs.standings_frame(spark, example_dir).where(F.col("season") == 2017)
-    with pytest.raises(Exception, match="prior-season rank"):
-        features.game_features_compat(games, st).collect()
+    kept, failed = features.game_features_compat(games, st)
+    assert [(r["season"], r["games_without_rank"]) for r in failed.collect()] == [(2017, 4)]
+    assert {r["game_id"]: r["home_streak"] for r in kept.collect()} == {"005": 0, "006": 0, "007": 1}
 
 
 def test_features_do_not_look_ahead(spark, example_dir):
