@@ -32,6 +32,8 @@ MOST_REPEATED_PERCENT = 50
 MOST_CHARACTER_DISTANCE = 0.24
 MOST_WORD_DISTANCE = 0.25
 WORDS_TO_COMPARE = 200
+# Common words that a document must have, of each 100, to count for its language's reference.
+LEAST_COMMON_PERCENT = 5
 
 
 def removed(text: Column, pattern: str) -> Column:
@@ -127,13 +129,16 @@ def histograms(measured: DataFrame) -> DataFrame:
 def references(counted: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Character and word shares of each language, over all documents that pass the simple rules.
 
-    A document counts for the language whose common words it holds most of. Only
-    one row of sums per language comes to the driver.
+    A document counts for the language whose common words it holds most of; one
+    with hardly any counts for none, so junk shapes no reference. Only one row of
+    sums per language comes to the driver.
     """
     hits = F.array(
         *[F.struct((-F.element_at(f"words_{lang}", -1)).alias("n"), F.lit(lang).alias("lang")) for lang in COMMON_WORDS]
     )
-    used = counted.where("NOT base_failed").withColumn("lang", F.array_max(hits)["lang"])
+    best = F.array_max(hits)
+    common = 100 * (F.col("n_words") + best["n"]) >= LEAST_COMMON_PERCENT * F.col("n_words")
+    used = counted.where(~F.col("base_failed") & common).withColumn("lang", best["lang"])
     out = {}
     for lang, words in COMMON_WORDS.items():
         sums = [F.sum(F.get("chars", F.lit(i))) for i in range(len(CHARACTER_CLASSES) + 2)]
