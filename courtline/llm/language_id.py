@@ -8,26 +8,24 @@ known: all known 4-grams, else 3-grams, and so on.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from courtline.llm.common import ids_and_texts
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 LONGEST_GRAM = 4
 # About how many documents of a language are learned from; all, if it has no more.
+# This bounds the model, which comes to the driver and is broadcast.
 SAMPLE_DOCUMENTS = 8_000
-# Bounds of the model, which is broadcast: about 10 MB for ten languages.
-WORDS_PER_LANGUAGE = 10_000
-GRAMS_PER_LANGUAGE = 10_000
+# Unseen words whose scores a task keeps.
 CACHED_WORDS = 400_000
 RESULT_SCHEMA = "doc_id bigint, lang_pred string, score double"
 
@@ -65,7 +63,7 @@ def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Langua
         "lang", "n", F.explode(F.flatten(F.array(*[_grams(padded, size) for size in sizes]))).alias("item")
     )
     grams = grams.groupBy("lang", "item").agg(F.sum("n").alias("n"))
-    return _model(_top(words, WORDS_PER_LANGUAGE), _top(grams, GRAMS_PER_LANGUAGE))
+    return _model(_counts(words), _counts(grams))
 
 
 def _grams(word: Column, size: int) -> Column:
@@ -74,11 +72,10 @@ def _grams(word: Column, size: int) -> Column:
     return F.transform(starts, lambda i: F.substr(word, i, F.lit(size)))
 
 
-def _top(counts: DataFrame, most: int) -> list[tuple[str, str, int]]:
-    """The most frequent items of each language; their number is bounded, so they fit the driver."""
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
-    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    return [(r["lang"], r["item"], r["n"]) for r in ranked.select("lang", "item", "n").collect()]
+def _counts(counts: DataFrame) -> list[tuple[str, str, int]]:
+    """All items of the sampled documents with their language and count."""
+    found = counts.select("lang", "item", "n").toArrow()
+    return list(zip(*[found.column(c).to_pylist() for c in ("lang", "item", "n")]))
 
 
 def _model(words: list[tuple[str, str, int]], grams: list[tuple[str, str, int]]) -> LanguageModel:
@@ -138,7 +135,7 @@ class Scorer:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Language and its probability for every text; without a letter: undetermined, 0."""
-        if len(self.row) > CACHED_WORDS:
+        if len(self.row) > len(self.model.rows) + CACHED_WORDS:
             self._reset()
         words = [LETTERS.findall(t.lower()) for t in texts]
         unseen = {w for of_text in words for w in of_text if w not in self.row}
