@@ -4,9 +4,10 @@ Documents are tokenized where they lie; only piece lengths move. Pieces are
 dealt over islands of bounded size. On every island a population of packings
 evolves: a child takes over whole well-filled sequences of one parent, drops
 the other parent's sequences that hold any of the same pieces, and puts the
-displaced pieces by best fit. Between epochs islands exchange their elite: the
-sequences that are filled to the last token stay behind for good, and the
-pieces of the others move on to be packed in new company.
+displaced pieces by best fit. Between epochs sequences migrate as whole groups:
+those filled to the last token are final, all others move to another island,
+where the packing that they bring along joins the population. An island keeps the
+best packing it has seen, so no epoch ends with more sequences than it began with.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ ISLAND_PIECES = 4096
 POPULATION = 6
 GENERATIONS = 12
 EPOCHS = 2
+# The share of a sequence from which it is handed on whole by crossover.
+WELL_FILLED = 0.98
 
 PIECE_SCHEMA = "doc_id bigint, row bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACED_SCHEMA = PIECE_SCHEMA + ", island int, bin int, offset bigint, full boolean"
@@ -120,7 +123,7 @@ def crossover(
 ) -> list[list[int]]:
     """Inject well-filled bins of ``giver`` into ``taker`` and best-fit what that displaces."""
     fill = np.array([lengths[b].sum() for b in giver])
-    chosen = np.flatnonzero((fill >= 0.98 * capacity) & (rng.random(len(giver)) < 0.5))
+    chosen = np.flatnonzero((fill >= WELL_FILLED * capacity) & (rng.random(len(giver)) < 0.5))
     injected = np.zeros(len(lengths), bool)
     child = OpenBins(capacity)
     for k in chosen.tolist():
@@ -130,23 +133,26 @@ def crossover(
     for b in taker:
         taken = injected[b]
         total = int(lengths[b].sum())
-        if taken.any() or total < 0.98 * capacity:
+        if taken.any() or total < WELL_FILLED * capacity:
             displaced.extend(i for i, t in zip(b, taken) if not t)
         else:
             child.add(list(b), total)
     return best_fit_all(np.array(displaced, np.int64), lengths, child)
 
 
-def evolve(lengths: np.ndarray, capacity: int, seed: int) -> list[list[int]]:
-    """The best packing of one island's pieces: lists of positions in ``lengths``."""
-    bound = -(-int(lengths.sum()) // capacity)
+def evolve(lengths: np.ndarray, capacity: int, seed: int, brought: list[list[int]] | None = None) -> list[list[int]]:
+    """The best packing found for one island's pieces: lists of positions in ``lengths``.
+
+    ``brought`` is the packing that the pieces arrived in, if any. All generations
+    run even when no fewer sequences are possible, as fitness then gathers the
+    room that is left in few sequences, which the next epoch can fill.
+    """
     every = np.arange(len(lengths))
-    best = best_fit_all(every, lengths, OpenBins(capacity))
-    if len(best) <= max(bound, int((2 * lengths > capacity).sum())):
-        return best
     rng = np.random.default_rng(seed)
-    population = [best]
-    for _ in range(POPULATION - 1):
+    population = [best_fit_all(every, lengths, OpenBins(capacity))]
+    if brought is not None:
+        population.append(brought)
+    while len(population) < POPULATION:
         shuffled = OpenBins(capacity)
         late = rng.random(len(lengths)) < 0.1
         best_fit_all(every[~late], lengths, shuffled)
@@ -161,8 +167,6 @@ def evolve(lengths: np.ndarray, capacity: int, seed: int) -> list[list[int]]:
         child = crossover(ranked[min(a, b)][2], ranked[max(a, b)][2], lengths, capacity, rng)
         ranked.append((rank(child), POPULATION + generation, child))
         ranked = sorted(ranked, key=lambda x: x[:2])[:POPULATION]
-        if ranked[0][0][0] == bound:
-            break
     return ranked[0][2]
 
 
@@ -170,7 +174,9 @@ def _pack_island(capacity: int):
     def run(pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["length", "doc_id", "row", "piece"]).reset_index(drop=True)
         lengths = pieces["length"].to_numpy()
-        bins = evolve(lengths, capacity, seed=len(pieces))
+        came_in = pieces["came_in"]
+        brought = None if came_in.isna().any() else [x.tolist() for x in came_in.groupby(came_in).indices.values()]
+        bins = evolve(lengths, capacity, len(pieces), brought)
         order = np.concatenate([np.array(b, np.int64) for b in bins])
         sizes = np.array([len(b) for b in bins])
         number = np.repeat(np.arange(len(bins)), sizes)
@@ -200,18 +206,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, island_pieces: int = ISLAN
         F.lit(0).cast("bigint").alias("offset"),
     )
     island_bins = 2**31
-    still_open, done = pieces.where(F.col("length") < capacity), []
+    alone = F.xxhash64("doc_id", "row", "piece")
+    still_open = pieces.where(F.col("length") < capacity).withColumn("came_in", F.lit(None).cast("bigint"))
+    done = []
     for epoch in range(EPOCHS):
         islands = max(1, round(still_open.count() / island_pieces))
-        dealt = still_open.withColumn(
-            "island",
-            (F.pmod(F.xxhash64("doc_id", "row", "piece", F.lit(epoch)), F.lit(islands))).cast("int"),
-        )
+        group = F.coalesce(F.xxhash64(F.col("came_in") + epoch) if epoch else F.lit(None), alone)
+        dealt = still_open.withColumn("island", F.pmod(group, F.lit(islands)).cast("int"))
         packed = stored(dealt.groupBy("island").applyInPandas(_pack_island(capacity), PLACED_SCHEMA), "packing")
         number = (F.col("island").cast("bigint") * EPOCHS + epoch) * island_bins + F.col("bin")
         ready = packed if epoch == EPOCHS - 1 else packed.where("full")
         done.append(ready.select(*pieces.columns, number.alias("sequence_id"), "offset"))
-        still_open = packed.where("NOT full").select(*pieces.columns)
+        still_open = packed.where("NOT full").select(*pieces.columns, number.alias("came_in"))
     out = whole
     for part in done:
         out = out.unionByName(part)
