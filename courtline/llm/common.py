@@ -38,6 +38,18 @@ def ids_and_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+def whole_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``text`` as :func:`ids_and_texts` gives them, and the whole ``row``.
+
+    Joins can then add columns of any name without a clash with those of ``docs``.
+    """
+    return docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+        F.col(id_col).alias("doc_id"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+    )
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 

@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.common import ids_and_texts, stored
+from courtline.llm.common import ids_and_texts, stored, whole_rows
 
 SALTS = 16
 
@@ -92,21 +92,18 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     The row with the largest id stays; of rows repeated with that id and text, any one.
     """
+    rows = whole_rows(docs, id_col, text_col)
     groups = stored(
-        text_groups(ids_and_texts(docs, id_col, text_col)).select(
-            F.col("keep_id").alias("_keep_id"), F.col("digest").alias("_digest")
-        ),
-        "exact-dedup",
+        text_groups(rows).select(F.col("keep_id").alias("of_id"), F.col("digest").alias("of_text")), "exact-dedup"
     )
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    kept = docs.join(
+    kept = rows.join(
         groups,
-        F.col(id_col).eqNullSafe(F.col("_keep_id")) & (F.sha2(text, 256) == F.col("_digest")),
+        F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.sha2("text", 256) == F.col("of_text")),
         "left_semi",
     )
-    repeated = docs.groupBy(id_col).count().where("count > 1").select(F.col(id_col).alias("_repeated"))
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again"))
     if repeated.isEmpty():
-        return kept
-    again = F.col(id_col).eqNullSafe(F.col("_repeated"))
+        return kept.select("row.*")
+    again = F.col("doc_id").eqNullSafe(F.col("again"))
     once = kept.join(repeated, again, "left_anti")
-    return once.unionByName(kept.join(repeated, again, "left_semi").dropDuplicates([id_col, text_col]))
+    return once.unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])).select("row.*")

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.common import ids_and_texts, stored
+from courtline.llm.common import ids_and_texts, stored, whole_rows
 from courtline.llm.components import connected_components
 
 BANDS = 56
@@ -293,5 +293,6 @@ def drop_near_duplicates(
     Rows without an id can't be told apart and all stay.
     """
     found = near_duplicates(docs, id_col, text_col, width, percent)
-    dropped = stored(found.where("NOT kept").select(F.col("doc_id").alias("_dropped")), "near-dedup-dropped")
-    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    dropped = stored(found.where("NOT kept").select(F.col("doc_id").alias("dropped")), "near-dedup-dropped")
+    rows = whole_rows(docs, id_col, text_col)
+    return rows.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti").select("row.*")

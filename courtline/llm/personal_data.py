@@ -3,15 +3,16 @@
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
 These seeds teach the words that announce an identifier ("mail:", "call"):
 
-* a context is the word in front of an identifier; it is as reliable as the
-  share of its occurrences in the corpus that a reliable identifier follows,
-  leaving out those before identifier-like strings that nothing is known of yet;
-* an identifier-like string is as reliable as its most reliable context; seeds
-  are fully reliable.
-
-Spark scores this graph of contexts and strings in turns. Strings that the
-fixed patterns miss but a highly reliable context announces are identifiers too.
-Only built-in SQL functions run here.
+* a context is the word in front of an identifier. Its followers speak for it if
+  they are identifiers themselves, and against it if they cannot be: plain words,
+  strings unlike the identifiers that the context is known for, and numbers that
+  fail the check of the kind, such as a card number with a wrong check digit.
+  Strings that may be identifiers but are not known as such count neither way;
+* an unseen string is as reliable as its most reliable context.
+
+Spark scores this graph of contexts and strings in turns: reliable contexts
+announce strings, which in turn speak for further contexts, until no context is
+added. Only built-in SQL functions run here.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.common import SPACES, ids_and_texts, stored, words_of
+from courtline.llm.common import SPACES, ids_and_texts, stored, whole_rows, words_of
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -44,39 +45,113 @@ IDENTIFIER_LIKE = (
     rf"|[^{SPACES}0-9@]*+[0-9@])[^{SPACES}]*+"
 )
 
-ROUNDS = 3
 LEAST_RELIABILITY = 0.8
 LEAST_SEEDS = 5
+# Elements of an array that are worked on together; see running().
+CHUNK = 64
 
 SPAN = "array<struct<start:int,rank:int,end:int,value:string,context:string>>"
 
 
-def located(text: Column, pattern: str) -> Column:
-    """Every match with its place in code points and the word in front of it."""
-    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    starts = F.aggregate(
-        pairs,
-        start,
-        lambda done, p: F.struct(
-            (done["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("at"),
-            F.array_append(done["starts"], done["at"] + F.length(p["gap"])).alias("starts"),
-        ),
-        lambda done: done["starts"],
+def bound(value: Column, made) -> Column:
+    """``made(value)``, with ``value`` computed once however often, or in whatever loop, it is used."""
+    return F.get(F.transform(F.array(value), made), F.lit(0))
+
+
+def chunks(items: Column) -> Column:
+    """An array cut into arrays of ``CHUNK`` elements."""
+    last = F.floor((F.size(items) - 1) / CHUNK).cast("int")
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
+    return F.transform(
+        F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.slice(items, i * CHUNK + 1, F.lit(CHUNK))
     )
-    return F.zip_with(
-        pairs,
-        starts,
-        lambda p, at: F.struct(
-            at.alias("start"),
-            (at + F.length(p["value"])).alias("end"),
-            p["value"].alias("value"),
-            F.lower(F.element_at(F.split(F.rtrim(F.right(p["gap"], F.lit(64)), F.lit(" \t\n\v\f\r")), f"[{SPACES}]+"), -1)).alias("context"),
+
+
+def _running(numbers: Column, combine) -> Column:
+    """The value before each element, starting from 0; copies the result at every step."""
+    begun = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+    return F.aggregate(
+        numbers,
+        begun,
+        lambda done, n: F.struct(
+            combine(done["at"], n).cast("int").alias("at"), F.array_append(done["out"], done["at"]).alias("out")
         ),
+        lambda done: done["out"],
     )
 
 
+def running(numbers: Column, combine, total) -> Column:
+    """What ``combine`` makes of all elements before each one, starting from 0.
+
+    ``total`` does the same for a whole array. Working in chunks, and then on one
+    number per chunk, keeps very long arrays from being copied for every element.
+    """
+
+    def joined(parts: Column) -> Column:
+        before = _running(F.transform(parts, total), combine)
+        inside = F.transform(parts, lambda part: _running(part, combine))
+        return F.flatten(
+            F.zip_with(inside, before, lambda part, first: F.transform(part, lambda n: combine(n, first).cast("int")))
+        )
+
+    return bound(numbers, lambda n: bound(chunks(n), joined))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
+
+
+def located(text: Column, pattern: str) -> Column:
+    """Every match with its place in code points and the word in front of it."""
+    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+
+    def placed(pairs: Column) -> Column:
+        widths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"]))
+        return F.zip_with(
+            pairs,
+            running(widths, lambda a, b: a + b, _sum),
+            lambda p, at: F.struct(
+                (at + F.length(p["gap"])).alias("start"),
+                (at + F.length(p["gap"]) + F.length(p["value"])).alias("end"),
+                p["value"].alias("value"),
+                F.lower(
+                    F.substring_index(F.rtrim(F.translate(p["gap"], "\t\n\v\f\r", "     ")), " ", -1)
+                ).alias("context"),
+            ),
+        )
+
+    # The last gap follows the last match.
+    return bound(F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda p: placed(F.slice(p, 1, F.size(p) - 1)))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """Those of ``others`` that overlap none of ``spans``; both are in order of start."""
+
+    def free(all_spans: Column) -> Column:
+        near = F.transform(
+            chunks(others),
+            lambda part: F.struct(
+                part.alias("part"),
+                F.filter(
+                    all_spans,
+                    lambda b: (b["end"] > F.get(part, F.lit(0))["start"])
+                    & (b["start"] < F.element_at(part, -1)["end"]),
+                ).alias("near"),
+            ),
+        )
+        return F.flatten(
+            F.transform(
+                near,
+                lambda p: F.filter(
+                    p["part"],
+                    lambda s: ~F.exists(p["near"], lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])),
+                ),
+            )
+        )
+
+    return F.when(F.size(spans) == 0, others).otherwise(free(spans))
+
+
 def is_valid(kind: str, value: Column) -> Column:
     """What a match must satisfy beyond its pattern."""
     if kind == "ip":
@@ -113,92 +188,160 @@ def pattern_spans(rows: DataFrame) -> DataFrame:
         needed = text.contains(NEEDED[kind]) if kind == "email" else digit & text.contains(NEEDED[kind])
         kinds.append(_spans(text, PATTERNS[kind], rank, needed, lambda v, kind=kind: is_valid(kind, v)))
     others = _spans(text, IDENTIFIER_LIKE, len(KINDS), digit | text.contains("@"), lambda v: F.lit(True))
-    return rows.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_key"),
-        F.sort_array(F.concat(*kinds)).alias("base"),
-        others.alias("others"),
+    spans = bound(
+        F.struct(F.sort_array(F.concat(*kinds)).alias("base"), others.alias("others")),
+        lambda s: F.struct(s["base"].alias("base"), apart(s["base"], s["others"]).alias("others")),
+    )
+    return rows.select("doc_id", F.xxhash64("text").alias("text_key"), spans.alias("found")).select(
+        "doc_id", "text_key", "found.base", "found.others"
     )
 
 
-def context_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Identifiers that only their context gives away: ``doc_id``, ``text_key``, ``more``."""
-    seeds = found.select(F.explode("base").alias("s")).select("s.context", "s.value", "s.rank")
-    others = (
-        found.select("doc_id", "text_key", "base", F.explode("others").alias("s"))
-        .where(
-            ~F.exists("base", lambda b: (b["start"] < F.col("s.end")) & (b["end"] > F.col("s.start")))
-            & (F.col("s.context") != "")
-        )
-        .select("doc_id", "text_key", "s.*")
-    )
-    seeded = (
-        seeds.where("context <> ''")
-        .groupBy("context", "rank")
-        .agg(F.count(F.lit(1)).alias("hits"), F.approx_count_distinct("value").alias("seeds"))
-    )
-    used = (
-        rows.select(F.explode(words_of(F.col("text"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(F.lower("word").alias("context"))
-        .agg(F.sum("n").alias("uses"))
-    )
-    graph = others.groupBy("context", "value").agg(F.count(F.lit(1)).alias("n"))
-    # A context matters only if seeds or other identifier-like strings follow it.
-    contexts = seeded.select("context").unionByName(graph.select("context")).distinct()
-    unknown = graph.groupBy("context").agg(F.sum("n").alias("unknown"))
-    uses = stored(
-        used.join(contexts, "context", "left_semi")
-        .join(unknown, "context", "left")
-        .select("context", (F.col("uses") - F.coalesce("unknown", F.lit(0))).alias("uses")),
-        "personal-data-contexts",
+def fails(rank: Column, value: Column) -> Column:
+    """Whether a string is a number of the kind's own form that its check refuses."""
+    bare = F.rtrim(value, F.lit(".,;:!?)"))
+    dotted, grouped = bare.rlike(r"^[0-9]+(\.[0-9]+)+$"), bare.rlike(r"^[0-9]([\x20-]?[0-9])*$")
+    return (
+        F.when(rank == KINDS.index("ip"), dotted)
+        .when(rank == KINDS.index("card"), grouped)
+        .when(rank == KINDS.index("phone"), bare.startswith("+"))
+        .otherwise(F.lit(False))
     )
-    seeded, graph = stored(seeded, "personal-data-seeds"), stored(graph, "personal-data-graph")
 
-    reliable = seeded.join(uses, "context").select(
-        "context", "rank", "seeds", (F.col("hits") / F.greatest("hits", "uses")).alias("reliability")
+
+def _form(value: Column) -> list[Column]:
+    """What strings are compared by: visible characters, and whether there are letters and digits."""
+    return [
+        F.length(F.replace(value, F.lit(" "), F.lit(""))).alias("size"),
+        value.rlike(r"\p{L}").cast("int").alias("letters"),
+        value.rlike("[0-9]").cast("int").alias("digits"),
+    ]
+
+
+def _range() -> list[Column]:
+    """The range of forms in a group."""
+    return [f(c).alias(f"{c}_{f.__name__}") for c in ("size", "letters", "digits") for f in (F.min, F.max)]
+
+
+RANGE = ["size_min", "size_max", "letters_min", "letters_max", "digits_min", "digits_max"]
+
+
+def _resembles() -> Column:
+    """At least half and at most twice as long as a known one, with the same kinds of characters."""
+    return (
+        (2 * F.col("size") >= F.col("size_min"))
+        & (F.col("size") <= 2 * F.col("size_max"))
+        & F.col("letters").between(F.col("letters_min"), F.col("letters_max"))
+        & F.col("digits").between(F.col("digits_min"), F.col("digits_max"))
+        & ~fails(F.col("rank"), F.col("value"))
     )
-    for _ in range(ROUNDS):
+
+
+def announcing_contexts(seeds: DataFrame, graph: DataFrame, uses: DataFrame) -> DataFrame:
+    """Contexts that announce identifiers: ``context``, ``rank``, ``reliability`` and the range of forms.
+
+    ``seeds`` has one row per context and kind with ``hits``, the number ``known`` of
+    distinct seeds and their range of forms; ``graph`` counts (``n``) the other strings
+    after each context; ``uses`` counts all words. A context that has been found
+    reliable stays so, hence the turns come to an end.
+    """
+
+    def reliable(candidates: DataFrame) -> DataFrame:
+        # The followers that may be identifiers of this kind, known or not.
+        possible = (
+            graph.join(candidates.select("context", "rank", *RANGE), "context")
+            .where(_resembles())
+            .groupBy("context", "rank")
+            .agg(F.sum("n").alias("possible"))
+        )
+        against = F.greatest(F.lit(0), F.col("uses") - F.col("hits") - F.coalesce("possible", F.lit(0)))
+        return (
+            candidates.where(F.col("known") >= LEAST_SEEDS)
+            .join(uses, "context")
+            .join(possible, ["context", "rank"], "left")
+            .withColumn(
+                "reliability", (F.col("hits") + F.col("gained")) / (F.col("hits") + F.col("learned") + against)
+            )
+            .where(F.col("reliability") >= LEAST_RELIABILITY)
+            .select("context", "rank", "reliability", *RANGE)
+        )
+
+    nothing = [F.lit(0.0).alias("gained"), F.lit(0).cast("bigint").alias("learned")]
+    found = stored(reliable(seeds.select("*", *nothing)), "personal-data-contexts")
+    fresh = found
+    while not fresh.isEmpty():
         strings = (
-            graph.join(reliable.where(F.col("seeds") >= LEAST_SEEDS), "context")
+            graph.join(found, "context")
+            .where(_resembles())
             .groupBy("value", "rank")
-            .agg(F.max("reliability").alias("score"), F.max("seeds").alias("support"))
-            .where(F.col("score") >= LEAST_RELIABILITY)
+            .agg(
+                F.max("reliability").alias("score"),
+                *[F.min(c).alias(c) if c.endswith("min") else F.max(c).alias(c) for c in RANGE],
+            )
         )
+        # A context that has no seeds of its own takes over the forms of those it shares strings with.
         learned = (
-            graph.join(strings, "value")
+            graph.select("context", "value", "n")
+            .join(strings, "value")
+            .join(found.select("context", "rank"), ["context", "rank"], "left_anti")
             .groupBy("context", "rank")
             .agg(
                 F.sum(F.col("n") * F.col("score")).alias("gained"),
-                F.sum("n").alias("known"),
+                F.sum("n").alias("learned"),
                 F.count(F.lit(1)).alias("strings"),
+                *[F.min(c).alias(f"l_{c}") if c.endswith("min") else F.max(c).alias(f"l_{c}") for c in RANGE],
             )
         )
-        reliable = stored(
-            seeded.join(learned, ["context", "rank"], "full")
-            .join(uses, "context")
-            .select(
-                "context",
-                "rank",
-                (F.coalesce("seeds", F.lit(0)) + F.coalesce("strings", F.lit(0))).alias("seeds"),
-                (
-                    (F.coalesce("hits", F.lit(0)) + F.coalesce("gained", F.lit(0.0)))
-                    / (F.greatest(F.coalesce("hits", F.lit(0)), "uses") + F.coalesce("known", F.lit(0)))
-                ).alias("reliability"),
-            ),
-            "personal-data-reliability",
+        candidates = learned.join(seeds, ["context", "rank"], "left").select(
+            "context", "rank", "gained", "learned",
+            F.coalesce("hits", F.lit(0)).alias("hits"),
+            (F.coalesce("known", F.lit(0)) + F.col("strings")).alias("known"),
+            *[F.coalesce(c, f"l_{c}").alias(c) for c in RANGE],
         )
-    announcing = reliable.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("reliability") >= LEAST_RELIABILITY))
-    best = announcing.groupBy("context").agg(F.max_by("rank", F.struct("reliability", -F.col("rank"))).alias("as"))
+        fresh = stored(reliable(candidates), "personal-data-contexts")
+        found = found.unionByName(fresh)
+    return found
+
+
+def context_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Identifiers that only their context gives away: ``doc_id``, ``text_key``, ``more``."""
+    others = (
+        found.select("doc_id", "text_key", F.explode("others").alias("s"))
+        .select("doc_id", "text_key", "s.start", "s.end", "s.value", "s.context")
+        .where("context <> ''")
+    )
+    seeds = stored(
+        found.select(F.explode("base").alias("s"))
+        .where("s.context <> ''")
+        .select("s.context", "s.rank", "s.value", *_form(F.col("s.value")))
+        .groupBy("context", "rank")
+        .agg(F.count(F.lit(1)).alias("hits"), F.approx_count_distinct("value").alias("known"), *_range()),
+        "personal-data-seeds",
+    )
+    graph = stored(
+        others.groupBy("context", "value").agg(F.count(F.lit(1)).alias("n")).select("*", *_form(F.col("value"))),
+        "personal-data-graph",
+    )
+    # A context matters only if seeds or other identifier-like strings follow it.
+    contexts = seeds.select("context").unionByName(graph.select("context")).distinct()
+    uses = stored(
+        rows.select(F.explode(words_of(F.col("text"))).alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.lower("word").alias("context"))
+        .agg(F.sum("n").alias("uses"))
+        .join(contexts, "context", "left_semi"),
+        "personal-data-uses",
+    )
+    announcing = announcing_contexts(seeds, graph, uses)
     return (
-        others.join(best, "context")
+        others.select("*", *_form(F.col("value")))
+        .join(announcing, "context")
+        .where(_resembles())
+        .groupBy("doc_id", "text_key", "start", "end", "value", "context")
+        .agg(F.max_by("rank", F.struct("reliability", -F.col("rank"))).alias("rank"))
         .groupBy("doc_id", "text_key")
-        .agg(
-            F.collect_set(
-                F.struct("start", F.col("as").alias("rank"), "end", "value", "context")
-            ).cast(SPAN).alias("more")
-        )
+        .agg(F.collect_list(F.struct("start", "rank", "end", "value", "context")).cast(SPAN).alias("more"))
     )
 
 
@@ -207,8 +350,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns ``doc_id``, ``text_key``, ``base`` (spans of the fixed patterns) and
     ``spans`` (those and the ones found by context), each in order of start and
-    kind. Null and empty texts have none. Repeated rows each come back. Other
-    columns are ignored; an empty table gives an empty result.
+    kind. Null and empty texts have none; very long ones are read whole, in time
+    that grows with their length. Repeated rows each come back. Other columns are
+    ignored; an empty table gives an empty result.
     """
     rows = ids_and_texts(docs, id_col, text_col)
     found = stored(pattern_spans(rows), "personal-data")
@@ -248,28 +392,23 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     """
     found = personal_data(docs, id_col, text_col).where(F.size("spans") > 0)
     marks = stored(
-        found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-        .dropDuplicates(["_id", "_key"]),
+        found.select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_text"), "spans")
+        .dropDuplicates(["of_id", "of_text"]),
         "personal-data-marks",
     )
-    text = F.col(text_col)
-    begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(
-        "_spans",
-        begun,
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= done["at"],
-                F.concat(
-                    done["out"], F.substr(text, done["at"] + 1, s["start"] - done["at"]),
-                    F.lit("["), kind_name(s["rank"]), F.lit("]"),
-                ),
-            ).otherwise(done["out"]).alias("out"),
-        ),
-        lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1)),
+    rows = whole_rows(docs, id_col, text_col)
+    joined = rows.join(
+        marks, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_text")), "left"
     )
-    joined = docs.join(
-        marks, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_key")), "left"
+    ends = F.transform("spans", lambda s: s["end"])
+    done = running(ends, lambda a, b: F.greatest(a, b), F.array_max)
+    parts = F.zip_with(
+        "spans", done,
+        lambda s, at: F.when(
+            s["start"] >= at,
+            F.concat(F.substr("text", at + 1, s["start"] - at), F.lit("["), kind_name(s["rank"]), F.lit("]")),
+        ).otherwise(""),
     )
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(masked)).select(*docs.columns)
+    masked = F.concat(F.array_join(parts, ""), F.substr("text", F.array_max(ends) + 1))
+    new_text = F.when(F.col("spans").isNull(), F.col("row")[text_col]).otherwise(masked)
+    return joined.select(*[(new_text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

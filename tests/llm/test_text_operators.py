@@ -138,6 +138,72 @@ def test_identifiers_in_groups_and_after_other_white_space_are_whole(spark):
     assert redacted(spark, seen + unseen)[12:] == ["phone: [phone] today", "phone:\t[phone]", "phone:\n[phone]"]
 
 
+def test_ordinary_numbers_are_left_alone(spark):
+    # Invented parcel and version numbers; about one in ten of the long ones passes the card check.
+    rng = random.Random(4)
+    texts = [f"parcel: {rng.randrange(10**15, 10**16)} sent" for _ in range(200)] + ["parcel: 7", "parcel: A4"]
+    texts += [f"version 1.{i}.3.4 is out" for i in range(8)] + ["version 2b", "version 10.4.1", "version 3"]
+    luhn = re.compile(r"\d{16}")
+
+    def passes(number):
+        digits = [int(c) for c in reversed(number)]
+        return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+    want = [luhn.sub(lambda m: "[card]" if passes(m[0]) else m[0], t) for t in texts]
+    want = [re.sub(r"1\.\d\.3\.4", "[ip]", t) for t in want]
+    assert 5 < sum("[card]" in t for t in want) < 50
+    assert redacted(spark, texts) == want
+
+
+def test_contexts_learn_from_strings_that_others_announced(spark):
+    # Invented numbers: "phone:" has seeds, "cell:" only shares unseen numbers with it.
+    texts = [f"phone: +49 171 555 {1000 + i}" for i in range(12)]
+    texts += [f"phone: 0171555{2000 + i} or cell: 0171555{2000 + i}" for i in range(8)] + ["cell: 0171555999", "cell: 5 bars"]
+    assert redacted(spark, texts)[-4:] == ["phone: [phone] or cell: [phone]"] * 2 + ["cell: [phone]", "cell: 5 bars"]
+
+
+def test_texts_full_of_identifiers_are_read_whole(spark):
+    # Invented addresses, more than any chunk holds.
+    text = "é a@b.example 7x " * 20_000
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    for found in personal_data.personal_data(docs).collect():
+        assert [s["start"] for s in found["base"]] == [m.start() for m in re.finditer("a@b.example", text)]
+        assert found["spans"] == found["base"]
+    assert {r["text"] for r in personal_data.redact(docs).collect()} == {text.replace("a@b.example", "[email]")}
+
+
+def test_pipeline_steps_accept_columns_of_any_name_and_null_texts(spark):
+    names = ["_id", "_key", "_spans", "_keep_id", "_digest", "_dropped", "of_id", "of_text", "spans", "row", "again"]
+    rows = [(1, "me@host.example"), (1, None), (1, ""), (2, ""), (None, "x y"), (3, "me@host.example")]
+    schema = "doc_id long, text string, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame([(i, t, *names) for i, t in rows], schema)
+
+    def pairs(df):
+        assert df.columns == docs.columns and all(tuple(r[2:]) == tuple(names) for r in df.collect())
+        return sorted(((r[0], r[1]) for r in df.collect()), key=str)
+
+    assert pairs(personal_data.redact(docs)) == sorted(((i, t and t.replace("me@host.example", "[email]")) for i, t in rows), key=str)
+    assert pairs(exact_dedup.drop_exact_duplicates(docs)) == sorted([(2, ""), (3, "me@host.example"), (None, "x y")], key=str)
+    once = exact_dedup.drop_exact_duplicates(docs.where("doc_id = 1 AND coalesce(text, '') = ''"))
+    assert once.count() == 1
+    assert pairs(minhash.drop_near_duplicates(docs)) == sorted([r for r in rows if r[0] != 3], key=str)
+    model = language_id.fit(docs.select("doc_id", "text", F.lit("xx").alias("lang")))
+    assert pairs(language_id.keep_identified(docs, model)) == sorted([r for r in rows if r[1]], key=str)
+
+
+def test_evolved_packings_hold_every_piece_and_never_need_more_sequences():
+    rng = np.random.default_rng(8)
+    for size in (1, 7, 300):
+        lengths = np.sort(rng.integers(1, 100, size))
+        brought = packing.best_fit_all(rng.permutation(size), lengths, packing.OpenBins(100))
+        bins = packing.evolve(lengths, 100, 1, brought)
+        assert sorted(i for b in bins for i in b) == list(range(size))
+        assert max(lengths[b].sum() for b in bins) <= 100 and len(bins) <= len(brought)
+    # The best packing of these three pairs is one that plain best fit does not find.
+    lengths = np.array([20, 20, 30, 30, 40, 60])
+    assert len(packing.evolve(lengths, 100, 1, [[0, 3, 2], [1, 4], [5]])) <= 3
+
+
 def test_packing_keeps_every_token_once_and_fills_sequences(docs, rows, nothing):
     tokenizer = Tokenizer.from_file(BYTE_JSON)
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t, *_ in rows}
@@ -157,9 +223,9 @@ def test_languages_are_told_apart_and_unseen_words_back_off(spark, nothing):
     known = {"en": "the house and the garden with this thing", "de": "der garten und das haus mit diesem ding"}
     docs = spark.createDataFrame([(i, t, l) for i in range(20) for l, t in known.items()], "doc_id long, text string, lang string")
     model = language_id.fit(docs)
-    asked = [(1, "The thing!"), (2, "gartens dieses"), (3, None), (4, "12 + 3"), (5, "")]
+    asked = [(1, "The thing!"), (2, "gartens dieses"), (3, None), (4, "12 + 3"), (5, ""), (6, "½ ①")]
     got = {r[0]: r[1] for r in language_id.identify(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
-    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
+    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und", 6: "und"}
     assert language_id.identify(docs.limit(1), language_id.fit(nothing)).first()["lang_pred"] == "und"
 
 
@@ -239,15 +305,33 @@ def test_exchange_gains_are_those_of_the_likelihood_and_end_in_an_optimum():
 def test_quality_counts_match_plain_python(docs, rows, nothing):
     got = {r["doc_id"]: r for r in quality.judge(docs).collect()}
     for i, text, *_ in rows:
-        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
         windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
         often = Counter(windows)
         repeated = {k + j for k, w in enumerate(windows) if often[w] > 1 for j in range(3)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (got[i]["n_words"], got[i]["n_repeat_words"]) == (len(words), len(repeated))
+        assert got[i]["word_chars"] == sum(map(len, words))
+        assert got[i]["n_symbols"] == sum(text.count(c) for c in "#*$%&|<>")
+        assert got[i]["n_dup_lines"] == len(lines) - len(set(lines))
         assert got[i]["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+        # Invented words hold no common ones, so there is no reference to fail.
+        assert got[i]["kept"] == (not got[i]["base_failed"])
     assert quality.judge(nothing).count() == 0
 
 
+def test_junk_shapes_no_reference(spark):
+    # Made-up texts: French-like ones, and more symbol junk than that.
+    rng = random.Random(9)
+    common, words = quality.COMMON_WORDS["fr"], ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(300)]
+    french = [" ".join(rng.choice(common) if rng.random() < 0.3 else rng.choice(words) for _ in range(250)) for _ in range(60)]
+    junk = [" ".join(rng.choice(words).upper() + "$%#&" for _ in range(250)) for _ in range(240)]
+    docs = spark.createDataFrame(list(enumerate(french + junk)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in quality.judge(docs).where("kept").collect()}
+    assert kept == set(range(60))
+
+
 def test_toxicity_network_learns_words_it_is_shown():
     # Made-up insults among made-up words.
     rng = random.Random(3)
