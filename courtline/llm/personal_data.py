@@ -47,31 +47,26 @@ IDENTIFIER_LIKE = (
 
 LEAST_RELIABILITY = 0.8
 LEAST_SEEDS = 5
-# Elements of an array that are worked on together; see running().
+# Elements of an array that are worked on together, so that very long ones are not copied for every element.
 CHUNK = 64
 
 SPAN = "array<struct<start:int,rank:int,end:int,value:string,context:string>>"
 
 
-def bound(value: Column, made) -> Column:
-    """``made(value)``, with ``value`` computed once however often, or in whatever loop, it is used."""
-    return F.get(F.transform(F.array(value), made), F.lit(0))
-
-
-def chunks(items: Column) -> Column:
-    """An array cut into arrays of ``CHUNK`` elements."""
-    last = F.floor((F.size(items) - 1) / CHUNK).cast("int")
-    starts = F.when(F.size(items) > 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
-    return F.transform(
-        F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.slice(items, i * CHUNK + 1, F.lit(CHUNK))
+def chunks(items: str) -> Column:
+    """An array column cut into arrays of ``CHUNK`` elements."""
+    size = F.size(items)
+    starts = F.when(size > 0, F.sequence(F.lit(0), F.floor((size - 1) / CHUNK).cast("int")))
+    return F.coalesce(
+        F.transform(starts, lambda i: F.slice(items, i * CHUNK + 1, F.lit(CHUNK))), F.array()
     )
 
 
-def _running(numbers: Column, combine) -> Column:
-    """The value before each element, starting from 0; copies the result at every step."""
+def before(parts: str, of_part, combine) -> Column:
+    """For each chunk what ``combine`` makes of all earlier ones, starting from 0."""
     begun = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
     return F.aggregate(
-        numbers,
+        F.transform(parts, of_part),
         begun,
         lambda done, n: F.struct(
             combine(done["at"], n).cast("int").alias("at"), F.array_append(done["out"], done["at"]).alias("out")
@@ -80,76 +75,84 @@ def _running(numbers: Column, combine) -> Column:
     )
 
 
-def running(numbers: Column, combine, total) -> Column:
-    """What ``combine`` makes of all elements before each one, starting from 0.
-
-    ``total`` does the same for a whole array. Working in chunks, and then on one
-    number per chunk, keeps very long arrays from being copied for every element.
-    """
-
-    def joined(parts: Column) -> Column:
-        before = _running(F.transform(parts, total), combine)
-        inside = F.transform(parts, lambda part: _running(part, combine))
-        return F.flatten(
-            F.zip_with(inside, before, lambda part, first: F.transform(part, lambda n: combine(n, first).cast("int")))
-        )
-
-    return bound(numbers, lambda n: bound(chunks(n), joined))
-
+def _width(pairs: Column) -> Column:
+    return F.aggregate(pairs, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["value"]))
 
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
 
+def _placed(rank: int):
+    """Makes spans of one chunk of matches, the first gap of which starts at ``first``."""
 
-def located(text: Column, pattern: str) -> Column:
-    """Every match with its place in code points and the word in front of it."""
-    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    def span(at: Column, p: Column) -> Column:
+        gap = F.rtrim(F.translate(p["gap"], "\t\n\v\f\r", "     "))
+        start = at + F.length(p["gap"])
+        return F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(p["value"])).alias("end"),
+            p["value"].alias("value"), F.lower(F.substring_index(gap, " ", -1)).alias("context"),
+        )
 
-    def placed(pairs: Column) -> Column:
-        widths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"]))
-        return F.zip_with(
+    def placed(pairs: Column, first: Column) -> Column:
+        return F.aggregate(
             pairs,
-            running(widths, lambda a, b: a + b, _sum),
-            lambda p, at: F.struct(
-                (at + F.length(p["gap"])).alias("start"),
-                (at + F.length(p["gap"]) + F.length(p["value"])).alias("end"),
-                p["value"].alias("value"),
-                F.lower(
-                    F.substring_index(F.rtrim(F.translate(p["gap"], "\t\n\v\f\r", "     ")), " ", -1)
-                ).alias("context"),
+            F.struct(first.alias("at"), F.array().cast(SPAN).alias("out")),
+            lambda done, p: F.struct(
+                (done["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("at"),
+                F.array_append(done["out"], span(done["at"], p)).cast(SPAN).alias("out"),
             ),
+            lambda done: done["out"],
         )
 
-    # The last gap follows the last match.
-    return bound(F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda p: placed(F.slice(p, 1, F.size(p) - 1)))
+    return placed
 
 
-def apart(spans: Column, others: Column) -> Column:
-    """Those of ``others`` that overlap none of ``spans``; both are in order of start."""
+def located(rows: DataFrame, patterns: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Adds, for every name in ``patterns``, all matches of the pattern where the condition holds.
 
-    def free(all_spans: Column) -> Column:
-        near = F.transform(
-            chunks(others),
-            lambda part: F.struct(
-                part.alias("part"),
-                F.filter(
-                    all_spans,
-                    lambda b: (b["end"] > F.get(part, F.lit(0))["start"])
-                    & (b["start"] < F.element_at(part, -1)["end"]),
-                ).alias("near"),
-            ),
-        )
-        return F.flatten(
-            F.transform(
-                near,
-                lambda p: F.filter(
-                    p["part"],
-                    lambda s: ~F.exists(p["near"], lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])),
-                ),
-            )
+    Each match has its place in code points and the word in front of it. Every
+    step is a column of its own, as Spark would compute it again for each element
+    of an array that uses it.
+    """
+    text = F.col("text")
+
+    def pairs(pattern: str, needed: Column) -> Column:
+        values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+        found = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(gaps) - 1).alias("gap"))
+        return F.when(needed, found).otherwise(F.array())
+
+    return (
+        rows.withColumns({f"{n}_pairs": pairs(*p) for n, p in patterns.items()})
+        .withColumns({f"{n}_parts": chunks(f"{n}_pairs") for n in patterns})
+        .withColumns({f"{n}_before": before(f"{n}_parts", _width, lambda a, b: a + b) for n in patterns})
+        .withColumns(
+            {
+                n: F.flatten(F.zip_with(f"{n}_parts", f"{n}_before", _placed(rank)))
+                for rank, n in enumerate(patterns)
+            }
         )
+        .drop(*[f"{n}_{step}" for n in patterns for step in ("pairs", "parts", "before")])
+    )
+
 
-    return F.when(F.size(spans) == 0, others).otherwise(free(spans))
+def apart(found: DataFrame) -> DataFrame:
+    """``found`` without those of ``others`` that overlap a span in ``base``; both are in order of start."""
+    near = F.transform(
+        "parts",
+        lambda part: F.filter(
+            "base",
+            lambda b: (b["end"] > F.get(part, F.lit(0))["start"]) & (b["start"] < F.element_at(part, -1)["end"]),
+        ),
+    )
+    free = F.zip_with(
+        "parts", "near",
+        lambda part, spans: F.filter(
+            part, lambda s: ~F.exists(spans, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+        ),
+    )
+    return (
+        found.withColumn("parts", chunks("others"))
+        .withColumn("near", near)
+        .withColumn("others", F.when(F.size("base") == 0, F.col("others")).otherwise(F.flatten(free)))
+        .drop("parts", "near")
+    )
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -168,32 +171,24 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, pattern: str, rank: int, needed: Column, valid) -> Column:
-    spans = F.transform(
-        F.filter(located(text, pattern), lambda s: valid(s["value"])),
-        lambda s: F.struct(
-            s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"),
-            s["value"].alias("value"), s["context"].alias("context"),
-        ),
-    )
-    return F.when(needed, spans.cast(SPAN)).otherwise(F.array().cast(SPAN))
+def _valid_spans(kind: str) -> Column:
+    return F.filter(kind, lambda s: is_valid(kind, s["value"]))
 
 
 def pattern_spans(rows: DataFrame) -> DataFrame:
     """Spans of the fixed patterns (``base``) and other identifier-like strings (``others``)."""
     text = F.col("text")
     digit = text.rlike("[0-9]")
-    kinds = []
-    for rank, kind in enumerate(KINDS):
-        needed = text.contains(NEEDED[kind]) if kind == "email" else digit & text.contains(NEEDED[kind])
-        kinds.append(_spans(text, PATTERNS[kind], rank, needed, lambda v, kind=kind: is_valid(kind, v)))
-    others = _spans(text, IDENTIFIER_LIKE, len(KINDS), digit | text.contains("@"), lambda v: F.lit(True))
-    spans = bound(
-        F.struct(F.sort_array(F.concat(*kinds)).alias("base"), others.alias("others")),
-        lambda s: F.struct(s["base"].alias("base"), apart(s["base"], s["others"]).alias("others")),
-    )
-    return rows.select("doc_id", F.xxhash64("text").alias("text_key"), spans.alias("found")).select(
-        "doc_id", "text_key", "found.base", "found.others"
+    patterns = {
+        kind: (PATTERNS[kind], text.contains(NEEDED[kind]) & (F.lit(True) if kind == "email" else digit))
+        for kind in KINDS
+    }
+    found = located(rows.select("doc_id", "text"), patterns | {"others": (IDENTIFIER_LIKE, digit | text.contains("@"))})
+    valid = [_valid_spans(kind) for kind in KINDS]
+    return apart(
+        found.select(
+            "doc_id", F.xxhash64("text").alias("text_key"), F.sort_array(F.concat(*valid)).alias("base"), "others"
+        )
     )
 
 
@@ -400,15 +395,38 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     joined = rows.join(
         marks, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_text")), "left"
     )
-    ends = F.transform("spans", lambda s: s["end"])
-    done = running(ends, lambda a, b: F.greatest(a, b), F.array_max)
-    parts = F.zip_with(
-        "spans", done,
-        lambda s, at: F.when(
-            s["start"] >= at,
-            F.concat(F.substr("text", at + 1, s["start"] - at), F.lit("["), kind_name(s["rank"]), F.lit("]")),
-        ).otherwise(""),
+    # Finding a place in a long text takes time, so the part that belongs to a chunk is cut out once.
+    joined = joined.withColumn("parts", chunks("spans")).withColumn(
+        "first", before("parts", lambda part: F.array_max(F.transform(part, lambda s: s["end"])), F.greatest)
+    )
+    cut = F.zip_with(
+        "parts", "first",
+        lambda part, at: F.substr("text", at + 1, F.greatest(F.element_at(part, -1)["start"] - at, F.lit(0))),
+    )
+    masked = F.transform(F.arrays_zip("parts", "first", "cut"), _masked)
+    rest = F.substr("text", F.array_max(F.transform("spans", lambda s: s["end"])) + 1)
+    new_text = F.when(F.col("spans").isNull(), F.col("row")[text_col]).otherwise(F.concat(F.array_join(masked, ""), rest))
+    return joined.withColumn("cut", cut).select(
+        *[(new_text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]
+    )
+
+
+def _masked(chunk: Column) -> Column:
+    """The text of a chunk of spans up to the end of its last one, with each span's kind in its place."""
+    begun = F.struct(chunk["first"].alias("at"), F.lit("").alias("out"))
+    return F.aggregate(
+        chunk["parts"],
+        begun,
+        lambda done, s: F.struct(
+            F.greatest(done["at"], s["end"]).alias("at"),
+            F.when(
+                s["start"] >= done["at"],
+                F.concat(
+                    done["out"],
+                    F.substr(chunk["cut"], done["at"] - chunk["first"] + 1, s["start"] - done["at"]),
+                    F.lit("["), kind_name(s["rank"]), F.lit("]"),
+                ),
+            ).otherwise(done["out"]).alias("out"),
+        ),
+        lambda done: done["out"],
     )
-    masked = F.concat(F.array_join(parts, ""), F.substr("text", F.array_max(ends) + 1))
-    new_text = F.when(F.col("spans").isNull(), F.col("row")[text_col]).otherwise(masked)
-    return joined.select(*[(new_text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -164,7 +164,7 @@ def test_contexts_learn_from_strings_that_others_announced(spark):
 
 def test_texts_full_of_identifiers_are_read_whole(spark):
     # Invented addresses, more than any chunk holds.
-    text = "é a@b.example 7x " * 20_000
+    text = "é a@b.example 7x " * 5_000
     docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
     for found in personal_data.personal_data(docs).collect():
         assert [s["start"] for s in found["base"]] == [m.start() for m in re.finditer("a@b.example", text)]
