@@ -20,6 +20,8 @@ import sys
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -276,14 +278,17 @@ def fit_win_shares_regression(data: DataFrame, min_rows: int = 10, train_share:
 
     ``data`` has ``player_id, league_id, season, win_shares`` and the predictors,
     all not null. Rows are split at random but reproducibly by a hash of the
-    player-season. The normal equations ``X'X b = X'y`` of every league are
+    player-season; a league's lowest hash is always for training and its highest
+    for the test, so that neither part is empty. The normal equations ``X'X b = X'y`` of every league are
     summed in one distributed aggregation (an 10x10 matrix per league, however
     many rows it has); each league's small system is solved in a grouped
     pandas function. Returns ``(metrics, coefficients)``.
     """
     h = F.xxhash64("player_id", "league_id", "season", F.lit(seed))
-    bucket = F.pmod(h, F.lit(1000))
-    d = data.withColumn("is_train", bucket < F.lit(int(train_share * 1000)))
+    hashed = data.withColumn("h", h)
+    ends = hashed.groupBy("league_id").agg(F.min("h").alias("lowest"), F.max("h").alias("highest"))
+    chosen = (F.pmod("h", F.lit(1000)) < F.lit(int(train_share * 1000))) | (F.col("h") == F.col("lowest"))
+    d = hashed.join(ends, "league_id").withColumn("is_train", chosen & (F.col("h") < F.col("highest")))
     x = _design()
     xtx = F.array(*[F.sum(a * b) for a in x for b in x])
     xty = F.array(*[F.sum(a * F.col("win_shares")) for a in x])
@@ -341,6 +346,38 @@ def regression_inputs(eligible: DataFrame, season_ws: DataFrame) -> DataFrame:
 COEFFICIENT_NAMES = ["intercept"] + PREDICTORS
 
 
+def forecast_win_shares(
+    candidates: DataFrame, season_ws: DataFrame, season: int
+) -> tuple[DataFrame, LinearRegressionModel | None]:
+    """Forecast each player's win shares in ``season`` from the season before, next to what they earned.
+
+    ``candidates`` are the rows of :func:`regression_inputs`. One linear equation for
+    all leagues learns from the seasons whose next one was over before the forecast
+    season. Inputs are the nine predictors and the season's own win shares. Returns
+    the forecasts and the fitted equation; without any row to learn from there is no
+    equation and every forecast is null.
+    """
+    player = ["player_id", "league_id", "season"]
+    earned = season_ws.select(
+        "player_id", "league_id", (F.col("season") - 1).alias("season"), F.col("win_shares").alias("outcome")
+    )
+    inputs = [F.col(c).cast("double").alias(c) for c in [*PREDICTORS, "win_shares"]]
+    rows = candidates.where(F.col("season") < season).select(*player, *inputs).join(earned, player, "left")
+    vectors = VectorAssembler(inputCols=[*PREDICTORS, "win_shares"], outputCol="inputs").transform(rows)
+    known = vectors.where((F.col("season") < season - 1) & F.col("outcome").isNotNull())
+    coming = vectors.where(F.col("season") == season - 1)
+    if known.isEmpty():
+        fitted, scored = None, coming.withColumn("forecast", F.lit(None).cast("double"))
+    else:
+        line = LinearRegression(featuresCol="inputs", labelCol="outcome", predictionCol="forecast", solver="normal")
+        fitted = line.fit(known)
+        scored = fitted.transform(coming)
+    return scored.select(
+        "player_id", "league_id", F.lit(season).alias("season"), F.col("win_shares").alias("last_win_shares"),
+        "forecast", F.col("outcome").alias("win_shares"),
+    ), fitted
+
+
 _WIN_SHARES_CTE = """
 t AS (SELECT * FROM team_seasons QUALIFY row_number() OVER (PARTITION BY team_id, season) = 1),
 lg AS (SELECT * FROM league_seasons QUALIFY row_number() OVER (PARTITION BY league_id, season) = 1),

@@ -428,6 +428,19 @@ def win_shares_regression(spark: SparkSession, data_dir: str, out_dir: str | Non
     return metrics
 
 
+def forecast_win_shares(
+    spark: SparkSession, data_dir: str, season: int = 2024, out_dir: str | None = None
+) -> DataFrame:
+    """Forecast every eligible player's win shares from last season's statistics; save the equation."""
+    config.shared_dir(spark)
+    shares = _season_ws(spark, data_dir).checkpoint(eager=True)
+    candidates = players.regression_inputs(eligible_players(spark, data_dir), shares).checkpoint(eager=True)
+    forecasts, fitted = players.forecast_win_shares(candidates, shares, season)
+    if fitted is not None:
+        fitted.write().overwrite().save(out_dir or config.table_dir(spark, "win_shares_forecast", data_dir, season))
+    return forecasts
+
+
 # ---------------------------------------------------------------- outcome model
 
 DEFAULT_LEAGUE = "00"
@@ -540,6 +553,14 @@ def forecast_timeline(
     return series
 
 
+def feature_importance(
+    spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON
+) -> DataFrame:
+    """How much accuracy the season forecast loses when one of its inputs is shuffled among the games."""
+    train, score = _model_sets(spark, data_dir, league_id, season)
+    return model.feature_importance(model.fit_forest(train), score, league_id, season)
+
+
 def forecast_fixtures(spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE) -> DataFrame:
     """Chances of next season's fixtures, from each team's state after its latest game."""
     games, standings = league_games_once(spark, data_dir, league_id), league_standings(spark, data_dir, league_id)

@@ -126,3 +126,22 @@ def test_roster_strength_counts_traded_players_in_full(spark):
     games = team_games(games_frame(spark, [("L", 2011, "A", "B", 9, 8)]).withColumn("home_team_id", F.lit(12)))
     got = {r.team_id: tuple(r[3:]) for r in players.roster_strength(p, t, ws, games).collect()}
     assert got == {10: (2, 0, None, 0, 0), 11: (1, 1, 3.5, 0, 0), 12: (3, 1, 3.5, 1, 1), 13: (0, 0, None, 0, 0)}
+
+
+def test_only_inputs_that_the_forest_uses_are_important(spark):
+    """Made-up games that the home side wins if and only if it won the pair's last meeting."""
+    rows = made_up_seasons([2010, 2011], games=200)
+    chance = F.pmod(F.xxhash64("game_id"), F.lit(2)).cast("int")
+    games = games_frame(spark, rows).withColumns({c: F.lit(0) for c in FEATURES})
+    games = games.withColumn("home_won_last", chance).withColumn("home_win", chance).coalesce(1).checkpoint()
+    train, score = model.prepared_sets(games, "L", 2011)
+    fitted = model.fit_forest(train)
+    got = {r["input"]: r for r in model.feature_importance(fitted, score, "L", 2011).collect()}
+    assert set(got) == {*FEATURES, "home_team", "away_team"}
+    assert all(r["games"] == 200 and r["accuracy"] > 0.9 for r in got.values())
+    share = games.where("league_id = 'L' AND season = 2011").agg(F.avg("home_win")).first()[0]
+    by_chance = share**2 + (1 - share) ** 2
+    assert got["home_won_last"]["shuffled_accuracy"] == pytest.approx(by_chance, abs=0.05)
+    assert all(got[c]["importance"] == 0 for c in FEATURES if c != "home_won_last")
+    none = model.feature_importance(fitted, score.where("false"), "L", 2030).collect()
+    assert len(none) == 8 and {(r["games"], r["accuracy"], r["importance"]) for r in none} == {(0, None, None)}

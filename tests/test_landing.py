@@ -105,3 +105,12 @@ def test_rows_without_a_season_stay_when_their_partition_is_merged(spark, small_
     batches = [rows.where(F.col("game_id") == i) for i in ids]
     merged = landing.upsert_game_log(spark, batches, str(tmp_path))
     assert {r[0] for r in merged.select("game_id").collect()} == set(ids)
+
+
+def test_rows_fetched_again_under_another_season_leave_the_old_one(spark, small_dir, tmp_path):
+    log_df = tables.read_game_log(spark, small_dir).dropDuplicates(["game_id", "team_id"]).limit(40).checkpoint()
+    later = F.expr("fetched_at + INTERVAL 1 DAY")
+    moved = log_df.withColumn("season_id", F.lit("29998")).withColumn("fetched_at", later)
+    outdated = log_df.withColumn("season_id", F.lit("29999")).withColumn("fetched_at", F.expr("fetched_at - INTERVAL 1 DAY"))
+    merged = landing.upsert_game_log(spark, [log_df, moved, outdated], str(tmp_path))
+    assert rows_of_spark(merged) == rows_of_spark(moved.select(*landing.LOG_COLUMNS))

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +54,45 @@ def test_a_constant_stat_has_no_correlation(spark):
     got = {r["stat"]: r["correlation"] for r in P.stat_correlations(eligible, shares).collect()}
     assert got[P.PREDICTORS[0]] is None and abs(got[P.PREDICTORS[1]] - 1) < 1e-9
     assert P.collinear_stats(eligible).where(F.col("stat_a") == P.PREDICTORS[0]).count() == 0
+
+
+def made_up_players(spark, leagues, seasons, players):
+    """Player-seasons with random predictors and win shares, made up for the test."""
+    rng = np.random.default_rng(3)
+    rows = [
+        (p, lg, s, *map(float, rng.normal(size=len(P.PREDICTORS) + 1)))
+        for lg in leagues for s in seasons for p in range(players)
+    ]
+    columns = ", ".join(f"{c} double" for c in [*P.PREDICTORS, "win_shares"])
+    return spark.createDataFrame(rows, f"player_id bigint, league_id string, season int, {columns}").checkpoint()
+
+
+def test_small_leagues_have_training_and_test_rows(spark):
+    data = made_up_players(spark, [f"L{i}" for i in range(60)], [2020], 10)
+    metrics, _ = P.fit_win_shares_regression(data)
+    got = metrics.collect()
+    assert len(got) == 60
+    assert all(r["test_rows"] >= 1 and r["train_rows"] >= 1 and r["train_rows"] + r["test_rows"] == 10 for r in got)
+
+
+def test_win_share_forecast_is_the_least_squares_fit_of_earlier_seasons(spark):
+    data = made_up_players(spark, "LM", range(2018, 2024), 30)
+    shares = data.select("player_id", "league_id", "season", "win_shares").where("player_id % 7 > 0 OR season < 2023")
+    forecasts, _ = P.forecast_win_shares(data, shares, 2023)
+    rows = {(r["player_id"], r["league_id"], r["season"]): r for r in data.collect()}
+    outcome = {tuple(r[:3]): r["win_shares"] for r in shares.collect()}
+
+    def inputs(r):
+        return [1.0, *[r[c] for c in P.PREDICTORS], r["win_shares"]]
+
+    pairs = [(inputs(r), outcome[p, lg, s + 1]) for (p, lg, s), r in rows.items() if s < 2022]
+    weights, *_ = np.linalg.lstsq(np.array([x for x, _ in pairs]), np.array([y for _, y in pairs]), rcond=None)
+    got = forecasts.collect()
+    assert len(got) == 60
+    for r in got:
+        last = rows[r["player_id"], r["league_id"], 2022]
+        assert r["last_win_shares"] == last["win_shares"]
+        assert r["forecast"] == pytest.approx(float(np.dot(weights, inputs(last))), abs=1e-6)
+        assert r["win_shares"] == outcome.get((r["player_id"], r["league_id"], 2023))
+    nothing_known, fitted = P.forecast_win_shares(data, shares, 2019)
+    assert fitted is None and {r["forecast"] for r in nothing_known.collect()} == {None}
