@@ -3,7 +3,10 @@
 DuckDB runs in the task's own process. To encode, the distinct words of a batch
 become rows of (word, position, token); a recursive query joins neighbouring
 tokens with the merge table and contracts every word's leftmost pair of lowest
-rank until no pair is left. To decode, the tokens of every document join the
+rank until no pair is left. Long words are encoded in pieces, and only the tokens
+around each seam are encoded again, until the seam's outer tokens stay as they were:
+a sequence is right when each two neighbours are what their joined bytes encode to.
+The time therefore grows with a word's length, not with its square. To decode, the tokens of every document join the
 vocabulary, and an ordered aggregation puts their bytes together.
 """
 
@@ -26,6 +29,9 @@ from courtline.llm.token_ids import SPLIT_PATTERN
 # Words whose tokens a task keeps: about 150 MB.
 CACHED_WORDS = 500_000
 DOCUMENTS_AT_ONCE = 1024
+# Characters of a word that are encoded at once. Tokens of one repeated character are
+# mostly powers of two long, so they end where the pieces do.
+PIECE_LENGTH = 64
 
 # Every pair of tokens whose joined bytes are a token, with that token as rank.
 MERGES_SQL = """
@@ -64,6 +70,38 @@ WITH RECURSIVE step(word, pos, token, done) AS (
 SELECT word, token FROM step WHERE done ORDER BY word, pos
 """
 
+# The same tokens in fewer turns, each of them dearer: for the long strings around a seam,
+# such as ruled lines. All pairs of a string's lowest rank are contracted in one turn;
+# where they overlap, every second one, from the left.
+SEAM_SQL = """
+WITH RECURSIVE step(word, pos, token, done) AS (
+    SELECT word, pos, token, false FROM symbols
+    UNION ALL
+    SELECT word, pos, token, done FROM (
+        WITH neighbours AS (
+            SELECT word, pos, token, row_number() OVER w AS n,
+                   CASE WHEN lead(word) OVER w = word THEN lead(token) OVER w END AS next_token
+            FROM step WHERE NOT done WINDOW w AS (ORDER BY word, pos)
+        ), pairs AS (
+            SELECT n.word, n.pos, n.token, n.n, m.id
+            FROM neighbours n LEFT JOIN merges m ON m.left_id = n.token AND m.right_id = n.next_token
+        ), lowest AS (
+            SELECT word, min(id) AS id FROM pairs GROUP BY word
+        ), hits AS (
+            SELECT p.n, p.id, p.n - row_number() OVER (ORDER BY p.n) AS run
+            FROM pairs p JOIN lowest l ON l.word = p.word AND l.id = p.id
+        ), contracted AS (
+            SELECT n, id FROM hits QUALIFY (n - min(n) OVER (PARTITION BY run)) % 2 = 0
+        )
+        SELECT p.word, p.pos, coalesce(c.id, p.token) AS token, l.id IS NULL AS done
+        FROM pairs p JOIN lowest l ON l.word = p.word
+        LEFT JOIN contracted c ON c.n = p.n
+        WHERE p.n - 1 NOT IN (SELECT n FROM contracted)
+    )
+)
+SELECT word, token FROM step WHERE done ORDER BY word, pos
+"""
+
 DECODE_SQL = """
 SELECT doc, unhex(string_agg(v.bytes, '' ORDER BY pos)) AS bytes
 FROM tokens t JOIN vocabulary v ON v.id = t.token
@@ -89,6 +127,7 @@ class BytePairs:
         self.db.complete()
         self.db.execute(MERGES_SQL)
         self.db.complete()
+        self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self._forget()
 
@@ -96,23 +135,49 @@ class BytePairs:
         self.ids: dict[str, bytes] = {}
         self.decoded: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        data = [w.encode() for w in words]
+    def _contracted(self, data: list[bytes], query: str = ENCODE_SQL) -> list[np.ndarray]:
+        """The tokens of every byte string, none of them empty, by a recursive query."""
         sizes = np.array([len(d) for d in data])
         symbols = pa.table(
             {
-                "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
+                "word": np.repeat(np.arange(len(data), dtype=np.int32), sizes),
                 "pos": (np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32),
                 "token": self.byte_ids[np.frombuffer(b"".join(data), np.uint8)],
             }
         )
         self.db.register("symbols", symbols)
-        found = self.db.sql(ENCODE_SQL).to_arrow_table()
+        found = self.db.sql(query).to_arrow_table()
         flat = found["token"].to_numpy()
-        ends = np.cumsum(np.bincount(found["word"].to_numpy(), minlength=len(words))).tolist()
-        ids, starts = flat.tobytes(), [0, *ends[:-1]]
-        self.ids.update((w, ids[4 * i : 4 * j]) for w, i, j in zip(words, starts, ends))
-        self.decoded.update(zip(words, self.decode([flat[i:j] for i, j in zip(starts, ends)])))
+        ends = np.cumsum(np.bincount(found["word"].to_numpy(), minlength=len(data))).tolist()
+        return [flat[i:j] for i, j in zip([0, *ends[:-1]], ends)]
+
+    def _sewn(self, pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+        """The tokens of the joined bytes of every pair of token sequences."""
+        whole: list[np.ndarray] = [left for left, _ in pairs]
+        waiting, reach = list(range(len(pairs))), 1
+        while waiting:
+            seams = [np.concatenate([pairs[i][0][-reach:], pairs[i][1][:reach]]) for i in waiting]
+            again = self._contracted([b"".join(map(self.token_bytes.__getitem__, s.tolist())) for s in seams], SEAM_SQL)
+            moved = []
+            for i, seam, new in zip(waiting, seams, again):
+                left, right = pairs[i]
+                if (reach < len(left) and new[0] != seam[0]) or (reach < len(right) and new[-1] != seam[-1]):
+                    moved.append(i)
+                else:
+                    whole[i] = np.concatenate([left[:-reach], new, right[reach:]])
+            waiting, reach = moved, 2 * reach
+        return whole
+
+    def _learn(self, words: list[str]) -> None:
+        cut = [[w[i : i + PIECE_LENGTH].encode() for i in range(0, len(w), PIECE_LENGTH)] for w in words]
+        found = iter(self._contracted([p for word in cut for p in word]))
+        parts = [[next(found) for _ in word] for word in cut]
+        while any(len(word) > 1 for word in parts):
+            sewn = iter(self._sewn([pair for word in parts for pair in zip(word[::2], word[1::2])]))
+            parts = [[next(sewn) for _ in word[1::2]] + word[len(word) & ~1 :] for word in parts]
+        tokens = [word[0] for word in parts]
+        self.ids.update((w, t.tobytes()) for w, t in zip(words, tokens))
+        self.decoded.update(zip(words, self.decode(tokens)))
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bytes]]:
         """Token ids of every text, and the bytes that they decode to.

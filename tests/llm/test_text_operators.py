@@ -256,6 +256,31 @@ def test_byte_pairs_match_the_library_and_round_trip():
         assert decoded == text.encode() == pairs.decode([ids])[0]
 
 
+def test_long_words_are_encoded_whole():
+    """Made-up runs without spaces, some of them starting beside the places where pieces end."""
+    ranks = byte_pairs.read_ranks(BYTE_RANKS)
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng, texts = random.Random(8), ["b" + "ha" * 700, " " + "─" * 1000, "x" + "a" * 999, "=-" * 500 + "|"]
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", "ÀÉéü", "的是了在", "#=-"):
+        texts += ["".join(rng.choices(letters, k=rng.randint(50, 400))) for _ in range(40)]
+        texts.append("".join(rng.choices(letters, k=20_000)))
+    for (ids, decoded), text in zip(byte_pairs.BytePairs(ranks).encode(texts), texts):
+        assert ids.tolist() == library.encode_ordinary(text)
+        assert decoded == text.encode()
+
+
+def test_byte_pair_round_trips_give_the_digests_of_the_library(docs, rows, nothing):
+    ranks = byte_pairs.read_ranks(BYTE_RANKS)
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    want = []
+    for i, text, *_ in rows:
+        ids = library.encode_ordinary(text or "")
+        digests = [hashlib.sha256(d).hexdigest() for d in (" ".join(map(str, ids)).encode(), (text or "").encode())]
+        want.append((i, len(ids), *digests))
+    assert sorted(map(tuple, byte_pairs.round_trips(docs, BYTE_RANKS).collect())) == sorted(want)
+    assert byte_pairs.round_trips(nothing, BYTE_RANKS).count() == 0
+
+
 def test_language_model_base_score_and_gain_over_it(docs, rows, nothing):
     def tokens(text):
         return [*(text or "").encode().lower().split(), b""]
