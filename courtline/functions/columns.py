@@ -20,10 +20,15 @@ def season_year(season_id: Column | str = "season_id") -> Column:
     )
 
 
+# Season ids start with a digit for the type of season.
+REGULAR_SEASON = "2"
+PLAYOFFS = "4"
+
+
 def is_regular_season(season_id: Column | str = "season_id") -> Column:
     """Season ids of the regular season start with the type digit 2."""
     c = F.col(season_id) if isinstance(season_id, str) else season_id
-    return c.startswith("2")
+    return c.startswith(REGULAR_SEASON)
 
 
 def parse_game_date(text: Column | str) -> Column:

@@ -26,7 +26,7 @@ in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.games import PREPARED_GAMES_SQL, team_games
@@ -104,7 +104,7 @@ def team_carry(blocks: DataFrame) -> DataFrame:
         "league_id",
         "team",
         "season",
-        F.lag("last_won").over(by_team).alias("carry_won"),
+        F.last("last_won", ignorenulls=True).over(before).alias("carry_won"),
         streak.alias("carry_streak"),
     )
 
@@ -138,22 +138,29 @@ def checked_carry(carry: DataFrame, games: DataFrame, value_cols: list[str], ord
     return j.select(*keys, *[F.when(ok, F.col(c)).otherwise(fail).alias(c) for c in value_cols])
 
 
-def with_team_form(games: DataFrame, earlier_blocks: DataFrame | None = None, order: str = "id") -> DataFrame:
+def with_team_form(
+    games: DataFrame,
+    earlier_blocks: DataFrame | None = None,
+    order: str = "id",
+    carry: DataFrame | None = None,
+) -> DataFrame:
     """Add both sides' previous result and streak going into each game.
 
     Two levels: windows per (league, team, season) give the state within a
     season, and :func:`team_carry` over the per-season summaries gives the
     state carried in from earlier seasons (game ids order seasons). The
     summaries of seasons already processed can be passed as
-    ``earlier_blocks``, so only the seasons in ``games`` are recomputed. The
-    two sides are then folded back into one row per game.
+    ``earlier_blocks``, so only the seasons in ``games`` are recomputed; a
+    ``carry`` replaces the state from earlier seasons altogether. The two
+    sides are then folded back into one row per game.
     """
     game_cols = list(games.columns)
     rows = team_rows(games, order)
-    blocks = team_blocks(rows, order)
-    if earlier_blocks is not None:
-        blocks = earlier_blocks.select(*blocks.columns).unionByName(blocks)
-    carry = checked_carry(team_carry(blocks), games, ["carry_won", "carry_streak"], order)
+    if carry is None:
+        blocks = team_blocks(rows, order)
+        if earlier_blocks is not None:
+            blocks = earlier_blocks.select(*blocks.columns).unionByName(blocks)
+        carry = checked_carry(team_carry(blocks), games, ["carry_won", "carry_streak"], order)
     j = rows.join(carry, ["league_id", "team", "season"], "left")
     won_previous = F.coalesce(F.col("prev_in_season"), F.col("carry_won"), F.lit(0))
     streak = F.col("season_streak") + F.when(F.col("lost_in_season"), F.lit(0)).otherwise(
@@ -174,6 +181,7 @@ def with_last_meeting(
     winner_from_previous: bool = False,
     earlier_pairs: DataFrame | None = None,
     order: str = "id",
+    carry: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``home_won_last`` from the latest earlier meeting of the same pair.
 
@@ -185,18 +193,19 @@ def with_last_meeting(
     Like the team state, this is a window per (league, pair, season) plus the
     last winner carried in from the pair's latest earlier season;
     ``earlier_pairs`` holds the per-season last winners of seasons already
-    processed.
+    processed, and a ``carry`` replaces the winners carried in.
     """
     cols = list(games.columns)
     keys = ["league_id", "pair_low", "pair_high"]
     g = pair_rows(games, winner_from_previous, order)
-    pairs = pair_blocks(g, order)
-    if earlier_pairs is not None:
-        pairs = earlier_pairs.select(*pairs.columns).unionByName(pairs)
-    carry = pairs.select(
-        *keys, "season", F.lag("last_winner").over(Window.partitionBy(*keys).orderBy("season")).alias("carry")
-    )
-    carry = checked_carry(carry, games, ["carry"], order)
+    if carry is None:
+        pairs = pair_blocks(g, order)
+        if earlier_pairs is not None:
+            pairs = earlier_pairs.select(*pairs.columns).unionByName(pairs)
+        carry = pairs.select(
+            *keys, "season", F.lag("last_winner").over(Window.partitionBy(*keys).orderBy("season")).alias("carry")
+        )
+        carry = checked_carry(carry, games, ["carry"], order)
     prev = F.coalesce(F.col("prev_in_season"), F.col("carry"))
     return (
         g.join(carry, [*keys, "season"], "left")
@@ -347,6 +356,59 @@ def fixture_features(games: DataFrame, standings: DataFrame) -> DataFrame:
     )
 
 
+def _after_season(season: str) -> Column:
+    """A place between ``season`` and the next one, where seasons themselves lie at even numbers."""
+    return 2 * F.col(season) + 1
+
+
+def team_state_after(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Last result and running win streak after a season, for every ``(league_id, season, team)`` of ``teams``.
+
+    The season need not be one that the team, or anyone, played in.
+    """
+    blocks = team_blocks(team_rows(games)).withColumn("season", 2 * F.col("season"))
+    marks = teams.select(
+        "league_id", _after_season("season").alias("season"), "team", F.lit(0).alias("games"), F.lit(0).alias("wins")
+    )
+    carry = team_carry(blocks.unionByName(marks, allowMissingColumns=True)).where("season % 2 = 1")
+    return checked_carry(
+        carry.withColumn("season", F.expr("season DIV 2").cast("int")), games, ["carry_won", "carry_streak"]
+    )
+
+
+def pair_state_after(games: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Winner of the latest meeting up to a season's end, for every ``(league_id, season, pair_low, pair_high)``."""
+    keys = ["league_id", "pair_low", "pair_high"]
+    blocks = pair_blocks(pair_rows(games)).withColumn("season", 2 * F.col("season"))
+    marks = pairs.select(*keys, _after_season("season").alias("season"))
+    before = Window.partitionBy(*keys).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        blocks.unionByName(marks, allowMissingColumns=True)
+        .select(*keys, "season", F.last("last_winner", ignorenulls=True).over(before).alias("carry"))
+        .where("season % 2 = 1")
+    )
+    return checked_carry(carry.withColumn("season", F.expr("season DIV 2").cast("int")), games, ["carry"])
+
+
+def playoff_features(playoffs: DataFrame, games: DataFrame, standings: DataFrame) -> DataFrame:
+    """Playoff games with their six features.
+
+    A playoff game follows all regular-season ``games`` of its own and earlier
+    seasons and the earlier playoff games of its own season. Playoffs of other
+    seasons don't count.
+    """
+    sides = F.explode(F.array("home_team", "away_team")).alias("team")
+    teams = playoffs.select("league_id", "season", sides).distinct()
+    pairs = playoffs.select(
+        "league_id",
+        "season",
+        F.least("home_team", "away_team").alias("pair_low"),
+        F.greatest("home_team", "away_team").alias("pair_high"),
+    ).distinct()
+    form = with_team_form(playoffs, carry=team_state_after(games, teams))
+    return finish_features(with_last_meeting(form, carry=pair_state_after(games, pairs)), standings)
+
+
 FORM_COLUMNS = [f"{side}_form_{what}" for side in ("home", "away") for what in ("games", "wins", "pct")]
 
 

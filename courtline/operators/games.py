@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import is_away_row, is_regular_season, parse_game_date, season_year
+from courtline.functions.columns import REGULAR_SEASON, is_away_row, parse_game_date, season_year
 from courtline.operators.log import canonical_names, latest_rows
 
 _SIDE_FIELDS = ("league_id", "season_id", "team_name", "team_id", "pts", "game_date")
@@ -57,15 +57,16 @@ def pair_games(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return games, rejected_ids
 
 
-def regular_season_rows(
+def season_rows(
     log: DataFrame,
     aliases: DataFrame,
     first_season: int | None = None,
     last_season: int | None = None,
+    season_type: str = REGULAR_SEASON,
 ) -> DataFrame:
-    """Latest version of each team row of the regular season, with canonical names."""
+    """Latest version of each team row of one type of season, with canonical names."""
     rows = latest_rows(log)
-    cond = is_regular_season("season_id")
+    cond = F.col("season_id").startswith(season_type)
     year = season_year("season_id")
     if first_season is not None:
         cond = cond & (year >= F.lit(int(first_season)))
@@ -80,10 +81,11 @@ def prepare_games_with_rejects(
     aliases: DataFrame,
     first_season: int | None = None,
     last_season: int | None = None,
+    season_type: str = REGULAR_SEASON,
 ) -> tuple[DataFrame, DataFrame]:
     """``prepare_games`` plus the ids of the games it rejected."""
     needed = list(_SIDE_FIELDS) + ["game_id", "matchup", "fetched_at"]
-    rows = regular_season_rows(log.select(*dict.fromkeys(needed)), aliases, first_season, last_season)
+    rows = season_rows(log.select(*dict.fromkeys(needed)), aliases, first_season, last_season, season_type)
     return pair_games(rows)
 
 
@@ -92,15 +94,16 @@ def prepare_games(
     aliases: DataFrame,
     first_season: int | None = None,
     last_season: int | None = None,
+    season_type: str = REGULAR_SEASON,
 ) -> DataFrame:
-    """One oriented home/away row per valid regular-season game.
+    """One oriented home/away row per valid game of the regular season, or of another ``season_type``.
 
-    Takes the latest version of every team row, keeps regular-season ids whose
+    Takes the latest version of every team row, keeps season ids of that type whose
     starting year is within ``[first_season, last_season]`` (either bound
     optional), applies log aliases and pairs the rows by game. ``home_win`` is 1
     only when the home side scored strictly more; ties and missing points give 0.
     """
-    games, _ = prepare_games_with_rejects(log, aliases, first_season, last_season)
+    games, _ = prepare_games_with_rejects(log, aliases, first_season, last_season, season_type)
     return games
 
 

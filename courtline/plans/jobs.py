@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline import config, schemas
-from courtline.operators import evaluation, features, model, players, records
+from courtline.functions.columns import PLAYOFFS
+from courtline.operators import as_known, evaluation, features, model, name_matching, players, records, season_play
 from courtline.operators import games as games_ops
 from courtline.operators import log as log_ops
 from courtline.operators import standings as standings_ops
@@ -202,6 +203,13 @@ def schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_standings_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team behind every standings name that no team of its season has, to extend the alias table."""
+    return name_matching.match_standings_names(
+        games_once(spark, data_dir), tables.read_standings_files(spark, data_dir), tables.read_aliases(spark, data_dir)
+    )
+
+
 def standings_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings_ops.standings_check(standings_frame(spark, data_dir), derive_standings(spark, data_dir))
 
@@ -238,6 +246,16 @@ def rolling_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_rolling_form(features_frame(spark, data_dir).checkpoint(eager=True))
 
 
+def features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six features from the log rows that had landed by noon of each game's day."""
+    config.shared_dir(spark)
+    return as_known.features_as_known(
+        features_frame(spark, data_dir).checkpoint(eager=True),
+        tables.read_game_log(spark, data_dir),
+        tables.read_aliases(spark, data_dir),
+    )
+
+
 def _report_failed(failed: DataFrame, out_dir: str) -> None:
     """Keep the seasons that lack a prior-season rank, with their numbers of games, beside the output."""
     failed.write.mode("overwrite").parquet(os.path.join(out_dir, "failed_seasons"))
@@ -578,6 +596,49 @@ def forecast_fixtures(spark: SparkSession, data_dir: str, league_id: str = DEFAU
     )
 
 
+def play_out_season(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: str = DEFAULT_LEAGUE,
+    season: int = DEFAULT_SEASON,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Forecast a whole season before its first game, each prediction feeding the features of later games.
+
+    The forest and the games are those of :func:`predict_season`.
+    """
+    train, score = _model_sets(spark, data_dir, league_id, season)
+    path = os.path.join(out_dir or config.table_dir(spark, "play_out_season", data_dir, league_id, season), "model")
+    model.fit_forest(train).write().overwrite().save(path)
+    forest = season_play.saved_forest(spark.read.parquet(os.path.join(path, "data")))
+    earlier = league_games_once(spark, data_dir, league_id).where(F.col("season") < season)
+    return season_play.play_out(score, earlier, forest)
+
+
+def predict_playoffs(
+    spark: SparkSession,
+    data_dir: str,
+    first_season: int = 2008,
+    last_season: int = 2017,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Chances of all later playoff games, from one forest trained on every league's regular seasons in the range."""
+    games, standings = games_once(spark, data_dir), standings_frame(spark, data_dir)
+    playoffs = games_ops.prepare_games(
+        tables.read_game_log(spark, data_dir),
+        tables.read_aliases(spark, data_dir),
+        first_season=last_season + 1,
+        season_type=PLAYOFFS,
+    ).select(*schemas.GAMES_COLUMNS).checkpoint(eager=True)
+    learned = features.game_features(games, standings).where(F.col("season").between(first_season, last_season))
+    fitted = model.fit_forest(model.state_inputs(learned).select("features", "label").checkpoint(eager=True))
+    fitted.write().overwrite().save(out_dir or config.table_dir(spark, "playoff_forest", data_dir, first_season, last_season))
+    inputs = model.state_inputs(features.playoff_features(playoffs, games, standings))
+    return model.with_home_win_chance(fitted, inputs).select(
+        *_FEATURE_OUTPUT, "home_win_chance", (F.col("home_win_chance") > 0.5).cast("int").alias("predicted_home_win")
+    )
+
+
 def backtest_forecast(spark: SparkSession, data_dir: str, league_id: str = DEFAULT_LEAGUE) -> DataFrame:
     """Accuracy of the season forecast on every season with five before it, with and without rolling form."""
     f = features.with_rolling_form(league_features(spark, data_dir, league_id).checkpoint(eager=True))

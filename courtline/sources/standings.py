@@ -132,7 +132,7 @@ def standings_splits(files: DataFrame, aliases: DataFrame) -> DataFrame:
 
 # The same parse in SQL: strip the byte-order mark and carriage return, split
 # on commas outside quotes and unquote each field.
-_CELLS_SQL = r"""
+CELLS_SQL = r"""
 l AS (
   SELECT path, line_no,
          regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS line,
@@ -150,7 +150,7 @@ l AS (
 )"""
 
 LOADED_STANDINGS_SQL = f"""
-WITH {_CELLS_SQL}
+WITH {CELLS_SQL}
 SELECT x.league_id, x.region, x.season, TRY_CAST(cells[1] AS INTEGER) AS rank,
        coalesce(a.team, cells[2]) AS team,
        TRY_CAST(regexp_extract(cells[3], '^([0-9]+)-([0-9]+)$', 1) AS INTEGER) AS wins,
@@ -160,7 +160,7 @@ WHERE x.line_no > 2
 """
 
 STANDINGS_SPLITS_SQL = f"""
-WITH {_CELLS_SQL},
+WITH {CELLS_SQL},
 h AS (SELECT path, cells AS header FROM x WHERE line_no = 2),
 b AS (SELECT path, cells AS banner FROM x WHERE line_no = 1),
 t AS (

@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtline.operators import evaluation, features, log, records, standings, timeline
+from courtline.operators import evaluation, features, log, name_matching, records, standings, timeline
 from courtline.plans import jobs
 from courtline.sources import standings as standings_src
 from tests.helpers import assert_same_rows, duck
@@ -15,6 +15,7 @@ CASES = [
     ("unlisted_team_names", log.UNLISTED_TEAM_NAMES_SQL),
     ("standings_splits", standings_src.STANDINGS_SPLITS_SQL),
     ("prior_season_ranks", standings.PRIOR_SEASON_RANKS_SQL),
+    ("match_standings_names", name_matching.MATCHED_STANDINGS_NAMES_SQL),
     ("standings_check", standings.STANDINGS_CHECK_SQL),
     ("features_frame", features.GAME_FEATURES_SQL),
     ("rank_rule_accuracy", evaluation.RANK_RULE_ACCURACY_SQL),
