@@ -35,6 +35,8 @@ ROWS = 8
 # average with a standard deviation of 6.3, so this lies six deviations above.
 MAX_DIFFERING_BITS = 83
 SHINGLES_AT_ONCE = 2048
+# Documents of a shared bucket that one slice of it compares with the whole bucket.
+SLICE_DOCS = 256
 
 SKETCH_SCHEMA = (
     "doc_id bigint, n_shingles bigint, set_id binary, signature array<bigint>, bands array<bigint>"
@@ -149,8 +151,8 @@ def shingle_sets(rows: DataFrame, width: int) -> DataFrame:
 
 def similar(a: Column, b: Column, percent: int) -> Column:
     """Whether two shingle sets have a Jaccard similarity of ``percent`` or more, exactly."""
-    common = F.size(F.array_intersect(a, b))
-    return 100 * common >= percent * (F.size(a) + F.size(b) - common)
+    # The union is the sum of both sizes less the common part, which this form names, and so computes, once.
+    return (100 + percent) * F.size(F.array_intersect(a, b)) >= percent * (F.size(a) + F.size(b))
 
 
 def alike(a: Column, b: Column) -> Column:
@@ -254,30 +256,37 @@ def _across_components(members, grouped, sets, sketch, percent) -> DataFrame:
     """All links between different components that still share a bucket.
 
     In each such bucket every document outside the bucket's first component is
-    compared with the whole bucket.
+    compared with the whole bucket, two such documents only once. Large buckets
+    are cut into slices, so that no bucket is the work of one task.
     """
     placed = members.select("doc_id", "bucket").join(grouped, "doc_id")
     mixed = (
         placed.groupBy("bucket")
-        .agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("docs"))
         .where("least < most")
+        .select("bucket", "least", F.ceil(F.col("docs") / SLICE_DOCS).cast("int").alias("slices"))
     )
-    open_rows = stored(placed.join(mixed.select("bucket", "least"), "bucket"), "near-dedup-open")
+    open_rows = stored(placed.join(mixed, "bucket"), "near-dedup-open")
     known = (
         open_rows.join(sketch.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id")
         .join(sets, "doc_id")
     )
     outer = known.where("component <> least").select(
-        "bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"),
+        "bucket", F.pmod(F.hash("doc_id"), F.col("slices")).alias("slice"),
+        F.col("doc_id").alias("a"), F.col("component").alias("of_a"),
         F.col("signature").alias("bits_a"), F.col("shingles").alias("set_a"),
     )
     every = known.select(
-        F.col("bucket").alias("bucket_b"), F.col("doc_id").alias("b"), F.col("component").alias("of_b"),
+        F.col("bucket").alias("bucket_b"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice_b"),
+        F.col("doc_id").alias("b"), F.col("component").alias("of_b"), (F.col("component") == F.col("least")).alias("first"),
         F.col("signature").alias("bits_b"), F.col("shingles").alias("set_b"),
     )
+    # Comparing takes far longer than reading, so small tables too are spread over the tasks of a shuffle.
     linked = outer.join(
-        every,
+        every.hint("merge"),
         (F.col("bucket") == F.col("bucket_b"))
+        & (F.col("slice") == F.col("slice_b"))
+        & (F.col("first") | (F.col("a") < F.col("b")))
         & (F.col("of_a") != F.col("of_b"))
         & alike(F.col("bits_a"), F.col("bits_b"))
         & similar(F.col("set_a"), F.col("set_b"), percent),

@@ -94,6 +94,17 @@ def test_near_duplicates_match_all_pairs(docs, rows, nothing, width):
     assert minhash.near_duplicates(nothing).count() == 0
 
 
+def test_pages_of_one_template_are_compared_whole_in_slices(spark, monkeypatch):
+    """Made-up pages that share most of their words; only every fifth one is a near copy of the page before it."""
+    monkeypatch.setattr(minhash, "SLICE_DOCS", 3)
+    template, pages = [f"t{i}" for i in range(120)], []
+    for i in range(40):
+        own = [f"w{i - (i % 5 == 4)}-{j}" for j in range(30)]
+        pages.append((i, " ".join(template[:60] + own[: 30 - (i % 5 == 4)] + template[60:])))
+    got = minhash.near_duplicates(spark.createDataFrame(pages, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - (i % 5 == 4) for i in range(40)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (100, 101)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
