@@ -1,9 +1,10 @@
 """Scoring texts by a class-based bigram model.
 
-Every word belongs to a class. The exchange algorithm clusters the most frequent
-words, and the endings of all others, on the driver. Tasks then place each other
-training word by its own neighbours, in the class that gains most likelihood; only
-words that training never showed keep the class of their ending. A word's
+Every word belongs to a class. The exchange algorithm first clusters the most
+frequent words, and the endings of all others, on the driver. From these classes
+all other training words move in parallel rounds, each to the class that gains most
+likelihood by the word's own neighbours, until a round gains next to nothing. Words
+that training never showed get the class of most words with their ending. A word's
 probability is that of its class after the class before it, times its own share
 of the class. Both are smoothed, so unseen words and transitions have a
 probability too.
@@ -32,9 +33,11 @@ FREQUENT_WORDS = 60_000
 CLUSTERED_WORDS = 900
 CLUSTERED_ENDINGS = 120
 CLASSES = 32
+# Words and neighbours that a task counts before it passes them on.
 COUNTED_AT_ONCE = 400_000
-# Words whose neighbours a task counts before it passes them on.
-PLACED_AT_ONCE = 50_000
+PAIRS_AT_ONCE = 8_000_000
+# Rounds of moves end when one gains less log likelihood per word of text.
+LEAST_RISE = 0.01
 
 
 def words_of(text: str) -> list[bytes]:
@@ -169,60 +172,26 @@ class Items:
         return self.endings.get(word[-2:], self.size - 1) if found is None else found
 
 
-def item_pairs(texts: DataFrame, items: Items) -> np.ndarray:
-    """How often each item follows each other one; a text starts after an end."""
+def neighbours(texts: DataFrame, items: Items) -> DataFrame:
+    """Every ``word`` with the items found beside it: ``seen`` lists ``slot`` and count ``n``.
+
+    Slots are the numbers of the items before the word, then those of the items
+    after it. A text starts after an end.
+    """
     shared = texts.sparkSession.sparkContext.broadcast((list(items.words), list(items.endings)))
+    size = items.size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Items(*shared.value)
-        table: dict[bytes, int] = {}
-        total = np.zeros(known.size**2, np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                words = [END, *words_of(text.as_py())]
-                if len(table) > COUNTED_AT_ONCE:
-                    table = {}
-                for w in words:
-                    if w not in table:
-                        table[w] = known.of(w)
-                at = np.fromiter(map(table.__getitem__, words), np.int64, len(words))
-                np.add.at(total, at[:-1] * known.size + at[1:], 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
-
-    rows = texts.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = rows.toPandas()
-    pairs = np.zeros(items.size**2)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"]
-    return pairs.reshape(items.size, items.size)
-
-
-def placed_words(texts: DataFrame, items: Items, of: np.ndarray, between: np.ndarray) -> DataFrame:
-    """``word``, ``class`` and count ``n`` of every word of ``texts`` that is not clustered itself.
-
-    Each word goes to the class with the highest exchange gain, judged by all its
-    neighbours; words and neighbours start from the classes that ``of`` gives their items.
-    """
-    classes = len(between)
-    shared = texts.sparkSession.sparkContext.broadcast((list(items.words), list(items.endings), of, between))
-    # Per word: classes after it, classes before it, and itself.
-    width = 2 * classes + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, endings, of, _ = shared.value
-        known = Items(words, endings)
         ids: dict[bytes, int] = {}
-        class_of = np.zeros(0, np.int64)
-        total = np.zeros(0, np.int64)
+        item_of = np.zeros(0, np.int64)
+        found: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
-            names = pa.array(ids.keys(), pa.binary())
-            table = total[: len(ids) * width]
-            table.reshape(-1, width)[[i for w, i in ids.items() if w in known.words]] = 0
-            seen = np.flatnonzero(table)
+            codes, n = np.unique(np.concatenate(found), return_counts=True)
+            names = pa.array(ids.keys(), pa.binary()).take(pa.array(codes // (2 * size)))
             return pa.RecordBatch.from_arrays(
-                [names.take(pa.array(seen // width)), pa.array((seen % width).astype(np.int32)), pa.array(table[seen])],
-                ["word", "slot", "n"],
+                [names, pa.array((codes % (2 * size)).astype(np.int32)), pa.array(n)], ["word", "slot", "n"]
             )
 
         for batch in batches:
@@ -232,53 +201,179 @@ def placed_words(texts: DataFrame, items: Items, of: np.ndarray, between: np.nda
                     line += words_of(text)
                 fresh = [w for w in dict.fromkeys(line) if w not in ids]
                 ids.update(zip(fresh, range(len(ids), len(ids) + len(fresh))))
-                class_of = np.append(class_of, of[[known.of(w) for w in fresh]])
-                if len(total) < len(ids) * width:
-                    total = np.append(total, np.zeros(2 * len(ids) * width - len(total), np.int64))
+                item_of = np.append(item_of, np.array([known.of(w) for w in fresh], np.int64))
                 at = np.fromiter(map(ids.__getitem__, line), np.int64, len(line))
                 left, right = at[:-1], at[1:]
-                itself = left == right
-                np.add.at(total, left * width + np.where(itself, 2 * classes, class_of[right]), 1)
-                left, right = left[~itself], right[~itself]
-                np.add.at(total, right * width + classes + class_of[left], 1)
-                if len(ids) > PLACED_AT_ONCE:
+                found += [right * 2 * size + item_of[left], left * 2 * size + size + item_of[right]]
+                if len(ids) > COUNTED_AT_ONCE or sum(map(len, found)) > PAIRS_AT_ONCE:
                     yield counted()
-                    ids.clear()
-                    class_of, total = class_of[:0], np.zeros(0, np.int64)
-        if ids:
+                    ids, item_of, found = {}, item_of[:0], []
+        if found:
             yield counted()
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, endings, of, between = shared.value
-        known = Items(words, endings)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                seen = part.column("seen")
-                row = np.repeat(np.arange(len(part)), seen.value_lengths().to_numpy())
-                slot, n = (x.to_numpy() for x in seen.flatten().flatten())
-                near = np.zeros((len(part), width))
-                near[row, slot] = n
-                after, before, own = near[:, :classes], near[:, classes:-1], near[:, -1]
-                old = of[[known.of(w) for w in part.column("word").to_pylist()]]
-                best = exchange_gains(between, old, after, before, own).argmax(axis=1)
-                total = (after.sum(axis=1) + own).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("word"), pa.array(best.astype(np.int32)), pa.array(total)], ["word", "class", "n"]
-                )
-
     return (
         texts.select("text")
-        .mapInArrow(count, "word binary, slot int, n bigint")
+        .mapInArrow(run, "word binary, slot int, n bigint")
         .repartition("word")
         .groupBy("word", "slot")
         .agg(F.sum("n").alias("n"))
         .groupBy("word")
         .agg(F.collect_list(F.struct("slot", "n")).alias("seen"))
-        .mapInArrow(place, "word binary, class int, n bigint")
     )
 
 
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, slot and count of all neighbours in a batch of words."""
+    seen = batch.column("seen")
+    slot, n = (x.to_numpy() for x in seen.flatten().flatten())
+    return np.repeat(np.arange(len(batch)), seen.value_lengths().to_numpy()), slot, n
+
+
+def item_pairs(near: DataFrame, items: Items) -> np.ndarray:
+    """How often each item follows each other one, summed over the words of :func:`neighbours`."""
+    shared = near.sparkSession.sparkContext.broadcast((list(items.words), list(items.endings)))
+    size = items.size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Items(*shared.value)
+        total = np.zeros(size**2, np.int64)
+        for batch in batches:
+            row, slot, n = _entries(batch)
+            item = np.array([known.of(w) for w in batch.column("word").to_pylist()], np.int64)
+            before = slot < size
+            np.add.at(total, slot[before] * size + item[row[before]], n[before])
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
+
+    found = near.mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(size**2)
+    pairs[found["pair"].to_numpy(np.int64)] = found["n"]
+    return pairs.reshape(size, size)
+
+
+def likelihood(table: np.ndarray) -> float:
+    """Log likelihood of the words, each given the class before it and given the class after it.
+
+    ``table`` counts neighbouring classes (row) by the words' classes (column); every
+    word counts once per side. Terms that no move changes are left out.
+    """
+    return float(_log_sum(table).sum() - 2 * _log_sum(table.sum(axis=0) / 2).sum())
+
+
+def best_classes(near: np.ndarray, of: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class in which each word has the highest :func:`likelihood` while all others stay.
+
+    ``near`` counts each word's neighbouring classes; no row is empty. ``table`` holds
+    the words in their classes ``of``. Ties change nothing.
+    """
+    words = np.arange(len(of))
+    row, side = np.nonzero(near)
+    n, total = near[row, side], near.sum(axis=1) / 2
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    # Many words share a neighbouring class and a count, so each such pair is worked out once.
+    pairs, place = np.unique(np.stack([side, n]), axis=1, return_inverse=True)
+    old, more = table[pairs[0]], pairs[1][:, None]
+    gain = np.add.reduceat((_log_sum(old + more) - _log_sum(old))[place], starts)
+    sizes = table.sum(axis=0) / 2
+    gain -= 2 * (_log_sum(sizes + total[:, None]) - _log_sum(sizes))
+    kept = _log_sum(table[side, of[row]]) - _log_sum(table[side, of[row]] - n)
+    gain[words, of] = np.add.reduceat(kept, starts) - 2 * (_log_sum(sizes[of]) - _log_sum(sizes[of] - total))
+    best = gain.argmax(axis=1)
+    # A move must gain more than rounding may feign.
+    least = 1e-9 + 1e-13 * float(_log_sum(table.sum()))
+    return np.where(gain[words, best] > gain[words, of] + least, best, of)
+
+
+def exchange_words(near: DataFrame, items: Items, of: np.ndarray) -> DataFrame:
+    """``word``, ``class`` and count ``n`` of every word of :func:`neighbours`.
+
+    Clustered words keep the classes ``of`` their items, and all others start in those
+    of their endings. In every round each of the others moves to its best class, all
+    in parallel, and the classes are counted anew. The rounds end when one raises the
+    likelihood by less than ``LEAST_RISE`` per word of text; a round that lowers it is
+    dropped. Neighbours count by the classes of their items throughout.
+    """
+    context = near.sparkSession.sparkContext
+    names = context.broadcast((list(items.words), list(items.endings), of))
+    sides = 2 * CLASSES
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, endings, of = names.value
+        known = Items(words, endings)
+        side_of = np.concatenate([of, CLASSES + of])
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                row, slot, n = _entries(part)
+                table = np.bincount(row * sides + side_of[slot], n, len(part) * sides).astype(np.int64)
+                word = part.column("word").to_pylist()
+                columns = [
+                    part.column("word"),
+                    pa.array([w in known.words for w in word]),
+                    pa.array(of[np.array([known.of(w) for w in word], np.int64)].astype(np.int32)),
+                    pa.FixedSizeListArray.from_arrays(pa.array(table), sides).cast(pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "fixed", "class", "near"])
+
+    def counted(placed: DataFrame) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((CLASSES, sides), np.int64)
+            for batch in batches:
+                np.add.at(total, batch.column("class").to_numpy(), _near(batch))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["pair", "n"])
+
+        rows = placed.select("class", "near").mapInArrow(run, "pair bigint, n bigint")
+        table = np.zeros(CLASSES * sides)
+        for r in rows.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+            table[r["pair"]] = r["n"]
+        return table.reshape(CLASSES, sides).T
+
+    def moved(placed: DataFrame, table: np.ndarray) -> DataFrame:
+        shared = context.broadcast(table)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 4096):
+                    part = batch.slice(at, 4096)
+                    old = part.column("class").to_numpy()
+                    fixed = part.column("fixed").to_numpy(zero_copy_only=False)
+                    new = np.where(fixed, old, best_classes(_near(part), old, shared.value)).astype(np.int32)
+                    yield part.set_column(2, "class", pa.array(new))
+
+        return stored(placed.mapInArrow(run, placed.schema), "language-model-round")
+
+    placed = stored(
+        near.mapInArrow(start, "word binary, fixed boolean, class int, near array<bigint>"), "language-model-round"
+    )
+    table = counted(placed)
+    rising = True
+    while rising:
+        after = moved(placed, table)
+        counts = counted(after)
+        rise = likelihood(counts) - likelihood(table)
+        rising = rise > LEAST_RISE * table.sum() / 2
+        if rise > 0:
+            placed, table = after, counts
+    before = F.slice("near", 1, CLASSES)
+    return placed.select("word", "class", F.aggregate(before, F.lit(0).cast("bigint"), lambda t, n: t + n).alias("n"))
+
+
+def _near(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("near").flatten().to_numpy().reshape(len(batch), -1)
+
+
+def unseen_classes(placed: DataFrame, items: Items, of: np.ndarray) -> np.ndarray:
+    """``of`` with each ending in the class of most words that end so; for all other endings, of most words."""
+    ending = F.substring("word", -2, 2)
+    rare = placed.where(~F.col("word").isin(list(items.words)))
+    listed = F.when(ending.isin(list(items.endings)), ending)
+    counts = rare.groupBy(listed.alias("ending"), "class").count().collect()
+    of = of.copy()
+    for r in sorted(counts, key=lambda r: (r["count"], -r["class"])):
+        of[items.size - 1 if r["ending"] is None else items.endings[bytes(r["ending"])]] = r["class"]
+    return of
+
+
 def class_pairs(lines: DataFrame, end_class: int) -> np.ndarray:
     """How often each class follows each other one in ``line``, a byte for the class of every word."""
 
@@ -326,18 +421,16 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
         .collect()
     )
     items = Items(clustered, [bytes(r["ending"]) for r in top])
-    pairs = item_pairs(training, items)
-    of = exchange_clusters(pairs, CLASSES)
-    member = np.eye(CLASSES)[of]
-    placed = stored(placed_words(training, items, of, member.T @ pairs @ member), "language-model-classes")
+    near = stored(neighbours(training, items), "language-model-neighbours")
+    of = exchange_clusters(item_pairs(near, items), CLASSES)
+    placed = stored(exchange_words(near, items, of), "language-model-classes")
 
     # Each frequent word with its count and class; the end is always among them.
-    broadcast = {w: (n, int(of[items.of(w)])) for w, n in frequent}
-    if frequent:
-        broadcast[END] = (int(pairs[:, items.of(END)].sum()), int(of[items.of(END)]))
-        for r in placed.where(F.col("n") >= frequent[-1][1]).collect():
-            broadcast[bytes(r["word"])] = (r["n"], r["class"])
-    end_class = int(of[items.of(END)])
+    often = F.col("n") >= frequent[-1][1] if frequent else F.lit(False)
+    known_words = placed.where(often | (F.col("word") == F.lit(END))).collect()
+    broadcast = {bytes(r["word"]): (r["n"], r["class"]) for r in known_words}
+    end_class = broadcast.get(END, (0, 0))[1]
+    of = unseen_classes(placed, items, of)
     shared = docs.sparkSession.sparkContext.broadcast((list(items.words), list(items.endings), of, broadcast))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -413,9 +506,9 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
     lines = stored(joined.mapInArrow(complete, schema), "language-model-lines")
 
     between = class_pairs(lines.where("learns"), end_class)
-    class_types = np.bincount(of[: len(clustered)], minlength=CLASSES).astype(np.float64)
+    class_types = np.zeros(CLASSES)
     for r in placed.groupBy("class").count().collect():
-        class_types[r["class"]] += r["count"]
+        class_types[r["class"]] = r["count"]
     class_sizes = np.log10(between.sum(axis=0) + class_types + 1)
     steps = np.log10((between + 1) / (between + 1).sum(axis=1, keepdims=True)) - class_sizes
 
