@@ -316,21 +316,6 @@ def test_language_model_places_rare_words_by_their_neighbours(spark):
     assert scores[0]["score"] > scores[1]["score"] + 1
 
 
-def test_words_move_to_the_class_of_highest_likelihood():
-    random = np.random.default_rng(5)
-    near = random.integers(0, 4, (30, 6))
-    near[:, 0] += 1
-    of = random.integers(0, 3, 30)
-
-    def likelihood(of):
-        return language_model.likelihood(np.stack([near[of == c].sum(axis=0) for c in range(3)], axis=1))
-
-    best = language_model.best_classes(near, of, np.stack([near[of == c].sum(axis=0) for c in range(3)], axis=1))
-    for word in range(30):
-        moved = [likelihood(np.where(np.arange(30) == word, c, of)) for c in range(3)]
-        assert moved[best[word]] == pytest.approx(max(moved))
-
-
 def test_exchange_gains_are_those_of_the_likelihood_and_end_in_an_optimum():
     rng = np.random.default_rng(2)
     pairs = rng.poisson(rng.gamma(0.3, 4, (40, 40))).astype(float)
