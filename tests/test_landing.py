@@ -114,3 +114,13 @@ def test_rows_fetched_again_under_another_season_leave_the_old_one(spark, small_
     outdated = log_df.withColumn("season_id", F.lit("29999")).withColumn("fetched_at", F.expr("fetched_at - INTERVAL 1 DAY"))
     merged = landing.upsert_game_log(spark, [log_df, moved, outdated], str(tmp_path))
     assert rows_of_spark(merged) == rows_of_spark(moved.select(*landing.LOG_COLUMNS))
+
+
+def test_more_leagues_make_no_more_folders(spark, small_dir, tmp_path):
+    log_df = tables.read_game_log(spark, small_dir)
+    seasons = log_df.select("season_id").distinct().count()
+    leagues = F.explode(F.array(*[F.lit(f"L{i}") for i in range(5)]))
+    more = log_df.withColumn("league_id", leagues).withColumn("game_id", F.concat("league_id", "game_id"))
+    assert landing.upsert_game_log(spark, [more], str(tmp_path)).select("league_id").distinct().count() == 5
+    folders = [d for d, _, files in os.walk(tmp_path / "current") if any(f.endswith(".parquet") for f in files)]
+    assert len(folders) == seasons
