@@ -41,6 +41,7 @@ def known_games(log: DataFrame, aliases: DataFrame) -> DataFrame:
         log.select("game_id", "team_id", F.unix_micros("fetched_at").alias("since"), content.alias("row"))
         .groupBy("game_id", "team_id", "since")
         .agg(F.max("row").alias("row"))
+        .repartition("game_id")  # after copies are gone; the steps up to the versions find their rows in place
     )
     of_row = Window.partitionBy("game_id", "team_id").orderBy("since")
     changes = (
