@@ -2,6 +2,9 @@ import math
 
 import pytest
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
 from courtline.operators import model
 from courtline.plans import jobs
 
@@ -127,3 +130,22 @@ def test_forecast_timeline_ends_at_predicted_records(spark, mid_dir):
     assert final
     for team, pct in final.items():
         assert pct == pytest.approx(100 * won[team] / played[team], abs=0.01)
+
+
+def test_model_inputs_hold_only_what_is_not_zero(spark):
+    row = spark.range(1).select(
+        *[F.lit(int(c == "home_streak") * 3).alias(c) for c in model.FEATURE_COLUMNS],
+        F.lit(1).alias("home_win"), F.lit(7).alias("home_index"), F.lit(None).cast("int").alias("away_index"),
+        F.lit(3000).alias("width"),
+    )
+    vector = model.model_inputs(row, training=True).first()["features"]
+    at = model.FEATURE_COLUMNS.index("home_streak")
+    assert vector.size == 6006
+    assert dict(zip(vector.indices.tolist(), vector.values.tolist())) == {at: 3.0, 13: 1.0}
+
+
+def test_a_large_training_set_is_spread_over_tasks(spark):
+    rows = spark.range(100).coalesce(1).select(array_to_vector(F.array_repeat(F.lit(1.0), 10)).alias("features"))
+    assert model.spread_out(rows).rdd.getNumPartitions() == 1
+    held = model.spread_out(rows, cells=250).rdd.glom().map(len).collect()
+    assert sum(held) == 100 and max(held) <= 25
