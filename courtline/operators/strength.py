@@ -18,8 +18,9 @@ from courtline.functions.shipping import ship_by_value
 from courtline.operators.games import team_games
 
 RUNS = 1000
-# Runs of a season that one task plays.
+# Runs and pairings of a season that are played at once.
 BLOCK_RUNS = 250
+BLOCK_PAIRINGS = 20_000
 
 
 def solve_ratings(team: np.ndarray, opponent: np.ndarray, games: np.ndarray, margin: np.ndarray) -> np.ndarray:
@@ -90,23 +91,34 @@ def win_chances(features: DataFrame) -> DataFrame:
     )
 
 
+def add_by_team(wins: np.ndarray, team: np.ndarray, more: np.ndarray) -> None:
+    """Add every row of ``more`` to its team's row of ``wins``."""
+    order = np.argsort(team, kind="stable")
+    starts = np.flatnonzero(np.diff(team[order], prepend=-1))
+    wins[team[order][starts]] += np.add.reduceat(more[order], starts)
+
+
 def _play(runs: int):
     def run(pairings: pd.DataFrame) -> pd.DataFrame:
         pairings = pairings.sort_values(["home_team", "away_team", "home_higher_rank"])
-        league, season, block = (pairings[c].iloc[0] for c in ("league_id", "season", "block"))
-        teams = np.unique(pairings[["home_team", "away_team"]].to_numpy(str))
-        home, away = (np.searchsorted(teams, pairings[c].to_numpy(str)) for c in ("home_team", "away_team"))
-        rng = np.random.default_rng(zlib.crc32(f"{league}/{season}/{block}".encode()))
-        games = pairings["games"].to_numpy()[:, None]
-        # Games of one pairing have the same chance, so their home wins are drawn at once.
-        home_wins = rng.binomial(games, pairings["chance"].to_numpy()[:, None], (len(pairings), min(BLOCK_RUNS, runs - block * BLOCK_RUNS)))
-        wins = np.zeros((len(teams), home_wins.shape[1]), np.int64)
-        np.add.at(wins, home, home_wins)
-        np.add.at(wins, away, games - home_wins)
-        first = wins == wins.max(axis=0)
-        return pd.DataFrame(
-            {"league_id": league, "season": season, "team": teams, "firsts": (first / first.sum(axis=0)).sum(axis=1)}
-        )
+        league, season = (pairings[c].iloc[0] for c in ("league_id", "season"))
+        names = pairings[["home_team", "away_team"]].to_numpy(str)
+        teams, sides = np.unique(names, return_inverse=True)
+        home, away = sides.reshape(names.shape).T
+        games, chance = (pairings[c].to_numpy()[:, None] for c in ("games", "chance"))
+        firsts = np.zeros(len(teams))
+        for block, start in enumerate(range(0, runs, BLOCK_RUNS)):
+            rng = np.random.default_rng(zlib.crc32(f"{league}/{season}/{block}".encode()))
+            wins = np.zeros((len(teams), min(BLOCK_RUNS, runs - start)), np.int64)
+            for i in range(0, len(pairings), BLOCK_PAIRINGS):
+                part = slice(i, i + BLOCK_PAIRINGS)
+                # Games of one pairing have the same chance, so their home wins are drawn at once.
+                home_wins = rng.binomial(games[part], chance[part], (len(games[part]), wins.shape[1]))
+                add_by_team(wins, home[part], home_wins)
+                add_by_team(wins, away[part], games[part] - home_wins)
+            first = wins == wins.max(axis=0)
+            firsts += (first / first.sum(axis=0)).sum(axis=1)
+        return pd.DataFrame({"league_id": league, "season": season, "team": teams, "first_share": firsts / runs})
 
     return run
 
@@ -135,12 +147,7 @@ def season_odds(features: DataFrame, runs: int = RUNS) -> DataFrame:
         .agg(F.sum("games").alias("games"), F.sum(F.col("games") * F.col("side.p")).alias("expected_wins"))
     )
     ship_by_value(sys.modules[__name__])
-    blocks = F.explode(F.sequence(F.lit(0), F.lit((runs - 1) // BLOCK_RUNS)))
-    firsts = (
-        pairings.withColumn("block", blocks)
-        .groupBy("league_id", "season", "block")
-        .applyInPandas(_play(runs), "league_id string, season int, team string, firsts double")
-        .groupBy("league_id", "season", "team")
-        .agg((F.sum("firsts") / runs).alias("first_share"))
+    firsts = pairings.groupBy("league_id", "season").applyInPandas(
+        _play(runs), "league_id string, season int, team string, first_share double"
     )
     return expected.join(firsts, ["league_id", "season", "team"])

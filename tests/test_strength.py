@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from courtline.operators import strength
@@ -64,6 +65,20 @@ def test_odds_match_every_possible_season(spark):
     assert got["M", 2020, "Y"].first_share == 1.0 and got["M", 2020, "Y"].games == 1
 
 
+def test_odds_of_a_season_played_in_parts():
+    """A season of many pairings is played in parts of bounded size, with the odds of playing it whole."""
+    names = [f"T{i}" for i in range(8)]
+    pairs = [(h, a) for h in names for a in names if h != a]
+    pairings = pd.DataFrame(pairs, columns=["home_team", "away_team"]).assign(
+        league_id="L", season=2020, home_higher_rank=1, games=3, chance=0.6
+    )
+    whole = strength._play(600)(pairings)
+    assert whole["first_share"].sum() == pytest.approx(1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(strength, "BLOCK_PAIRINGS", 5)
+        assert strength._play(600)(pairings).equals(whole)
+
+
 def test_no_games(spark):
     nothing = games_frame(spark, [])
     assert strength.team_ratings(nothing).count() == 0
