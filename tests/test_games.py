@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from courtline import schemas
@@ -22,6 +24,14 @@ def test_prepare_games_job_writes_and_reruns(spark, small_dir, scratch_dir):
     assert_same_rows(again, duck(small_dir), PREPARED_GAMES_SQL, schemas.GAMES_COLUMNS)
 
 
+def test_quarantine_has_no_folder_per_league(spark, odd_dir, scratch_dir):
+    jobs.prepare_games(spark, odd_dir, out_dir=scratch_dir)
+    rejected = os.path.join(scratch_dir, "rejected_rows")
+    assert not [f for f in os.listdir(rejected) if os.path.isdir(os.path.join(rejected, f))]
+    rows = spark.read.parquet(rejected)
+    assert set(rows.columns) == {f.name for f in schemas.GAME_LOG.fields} and rows.count() > 0
+
+
 def test_team_games_matches_sql(spark, odd_dir):
     assert_same_rows(jobs.team_games(spark, odd_dir), duck(odd_dir), TEAM_GAMES_SQL)
 
