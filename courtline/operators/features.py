@@ -223,7 +223,7 @@ def pair_carry(
 
     ``earlier_pairs`` holds the per-season last winners of seasons already processed.
     """
-    pairs = pair_blocks(pair_rows(games, winner_from_previous, order), order)
+    pairs = pair_blocks(pair_rows(by_series(games), winner_from_previous, order), order)
     if earlier_pairs is not None:
         pairs = earlier_pairs.select(*pairs.columns).unionByName(pairs)
     before = F.lag("last_winner").over(Window.partitionBy(*PAIR).orderBy("season"))

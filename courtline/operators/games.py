@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import REGULAR_SEASON, is_away_row, parse_game_date, season_year
-from courtline.operators.log import canonical_names, latest_rows
+from courtline.operators.log import canonical_names, latest_rows_by_game
 
 _SIDE_FIELDS = ("league_id", "season_id", "team_name", "team_id", "pts", "game_date")
 
@@ -63,9 +63,13 @@ def season_rows(
     first_season: int | None = None,
     last_season: int | None = None,
     season_type: str = REGULAR_SEASON,
+    is_latest: bool = False,
 ) -> DataFrame:
-    """Latest version of each team row of one type of season, with canonical names."""
-    rows = latest_rows(log)
+    """Latest version of each team row of one type of season, with canonical names.
+
+    With ``is_latest`` the log has no other versions, as a current-state table.
+    """
+    rows = log if is_latest else latest_rows_by_game(log)
     cond = F.col("season_id").startswith(season_type)
     year = season_year("season_id")
     if first_season is not None:
@@ -82,10 +86,11 @@ def prepare_games_with_rejects(
     first_season: int | None = None,
     last_season: int | None = None,
     season_type: str = REGULAR_SEASON,
+    is_latest: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """``prepare_games`` plus the ids of the games it rejected."""
     needed = list(_SIDE_FIELDS) + ["game_id", "matchup", "fetched_at"]
-    rows = season_rows(log.select(*dict.fromkeys(needed)), aliases, first_season, last_season, season_type)
+    rows = season_rows(log.select(*dict.fromkeys(needed)), aliases, first_season, last_season, season_type, is_latest)
     return pair_games(rows)
 
 
@@ -95,6 +100,7 @@ def prepare_games(
     first_season: int | None = None,
     last_season: int | None = None,
     season_type: str = REGULAR_SEASON,
+    is_latest: bool = False,
 ) -> DataFrame:
     """One oriented home/away row per valid game of the regular season, or of another ``season_type``.
 
@@ -102,8 +108,9 @@ def prepare_games(
     starting year is within ``[first_season, last_season]`` (either bound
     optional), applies log aliases and pairs the rows by game. ``home_win`` is 1
     only when the home side scored strictly more; ties and missing points give 0.
+    ``is_latest`` says that the log holds the latest versions only.
     """
-    games, _ = prepare_games_with_rejects(log, aliases, first_season, last_season, season_type)
+    games, _ = prepare_games_with_rejects(log, aliases, first_season, last_season, season_type, is_latest)
     return games
 
 

@@ -29,6 +29,22 @@ def latest_rows(log: DataFrame) -> DataFrame:
     )
 
 
+def latest_rows_by_game(log: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_rows`, placed by game: a later group by game id needs no other shuffle.
+
+    Rows without ``fetched_at`` have no latest version and are left out.
+    """
+    keys = ["game_id", "team_id"]
+    others = [c for c in log.columns if c not in (*keys, "fetched_at")]
+    return (
+        log.where(F.col("fetched_at").isNotNull())
+        .repartition("game_id")
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*others), F.col("fetched_at")).alias("r"))
+        .select(*keys, *[F.col("r")[c].alias(c) for c in others])
+    )
+
+
 def log_aliases(aliases: DataFrame, applies: tuple[str, ...] = ("log", "both")) -> DataFrame:
     """``(league_id, alias, alias_team)`` for the aliases that apply to one source."""
     return (
