@@ -8,6 +8,7 @@ from courtline.operators import log
 from courtline.operators.games import PREPARED_GAMES_SQL
 from courtline.plans import jobs
 from courtline.sources import landing, tables
+from courtline.sources.writing import write_partitioned
 from tests.helpers import assert_same_rows, duck, rows_of_spark
 
 
@@ -124,3 +125,20 @@ def test_more_leagues_make_no_more_folders(spark, small_dir, tmp_path):
     assert landing.upsert_game_log(spark, [more], str(tmp_path)).select("league_id").distinct().count() == 5
     folders = [d for d, _, files in os.walk(tmp_path / "current") if any(f.endswith(".parquet") for f in files)]
     assert len(folders) == seasons
+
+
+def test_rows_without_a_team_have_one_version_across_seasons(spark, small_dir, tmp_path):
+    first = tables.read_game_log(spark, small_dir).limit(1).withColumn("team_id", F.lit(None).cast("bigint")).checkpoint()
+    moved = first.withColumn("season_id", F.lit("29998")).withColumn("fetched_at", F.expr("fetched_at + INTERVAL 1 DAY"))
+    merged = landing.upsert_game_log(spark, [first, moved], str(tmp_path))
+    assert rows_of_spark(merged) == rows_of_spark(moved.select(*landing.LOG_COLUMNS))
+
+
+def test_a_copy_of_a_partitioned_table_is_not_shuffled(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).withColumn("part", F.col("id") % 2)
+    paths = [str(tmp_path / name) for name in ("table", "copy")]
+    write_partitioned(rows, paths[0], ["part"])
+    stored = spark.read.parquet(paths[0])
+    write_partitioned(stored, paths[1], ["part"], replace="touched", in_place=True)
+    assert rows_of_spark(spark.read.parquet(paths[1])) == rows_of_spark(stored)
+    assert all(len(list((tmp_path / "copy" / f"part={i}").glob("*.parquet"))) == 1 for i in range(2))
