@@ -142,3 +142,18 @@ def test_a_copy_of_a_partitioned_table_is_not_shuffled(spark, tmp_path):
     write_partitioned(stored, paths[1], ["part"], replace="touched", in_place=True)
     assert rows_of_spark(spark.read.parquet(paths[1])) == rows_of_spark(stored)
     assert all(len(list((tmp_path / "copy" / f"part={i}").glob("*.parquet"))) == 1 for i in range(2))
+
+
+def test_the_log_is_not_shuffled_to_find_a_few_games(spark, tmp_path):
+    path = str(tmp_path / "log")
+    spark.range(1, 20_000).select((F.col("id") / 2).cast("int").cast("string").alias("game_id"), "id").write.parquet(path)
+    log_df = spark.read.parquet(path)
+    single = log_df.groupBy("game_id").count().where("count = 1").select("game_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        found = landing.rows_of_games(log_df, single)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [("0", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
